@@ -144,6 +144,8 @@ KPI_TABLES: dict[str, dict] = {
         "snapshot_column": "date",
     },
 }
+DATE_PARTITION_SCHEMA = _schema("date DATE")
+
 FLEET_TABLES = ("location_performance", "vehicle_type_performance")
 CUSTOMER_TABLES = ("user_transaction_summary", "overall_transaction_statistics",
                    "top_users_by_spending")
