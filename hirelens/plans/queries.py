@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import audits, enrich, kpis, validity
+from hirelens.operators import approx, audits, enrich, kpis, validity
 from hirelens.plans.inputs import RunInputs
 from hirelens.session import check_run_date, use_utc
 from hirelens.sources import checks
@@ -133,3 +133,17 @@ def duplicate_rental_ids(spark: SparkSession, folder: str) -> DataFrame:
 def rental_anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = _inputs(spark, folder)
     return audits.rental_anomaly_counts(t.rentals, t.vehicles, t.locations, t.renters)
+
+
+# -- approximate counts -------------------------------------------------------------
+
+def approx_unique_vehicles_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    t = _inputs(spark, folder)
+    return approx.approx_unique_vehicles_by_location(
+        kpis.fleet_partials(t.fleet_rentals, t.vehicles, t.locations))
+
+
+def approx_overall_unique_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _inputs(spark, folder)
+    return approx.approx_overall_unique_counts(
+        kpis.renter_vehicle_partials(t.customer_rentals), t.valid_renters)

@@ -2,11 +2,14 @@
 
 They read the input tables under their own names (``rental_txns``,
 ``fleet_vehicles``, ``rental_locations``, ``renters``) and serve as an
-independent statement of each query's result for tests.
+independent statement of each query's result for tests.  Results of queries
+that publish, stream or merge equal those of the batch queries they build
+on, so their statements include the batch statements.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -16,8 +19,13 @@ def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+_INCLUDE = re.compile(r"@@([a-z_]+)@@")
+
+
 def sql_for(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The statement for ``name``; ``@@other@@`` inserts another statement as a subquery."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return _INCLUDE.sub(lambda m: "(" + sql_for(m.group(1)) + ")", text)
 
 
 def all_sql() -> dict[str, str]:

@@ -139,11 +139,14 @@ def revenue_reconciliation(location: DataFrame, vehicle_type: DataFrame, summary
     """One row cross-checking the five KPI results of one run date.
 
     All inputs are reduced to one-row aggregates and stacked into a single
-    row with ``max`` over disjoint columns (no join).  top_subset compares
+    row with ``max`` over disjoint columns (no join).  Revenue is summed as
+    exact cents.  top_subset compares
     whole rows of top users against the summary with a null-safe anti join.
     """
     def part(df: DataFrame, revenue: str, count: str, rev_col: str, cnt_col: str) -> DataFrame:
-        return df.agg(F.sum(rev_col).alias(revenue), F.sum(cnt_col).cast("bigint").alias(count))
+        # Stored amounts are whole cents: add them exactly, convert once.
+        exact = F.sum(F.col(rev_col).cast("decimal(20,2)")).cast("double")
+        return df.agg(exact.alias(revenue), F.sum(cnt_col).cast("bigint").alias(count))
 
     keys = list(schemas.RENTER_KEYS) + ["total_rental_transactions", "total_spending"]
     top_rows = top.select(*[F.col(k).alias(f"top_{k}") for k in keys])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hirelens import schemas
+from hirelens.sinks.paths import path_exists
 
 PARTITION_TYPES = {"execution_date": "STRING", "date": "DATE"}
 
@@ -38,13 +39,6 @@ def table_ddl_schema(table: str) -> tuple[str, list[str]]:
     return ", ".join(cols), parts
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def _table_location(spark: SparkSession, qualified: str) -> str | None:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
     for r in rows:
@@ -71,7 +65,7 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
                   f"PARTITIONED BY ({', '.join(_quote(p) for p in parts)}) LOCATION '{escaped}'")
     else:
         for spec in [r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()]:
-            if not _path_exists(spark, f"{path.rstrip('/')}/{spec}"):
+            if not path_exists(spark, f"{path.rstrip('/')}/{spec}"):
                 values = []
                 for piece in spec.split("/"):
                     name, value = piece.split("=", 1)
@@ -100,7 +94,7 @@ def register_kpi_tables(spark: SparkSession, database: str, output_base: str,
     out = []
     for table in schemas.KPI_TABLES:
         path = f"{output_base.rstrip('/')}/{table}"
-        if not _path_exists(spark, path):
+        if not path_exists(spark, path):
             continue
         register_table(spark, database, table, path)
         qualified = f"{_quote(database)}.{_quote(table)}"
