@@ -1,9 +1,12 @@
 """Money handling.
 
 Amounts are stored as 32-bit floats with cents precision.  Summing floats
-drifts in the seventh digit, so amounts are rounded to exact cents
-(``DECIMAL(12,2)``) before any arithmetic and only the final results become
-double.  Means are computed as exact sum over count.
+drifts in the seventh digit, so each amount is first rounded to an exact
+number of cents (``DECIMAL(12,2)``, half up) and carried as a ``BIGINT``
+count of cents: long sums stay exact and run as primitive arithmetic in
+generated code, where wide decimals would allocate a ``BigDecimal`` per row.
+Results turn into double only at the end, as ``cents / 100``, which is the
+correctly rounded value of the exact decimal amount.
 """
 
 from __future__ import annotations
@@ -11,19 +14,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS_TYPE = "decimal(12,2)"
+CENTS_DECIMAL = "decimal(12,2)"
 
 
 def cents(col: Column | str) -> Column:
-    """Stored amount rounded to cents; null for null, NaN or infinite input."""
+    """Stored amount in whole cents; null for null, NaN or infinite input."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast(CENTS_TYPE)
+    return (c.try_cast(CENTS_DECIMAL) * F.lit(100).cast("decimal(3,0)")).cast("bigint")
 
 
 def cents_to_double(col: Column) -> Column:
-    return col.cast("double")
+    """Whole cents -> amount as double."""
+    return col.cast("double") / F.lit(100.0)
 
 
 def exact_mean(total: Column, count: Column) -> Column:
     """double(total) / count, null when count is zero or null."""
     return F.try_divide(total.cast("double"), count.cast("double"))
+
+
+def mean_amount(total_cents: Column, count: Column) -> Column:
+    """Mean amount from a cent total: double(total) / count, as an amount."""
+    return F.try_divide(cents_to_double(total_cents), count.cast("double"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.money import cents
+from hirelens.functions.money import cents, cents_to_double
 from hirelens.functions.times import duration_hours, parse_rental_time
 from hirelens.operators.joins import location_role, sized_broadcast
 
@@ -52,7 +52,7 @@ def fleet_facts(valid_rentals: DataFrame, vehicles: DataFrame, locations: DataFr
         "dropoff_location", "dropoff_location_name", "dropoff_city", "dropoff_state",
         F.col("start_ts").alias("rental_start_time"),
         F.col("end_ts").alias("rental_end_time"),
-        cents("total_amount").cast("double").alias("total_amount"),
+        cents_to_double(cents("total_amount")).alias("total_amount"),
         "rental_duration_hours",
         F.lit(run_date).alias("execution_date"),
     )
@@ -63,7 +63,7 @@ def customer_facts(valid_rentals: DataFrame, valid_renters: DataFrame) -> DataFr
     renters = valid_renters.select("user_id", "first_name", "last_name", "email",
                                    "is_active", "creation_date")
     rentals = valid_rentals.select("rental_id", "user_id", "vehicle_id",
-                                   cents("total_amount").cast("double").alias("total_amount"))
+                                   cents_to_double(cents("total_amount")).alias("total_amount"))
     return rentals.join(renters, "user_id", "inner").select(
         "rental_id", "user_id", "vehicle_id", "total_amount", "first_name", "last_name",
         "email", "is_active", "creation_date")

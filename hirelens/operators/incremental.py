@@ -42,7 +42,8 @@ class StateSpec:
 
 
 def _sum_and_count() -> list[Column]:
-    return [F.sum("amount_sum").alias("amount_sum"), F.sum("n").cast("bigint").alias("n")]
+    return [F.sum("amount_sum").cast("bigint").alias("amount_sum"),
+            F.sum("n").cast("bigint").alias("n")]
 
 
 LOCATION_VEHICLE_STATE = StateSpec("location_vehicle", kpis.PICKUP_KEYS + ("vehicle_id",),
@@ -69,12 +70,13 @@ def user_batch_state(rentals: DataFrame) -> DataFrame:
     valid = validity.valid_rows(rentals, validity.CUSTOMER_RENTALS)
     return (valid.select("user_id", cents("total_amount").alias("amt"))
             .groupBy("user_id")
-            .agg(F.sum("amt").alias("amount_sum"), F.count(F.lit(1)).cast("bigint").alias("n")))
+            .agg(F.sum("amt").cast("bigint").alias("amount_sum"),
+                 F.count(F.lit(1)).cast("bigint").alias("n")))
 
 
 def user_vehicle_batch_state(rentals: DataFrame) -> DataFrame:
     valid = validity.valid_rows(rentals, validity.CUSTOMER_RENTALS)
-    return kpis.renter_vehicle_partials(valid).withColumn("n", F.col("n").cast("bigint"))
+    return kpis.renter_vehicle_partials(valid)
 
 
 # -- the store ------------------------------------------------------------------------

@@ -1,10 +1,11 @@
 """Join helpers for lookup tables.
 
 Only the branch-location table is a bounded lookup (a few thousand rows that
-do not grow with rentals).  It is broadcast after an explicit, bounded row
-count; above the limit the join is left to Spark, which picks a shuffled
-join (and AQE may still switch to a broadcast at run time).  The vehicle
-registry and renters grow with the data and are never hinted.
+do not grow with rentals).  It is broadcast after an explicit size check on
+the files it reads (file metadata only, no Spark job); above the limit the
+join is left to Spark, which picks a shuffled join (and AQE may still switch
+to a broadcast at run time).  The vehicle registry and renters grow with the
+data and are never hinted.
 """
 
 from __future__ import annotations
@@ -12,18 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup broadcast on purpose: 1M narrow rows stay well below the
-# default 8 GB broadcast ceiling and are cheap to ship to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+# Largest stored size (compressed files) of a lookup broadcast on purpose.
+# 32 MB of Parquet is a few million narrow rows, far below the 8 GB broadcast
+# ceiling and cheap to ship to every executor.
+MAX_BROADCAST_FILE_BYTES = 32 * 1024 * 1024
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+def input_bytes(df: DataFrame) -> int:
+    """Total length of the files ``df`` reads, from file-system metadata."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
 
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    even when the table turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
+
+def sized_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_FILE_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when the files it reads are at most ``max_bytes``."""
+    if input_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 
@@ -38,8 +48,11 @@ def location_role(locations: DataFrame, role: str) -> DataFrame:
     )
 
 
-def location_multiplicity(locations: DataFrame, role: str) -> DataFrame:
-    """How many location rows carry each id (repeated ids multiply rentals)."""
-    return (locations.where(F.col("location_id").isNotNull())
-            .groupBy(F.col("location_id").alias(f"{role}_location"))
-            .agg(F.count(F.lit(1)).alias(f"{role}_matches")))
+def location_ids(locations: DataFrame, role: str) -> DataFrame:
+    """One row per location row, keyed by ``<role>_location``.
+
+    Joining to it multiplies a rental by the number of location rows with
+    its id (one null row when none), which is all the dropoff join does to
+    the KPIs.
+    """
+    return locations.select(F.col("location_id").alias(f"{role}_location"))

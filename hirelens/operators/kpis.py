@@ -10,11 +10,11 @@ vehicle registry and renters see one row per (vehicle, pickup branch) or
 
 Join multiplicity is kept exactly: a rental matching two registry rows, two
 pickup rows or two dropoff rows counts once per combination.  The dropoff
-join only multiplies (no KPI reads its attributes), so it is applied as a
-weight taken from a per-id count of location rows.
+join only multiplies (no KPI reads its attributes), so it joins a broadcast
+list of location ids before the partial aggregate, in the same stage.
 
-Money is summed as ``DECIMAL`` cents and turned into double at the end;
-means are exact sum over count; mean hours is
+Money is summed as exact whole cents (``BIGINT``) and turned into double at
+the end; means are exact sum over count; mean hours is
 ``double(sum of seconds) / count / 3600``.
 """
 
@@ -23,13 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.money import cents, exact_mean
+from hirelens.functions.money import cents, cents_to_double, exact_mean, mean_amount
 from hirelens.functions.times import duration_seconds, parse_rental_time
-from hirelens.operators.joins import (
-    location_multiplicity,
-    location_role,
-    sized_broadcast,
-)
+from hirelens.operators.joins import location_ids, location_role, sized_broadcast
 from hirelens.schemas import LOCATION_KEYS, RENTER_KEYS
 
 PARTIALS = ("amount_sum", "n", "amount_min", "amount_max", "dur_sum", "dur_n")
@@ -56,7 +52,7 @@ def weighted_partials(weight: Column | None = None) -> list[Column]:
     w = weight if weight is not None else F.lit(1)
     amt, dur = F.col("amt"), F.col("dur")
     return [
-        F.sum(amt * w).alias("amount_sum"),
+        F.sum(amt * w).cast("bigint").alias("amount_sum"),
         F.sum(w).cast("bigint").alias("n"),
         F.min(amt).alias("amount_min"),
         F.max(amt).alias("amount_max"),
@@ -68,7 +64,7 @@ def weighted_partials(weight: Column | None = None) -> list[Column]:
 def merged_partials() -> list[Column]:
     """Aggregates combining partial rows into coarser partial rows."""
     return [
-        F.sum("amount_sum").alias("amount_sum"),
+        F.sum("amount_sum").cast("bigint").alias("amount_sum"),
         F.sum("n").cast("bigint").alias("n"),
         F.min("amount_min").alias("amount_min"),
         F.max("amount_max").alias("amount_max"),
@@ -92,12 +88,12 @@ def fleet_partials(valid_rentals: DataFrame, vehicles: DataFrame, locations: Dat
     pickup_city, pickup_state and the partials.
     """
     narrow_locations = locations.select("location_id", "location_name", "city", "state")
-    dropoff_weight = sized_broadcast(location_multiplicity(narrow_locations, "dropoff"))
+    dropoff = sized_broadcast(location_ids(narrow_locations, "dropoff"))
     measures = (rental_measures(valid_rentals, "vehicle_id", "pickup_location", "dropoff_location")
-                .join(dropoff_weight, "dropoff_location", "left"))
+                .join(dropoff, "dropoff_location", "left"))
     by_vehicle_pickup = (measures
                          .groupBy("vehicle_id", "pickup_location")
-                         .agg(*weighted_partials(F.coalesce(F.col("dropoff_matches"), F.lit(1)))))
+                         .agg(*weighted_partials()))
     pickup = sized_broadcast(location_role(narrow_locations, "pickup"))
     return (by_vehicle_pickup
             .join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "inner")
@@ -118,11 +114,11 @@ def location_performance_from(partials: DataFrame, run_date: str) -> DataFrame:
         "pickup_state", "pickup_city", F.lit(run_date).alias("execution_date"),
         F.col("pickup_location").alias("location_id"),
         F.col("pickup_location_name").alias("location_name"),
-        F.col("amount_sum").cast("double").alias("total_revenue_at_location"),
+        cents_to_double(F.col("amount_sum")).alias("total_revenue_at_location"),
         F.col("n").alias("total_transactions_at_location"),
-        exact_mean(F.col("amount_sum"), F.col("n")).alias("avg_transaction_amount_at_location"),
-        F.col("amount_max").cast("double").alias("max_transaction_amount_at_location"),
-        F.col("amount_min").cast("double").alias("min_transaction_amount_at_location"),
+        mean_amount(F.col("amount_sum"), F.col("n")).alias("avg_transaction_amount_at_location"),
+        cents_to_double(F.col("amount_max")).alias("max_transaction_amount_at_location"),
+        cents_to_double(F.col("amount_min")).alias("min_transaction_amount_at_location"),
         F.col("vehicles").cast("bigint").alias("unique_vehicles_rented_at_location"),
         mean_hours(F.col("dur_sum"), F.col("dur_n")).alias("avg_rental_duration_hours_at_location"),
     )
@@ -137,10 +133,10 @@ def vehicle_type_performance_from(partials: DataFrame, run_date: str) -> DataFra
     agg = vehicle_type_partials(partials)
     return agg.select(
         "vehicle_type", F.lit(run_date).alias("execution_date"),
-        F.col("amount_sum").cast("double").alias("total_revenue_by_vehicle_type"),
+        cents_to_double(F.col("amount_sum")).alias("total_revenue_by_vehicle_type"),
         F.col("n").alias("total_transactions_by_vehicle_type"),
         mean_hours(F.col("dur_sum"), F.col("dur_n")).alias("avg_rental_duration_hours_by_vehicle_type"),
-        exact_mean(F.col("amount_sum"), F.col("n")).alias("avg_transaction_amount_by_vehicle_type"),
+        mean_amount(F.col("amount_sum"), F.col("n")).alias("avg_transaction_amount_by_vehicle_type"),
     )
 
 
@@ -163,7 +159,8 @@ def renter_vehicle_partials(valid_rentals: DataFrame) -> DataFrame:
     return (valid_rentals
             .select("user_id", "vehicle_id", cents("total_amount").alias("amt"))
             .groupBy("user_id", "vehicle_id")
-            .agg(F.sum("amt").alias("amount_sum"), F.count(F.lit(1)).alias("n")))
+            .agg(F.sum("amt").cast("bigint").alias("amount_sum"),
+                 F.count(F.lit(1)).cast("bigint").alias("n")))
 
 
 def renter_totals(valid_rentals_or_partials: DataFrame, valid_renters: DataFrame,
@@ -175,24 +172,27 @@ def renter_totals(valid_rentals_or_partials: DataFrame, valid_renters: DataFrame
     """
     if from_partials:
         per_user = (valid_rentals_or_partials.groupBy("user_id")
-                    .agg(F.sum("amount_sum").alias("amount_sum"), F.sum("n").alias("n")))
+                    .agg(F.sum("amount_sum").cast("bigint").alias("amount_sum"),
+                         F.sum("n").cast("bigint").alias("n")))
     else:
         per_user = (valid_rentals_or_partials
                     .select("user_id", cents("total_amount").alias("amt"))
                     .groupBy("user_id")
-                    .agg(F.sum("amt").alias("amount_sum"), F.count(F.lit(1)).alias("n")))
+                    .agg(F.sum("amt").cast("bigint").alias("amount_sum"),
+                         F.count(F.lit(1)).cast("bigint").alias("n")))
     return (valid_renters.select(*RENTER_KEYS)
             .join(per_user, "user_id", "inner")
             .groupBy(*RENTER_KEYS)
-            .agg(F.sum("amount_sum").alias("amount_sum"), F.sum("n").cast("bigint").alias("n")))
+            .agg(F.sum("amount_sum").cast("bigint").alias("amount_sum"),
+                 F.sum("n").cast("bigint").alias("n")))
 
 
 def summary_from_totals(totals: DataFrame, run_date: str) -> DataFrame:
     return totals.select(
         *RENTER_KEYS,
         F.col("n").alias("total_rental_transactions"),
-        F.col("amount_sum").cast("double").alias("total_spending"),
-        exact_mean(F.col("amount_sum"), F.col("n")).alias("average_transaction_value"),
+        cents_to_double(F.col("amount_sum")).alias("total_spending"),
+        mean_amount(F.col("amount_sum"), F.col("n")).alias("average_transaction_value"),
         F.lit(run_date).alias("execution_date"),
     )
 
@@ -227,14 +227,14 @@ def overall_statistics_from(pairs: DataFrame, valid_renters: DataFrame, run_date
                    .groupBy("user_id").agg(F.count(F.lit(1)).alias("k")))
     joined = pairs.join(renter_rows, "user_id", "inner")
     agg = joined.agg(
-        F.sum(F.col("amount_sum") * F.col("k")).alias("amount_sum"),
+        F.sum(F.col("amount_sum") * F.col("k")).cast("bigint").alias("amount_sum"),
         F.coalesce(F.sum(F.col("n") * F.col("k")), F.lit(0)).cast("bigint").alias("n"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("vehicle_id").alias("vehicles"),
     )
     return agg.select(
-        F.col("amount_sum").cast("double").alias("overall_total_revenue"),
-        exact_mean(F.col("amount_sum"), F.col("n")).alias("overall_avg_transaction_value"),
+        cents_to_double(F.col("amount_sum")).alias("overall_total_revenue"),
+        mean_amount(F.col("amount_sum"), F.col("n")).alias("overall_avg_transaction_value"),
         F.col("n").alias("overall_total_transactions"),
         F.col("users").cast("bigint").alias("overall_total_unique_users"),
         F.col("vehicles").cast("bigint").alias("overall_total_unique_vehicles_rented"),
