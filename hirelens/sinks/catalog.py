@@ -55,11 +55,11 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
     """Create or update one external KPI table and sync its partitions."""
     qualified = f"{_quote(database)}.{_quote(table)}"
     cols, parts = table_ddl_schema(table)
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"{database}.{table}"):
         location = _table_location(spark, qualified)
         if location is None or _normalize(location) != _normalize(path):
             spark.sql(f"DROP TABLE {qualified}")
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(f"{database}.{table}"):
         escaped = path.replace("'", "\\'")
         spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet "
                   f"PARTITIONED BY ({', '.join(_quote(p) for p in parts)}) LOCATION '{escaped}'")
