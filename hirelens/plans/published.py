@@ -171,7 +171,10 @@ def adhoc_kpi_sql(spark: SparkSession, folder: str, run_date: str | None = None,
         SELECT pickup_state,
                sum(total_revenue_at_location) AS revenue,
                sum(total_transactions_at_location) AS rentals,
-               sum(total_revenue_at_location) / sum(sum(total_revenue_at_location)) OVER () AS revenue_share
+               sum(total_revenue_at_location) / (
+                   SELECT sum(total_revenue_at_location) FROM {db}.location_performance
+                   WHERE execution_date = (SELECT max(execution_date)
+                                           FROM {db}.location_performance)) AS revenue_share
         FROM {db}.location_performance
         WHERE execution_date = (SELECT max(execution_date) FROM {db}.location_performance)
         GROUP BY pickup_state"""
