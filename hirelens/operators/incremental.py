@@ -88,16 +88,25 @@ class MergeStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
+        self._entries: list[tuple[int, str]] | None = None
 
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
 
     def _ledger(self) -> list[tuple[int, str]]:
-        if not path_exists(self.spark, self.ledger_path):
-            return []
-        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
-        return sorted((r.batch_id, r.state_path) for r in rows)
+        """Applied batches, read from storage once per store object.
+
+        A store object is the only writer of its folder, so after the first
+        read the ledger is kept in memory and extended as batches apply.
+        """
+        if self._entries is None:
+            if path_exists(self.spark, self.ledger_path):
+                rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
+                self._entries = sorted((r.batch_id, r.state_path) for r in rows)
+            else:
+                self._entries = []
+        return self._entries
 
     def applied_batches(self) -> list[int]:
         return [b for b, _ in self._ledger()]
@@ -122,4 +131,5 @@ class MergeStore:
         self.spec.combine(merged_input).write.mode("overwrite").parquet(path)
         (self.spark.createDataFrame([(int(batch_id), path)], LEDGER_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.ledger_path))
+        self._entries = ledger + [(int(batch_id), path)]
         return True
