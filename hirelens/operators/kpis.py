@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.money import cents, cents_to_double, exact_mean, mean_amount
 from hirelens.functions.times import duration_seconds, parse_rental_time
 from hirelens.operators.joins import location_ids, location_role, sized_broadcast
-from hirelens.schemas import LOCATION_KEYS, RENTER_KEYS
+from hirelens.schemas import RENTER_KEYS
 
 PARTIALS = ("amount_sum", "n", "amount_min", "amount_max", "dur_sum", "dur_n")
 PICKUP_KEYS = ("pickup_state", "pickup_city", "pickup_location", "pickup_location_name")
@@ -100,16 +100,37 @@ def fleet_partials(valid_rentals: DataFrame, vehicles: DataFrame, locations: Dat
             .join(pickup, "pickup_location", "left"))
 
 
-def location_vehicle_partials(fleet: DataFrame) -> DataFrame:
-    """Partials per (pickup location group, vehicle id): the mergeable state
-    behind location performance, exact distinct vehicles included."""
-    return fleet.groupBy(*PICKUP_KEYS, "vehicle_id").agg(*merged_partials())
+def fleet_measures(valid_rentals: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
+    """Row-level fleet measures: one row per rental, vehicle row, pickup row and
+    dropoff row, with vehicle_id, vehicle_type, the pickup keys, cents and seconds.
 
+    This is the form a stream uses, where rows cannot be pre-aggregated before
+    the lookups; Spark still aggregates partially before the state shuffle.
+    """
+    narrow_locations = locations.select("location_id", "location_name", "city", "state")
+    dropoff = sized_broadcast(location_ids(narrow_locations, "dropoff"))
+    pickup = sized_broadcast(location_role(narrow_locations, "pickup"))
+    return (rental_measures(valid_rentals, "vehicle_id", "pickup_location", "dropoff_location")
+            .join(dropoff, "dropoff_location", "left")
+            .join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "inner")
+            .join(pickup, "pickup_location", "left")
+            .select("vehicle_id", "vehicle_type", *PICKUP_KEYS, "amt", "dur"))
 
-def location_performance_from(partials: DataFrame, run_date: str) -> DataFrame:
-    """Location performance from partials carrying vehicle_id and pickup keys."""
-    agg = partials.groupBy(*PICKUP_KEYS).agg(
-        *merged_partials(), F.count_distinct("vehicle_id").alias("vehicles"))
+
+def location_performance_final(partials: DataFrame, vehicles: DataFrame, run_date: str) -> DataFrame:
+    """Location performance from per-location partials and distinct vehicle counts.
+
+    ``partials`` holds the pickup keys and the partials; ``vehicles`` holds
+    the pickup keys and ``vehicles`` (exact distinct vehicle count).  Keys
+    may be null, so they are matched null-safely.
+    """
+    other = vehicles.select(*[F.col(k).alias(f"_d_{k}") for k in PICKUP_KEYS], "vehicles")
+    cond = [partials[k].eqNullSafe(other[f"_d_{k}"]) for k in PICKUP_KEYS]
+    joined = partials.join(other, cond, "left").drop(*[f"_d_{k}" for k in PICKUP_KEYS])
+    return location_columns(joined, run_date)
+
+
+def location_columns(agg: DataFrame, run_date: str) -> DataFrame:
     return agg.select(
         "pickup_state", "pickup_city", F.lit(run_date).alias("execution_date"),
         F.col("pickup_location").alias("location_id"),
@@ -119,18 +140,35 @@ def location_performance_from(partials: DataFrame, run_date: str) -> DataFrame:
         mean_amount(F.col("amount_sum"), F.col("n")).alias("avg_transaction_amount_at_location"),
         cents_to_double(F.col("amount_max")).alias("max_transaction_amount_at_location"),
         cents_to_double(F.col("amount_min")).alias("min_transaction_amount_at_location"),
-        F.col("vehicles").cast("bigint").alias("unique_vehicles_rented_at_location"),
+        F.coalesce(F.col("vehicles"), F.lit(0)).cast("bigint").alias("unique_vehicles_rented_at_location"),
         mean_hours(F.col("dur_sum"), F.col("dur_n")).alias("avg_rental_duration_hours_at_location"),
     )
 
 
+def location_vehicle_partials(fleet: DataFrame) -> DataFrame:
+    """Partials per (pickup location group, vehicle id): the mergeable state
+    behind location performance, exact distinct vehicles included."""
+    return fleet.groupBy(*PICKUP_KEYS, "vehicle_id").agg(*merged_partials())
+
+
+def location_performance_from(partials: DataFrame, run_date: str) -> DataFrame:
+    """Location performance from partials carrying vehicle_id and pickup keys."""
+    agg = partials.groupBy(*PICKUP_KEYS).agg(
+        *merged_partials(), F.count_distinct("vehicle_id").alias("vehicles"))
+    return location_columns(agg, run_date)
+
+
 def vehicle_type_partials(fleet: DataFrame) -> DataFrame:
     return fleet.groupBy("vehicle_type").agg(*merged_partials())
 
 
 def vehicle_type_performance_from(partials: DataFrame, run_date: str) -> DataFrame:
     """Vehicle-type performance from partials carrying vehicle_type."""
-    agg = vehicle_type_partials(partials)
+    return vehicle_type_columns(vehicle_type_partials(partials), run_date)
+
+
+def vehicle_type_columns(agg: DataFrame, run_date: str) -> DataFrame:
+    """Published columns from one row of partials per vehicle type."""
     return agg.select(
         "vehicle_type", F.lit(run_date).alias("execution_date"),
         cents_to_double(F.col("amount_sum")).alias("total_revenue_by_vehicle_type"),
@@ -217,54 +255,42 @@ def top_users_by_spending(valid_rentals: DataFrame, valid_renters: DataFrame, ru
     return summary_from_totals(top_totals(renter_totals(valid_rentals, valid_renters), k), run_date)
 
 
+def renter_row_counts(valid_renters: DataFrame) -> DataFrame:
+    """Valid renter rows per user id (k): each customer rental counts k times."""
+    return (valid_renters.where(F.col("user_id").isNotNull())
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("k")))
+
+
+def overall_columns(amount_sum: Column, n: Column, users: Column, vehicles: Column,
+                    run_date: str) -> list[Column]:
+    return [
+        cents_to_double(amount_sum).alias("overall_total_revenue"),
+        mean_amount(amount_sum, n).alias("overall_avg_transaction_value"),
+        n.cast("bigint").alias("overall_total_transactions"),
+        users.cast("bigint").alias("overall_total_unique_users"),
+        vehicles.cast("bigint").alias("overall_total_unique_vehicles_rented"),
+        F.lit(run_date).alias("execution_date"),
+    ]
+
+
 def overall_statistics_from(pairs: DataFrame, valid_renters: DataFrame, run_date: str) -> DataFrame:
     """One row of totals from (user_id, vehicle_id) partials and valid renters.
 
     Each pair counts once per valid renter row of its user, as the row-level
     join would.  Always one row: empty input gives null sums and zero counts.
     """
-    renter_rows = (valid_renters.where(F.col("user_id").isNotNull())
-                   .groupBy("user_id").agg(F.count(F.lit(1)).alias("k")))
-    joined = pairs.join(renter_rows, "user_id", "inner")
+    joined = pairs.join(renter_row_counts(valid_renters), "user_id", "inner")
     agg = joined.agg(
         F.sum(F.col("amount_sum") * F.col("k")).cast("bigint").alias("amount_sum"),
         F.coalesce(F.sum(F.col("n") * F.col("k")), F.lit(0)).cast("bigint").alias("n"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("vehicle_id").alias("vehicles"),
     )
-    return agg.select(
-        cents_to_double(F.col("amount_sum")).alias("overall_total_revenue"),
-        mean_amount(F.col("amount_sum"), F.col("n")).alias("overall_avg_transaction_value"),
-        F.col("n").alias("overall_total_transactions"),
-        F.col("users").cast("bigint").alias("overall_total_unique_users"),
-        F.col("vehicles").cast("bigint").alias("overall_total_unique_vehicles_rented"),
-        F.lit(run_date).alias("execution_date"),
-    )
+    return agg.select(*overall_columns(F.col("amount_sum"), F.col("n"), F.col("users"),
+                                       F.col("vehicles"), run_date))
 
 
 def overall_transaction_statistics(valid_rentals: DataFrame, valid_renters: DataFrame,
                                    run_date: str) -> DataFrame:
     return overall_statistics_from(renter_vehicle_partials(valid_rentals), valid_renters, run_date)
 
-
-__all__ = [
-    "LOCATION_KEYS",
-    "PARTIALS",
-    "PICKUP_KEYS",
-    "fleet_partials",
-    "location_performance",
-    "location_performance_from",
-    "location_vehicle_partials",
-    "merged_partials",
-    "overall_statistics_from",
-    "overall_transaction_statistics",
-    "renter_totals",
-    "renter_vehicle_partials",
-    "summary_from_totals",
-    "top_totals",
-    "top_users_by_spending",
-    "user_transaction_summary",
-    "vehicle_type_performance",
-    "vehicle_type_performance_from",
-    "weighted_partials",
-]

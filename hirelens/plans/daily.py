@@ -8,10 +8,21 @@ registration and previews are skipped when a job fails.
 
 Rerunning a date replaces that date's folders and nothing else, so a run
 stopped part-way is repaired by running the date again.
+
+Run from the command line::
+
+    python -m hirelens.plans.daily --rentals R --vehicles V --locations L \
+        --renters U --base OUT [--run-date yyyy-MM-dd] [--database DB] [--format csv]
+
+``OUT`` receives ``kpi/``, ``rejects/fleet``, ``rejects/customer``,
+``exports/`` and the catalog database folder.  The process exits with
+status 1 when any step fails.
 """
 
 from __future__ import annotations
 
+import argparse
+import sys
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -21,7 +32,7 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.plans import jobs, reports
-from hirelens.session import check_run_date, use_utc
+from hirelens.session import build_session, check_run_date, use_utc
 from hirelens.sinks import catalog, files
 from hirelens.sources.tables import InputPaths
 
@@ -134,3 +145,28 @@ def rerun_same_date(spark: SparkSession, inputs: InputPaths, layout: RunLayout,
     run_jobs(spark, inputs, layout, second_date, which=("fleet",))  # the stopped run
     daily_kpi_run(spark, inputs, layout, second_date, database)
     return snapshot_row_counts(spark, layout.kpis)
+
+
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(description="Run the daily KPI run for one date.")
+    for name in ("rentals", "vehicles", "locations", "renters", "base"):
+        parser.add_argument(f"--{name}", required=True)
+    parser.add_argument("--run-date", default=None)
+    parser.add_argument("--database", default="hirelens_kpis")
+    parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
+    args = parser.parse_args(argv)
+    try:
+        spark = build_session(app_name="hirelens-daily")
+        inputs = InputPaths(args.rentals, args.vehicles, args.locations, args.renters, args.format)
+        rows = daily_kpi_run(spark, inputs, RunLayout(args.base.rstrip("/")), args.run_date,
+                             args.database).collect()
+        for row in rows:
+            print(f"{row.dataset}\t{row.row_count}")
+        return 0
+    except Exception as exc:  # any failed step fails the run
+        print(f"daily run failed: {exc}", file=sys.stderr)
+        return 1
+
+
+if __name__ == "__main__":
+    sys.exit(main())

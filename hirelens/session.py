@@ -95,10 +95,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
         os.makedirs(path, exist_ok=True)
     return path
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    root = work_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return root

@@ -5,11 +5,13 @@ Rental rows are read with ``readStream`` from Parquet files (in file order,
 renters are fixed lookups.  No watermark is set: the KPIs are totals over
 all rentals, so rows that arrive late (up to 45 days here) must count fully.
 
-* KPI streams use ``foreachBatch``: each micro-batch is reduced to partials
-  and merged into a :class:`~hirelens.operators.incremental.MergeStore`
-  keyed by the micro-batch id, then the KPI table is republished.  The
-  stream checkpoint records source progress; the store's ledger makes a
-  replayed micro-batch a no-op, so a restart neither loses nor doubles rows.
+* KPI streams are stateful streaming aggregations in update mode: Spark's
+  state store keeps the partials per key (and, for exact distinct counts,
+  every first-seen pair through ``dropDuplicates``), checkpointing only the
+  keys a micro-batch changed.  Each micro-batch's changed rows go to an
+  append-only :class:`UpdateLog`; the KPI is the newest row per key.  The
+  checkpoint holds source progress and state, and a replayed micro-batch
+  rewrites its own log folder, so a restart neither loses nor doubles rows.
 * The landing stream appends typed rows with Spark's file sink, which is
   exactly-once with its checkpoint and metadata log.
 * The reject stream de-duplicates rejected rows with Spark's state store
@@ -23,17 +25,20 @@ as the stream and keeps its checkpoints and outputs in a fresh folder below
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelens import schemas
-from hirelens.operators import enrich, incremental, kpis, validity
+from hirelens.functions.money import cents
+from hirelens.operators import enrich, kpis, validity
 from hirelens.plans.inputs import RunInputs
 from hirelens.plans.jobs import kpi_read_back
 from hirelens.session import check_run_date, new_work_dir, use_utc
 from hirelens.sinks import files
+from hirelens.sinks.paths import path_exists
 
 
 @dataclass(frozen=True)
@@ -69,91 +74,144 @@ def run_until_caught_up(stream_writer, checkpoint: str) -> None:
 # KPI streams
 # ---------------------------------------------------------------------------
 
-def merge_stream(spark: SparkSession, source: StreamSource, store: incremental.MergeStore,
-                 batch_state: Callable[[DataFrame], DataFrame],
-                 publish: Callable[[DataFrame], None], checkpoint: str) -> None:
-    """Run a stream that merges each micro-batch into ``store`` and republishes."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch_id, batch_state(batch))
-        state = store.current()
-        if state is not None:
-            publish(state)
-
-    run_until_caught_up(source.read(spark).writeStream.foreachBatch(process), checkpoint)
+class UpdateLog:
+    """Append-only log of a streaming aggregate's changed rows.
+
+    The aggregate runs in update mode, so each micro-batch emits the full
+    current values of the keys it changed.  Every micro-batch is written to
+    ``<root>/batch_id=<id>``; writing is an overwrite of that one folder, so
+    a micro-batch replayed after a failure rewrites the same rows.  The
+    current table is the newest row per key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...],
+                 schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+
+    def sink(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+
+    def latest(self) -> DataFrame:
+        if not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        log = self.spark.read.schema(self.schema.add("batch_id", T.LongType())) \
+            .option("basePath", self.root).parquet(self.root)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+        if self.keys:
+            grouped = log.groupBy(*self.keys).agg(newest)
+        else:
+            grouped = log.agg(newest).where(F.col("_v").isNotNull())
+        return grouped.select(*self.keys, "_v.*")
+
+
+def run_update_stream(spark: SparkSession, aggregate: DataFrame, keys: tuple[str, ...],
+                      root: str, checkpoint: str) -> UpdateLog:
+    """Run a streaming aggregate in update mode into an update log; return the log."""
+    log = UpdateLog(spark, root, keys, aggregate.schema)
+    run_until_caught_up(aggregate.writeStream.outputMode("update").foreachBatch(log.sink),
+                        checkpoint)
+    return log
+
+
+def _fleet_measures(spark, source, vehicles, locations):
+    valid = validity.valid_rows(source.read(spark), validity.FLEET_RENTALS)
+    return kpis.fleet_measures(valid, vehicles, locations)
 
 
 def location_performance_streaming(spark: SparkSession, source: StreamSource,
                                    vehicles: DataFrame, locations: DataFrame, work: str,
                                    run_date: str) -> DataFrame:
-    store = incremental.MergeStore(spark, f"{work}/state/location_vehicle",
-                                   incremental.LOCATION_VEHICLE_STATE)
-    out = files.table_path(f"{work}/kpi", "location_performance")
-
-    def publish(state: DataFrame) -> None:
-        files.write_date_partitioned(kpis.location_performance_from(state, run_date), out,
-                                     "execution_date", run_date, ("pickup_state", "pickup_city"),
-                                     keep_date_column=False)
-
-    merge_stream(spark, source, store,
-                 lambda b: incremental.location_batch_state(b, vehicles, locations),
-                 publish, f"{work}/checkpoint")
-    return _read_kpi(spark, f"{work}/kpi", "location_performance", run_date)
+    """Two stateful queries: per-location partials, and distinct (location, vehicle)
+    pairs kept by the state store so a vehicle seen again never counts twice."""
+    keys = kpis.PICKUP_KEYS
+    measures = _fleet_measures(spark, source, vehicles, locations)
+    partials = run_update_stream(
+        spark, measures.groupBy(*keys).agg(*kpis.weighted_partials()), keys,
+        f"{work}/log/partials", f"{work}/checkpoint/partials")
+    pairs = (_fleet_measures(spark, source, vehicles, locations)
+             .select(*keys, "vehicle_id").dropDuplicates()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("vehicles")))
+    distinct = run_update_stream(spark, pairs, keys, f"{work}/log/vehicles",
+                                 f"{work}/checkpoint/vehicles")
+    table = kpis.location_performance_final(partials.latest(), distinct.latest(), run_date)
+    return _publish(spark, table, work, "location_performance", run_date)
 
 
 def vehicle_type_performance_streaming(spark: SparkSession, source: StreamSource,
                                        vehicles: DataFrame, locations: DataFrame, work: str,
                                        run_date: str) -> DataFrame:
-    store = incremental.MergeStore(spark, f"{work}/state/vehicle_type",
-                                   incremental.VEHICLE_TYPE_STATE)
-    out = files.table_path(f"{work}/kpi", "vehicle_type_performance")
+    measures = _fleet_measures(spark, source, vehicles, locations)
+    log = run_update_stream(spark, measures.groupBy("vehicle_type").agg(*kpis.weighted_partials()),
+                            ("vehicle_type",), f"{work}/log/partials", f"{work}/checkpoint")
+    table = kpis.vehicle_type_columns(log.latest(), run_date)
+    return _publish(spark, table, work, "vehicle_type_performance", run_date)
 
-    def publish(state: DataFrame) -> None:
-        files.write_date_partitioned(kpis.vehicle_type_performance_from(state, run_date), out,
-                                     "execution_date", run_date, ("vehicle_type",),
-                                     keep_date_column=False)
 
-    merge_stream(spark, source, store,
-                 lambda b: incremental.vehicle_type_batch_state(b, vehicles, locations),
-                 publish, f"{work}/checkpoint")
-    return _read_kpi(spark, f"{work}/kpi", "vehicle_type_performance", run_date)
+def _user_totals_stream(spark: SparkSession, source: StreamSource, work: str) -> UpdateLog:
+    """Per-user exact cent totals and counts, kept in the state store."""
+    valid = validity.valid_rows(source.read(spark), validity.CUSTOMER_RENTALS)
+    totals = (valid.select("user_id", cents("total_amount").alias("amt"))
+              .groupBy("user_id")
+              .agg(F.sum("amt").cast("bigint").alias("amount_sum"),
+                   F.count(F.lit(1)).cast("bigint").alias("n")))
+    return run_update_stream(spark, totals, ("user_id",), f"{work}/log/user_totals",
+                             f"{work}/checkpoint/user_totals")
 
 
 def user_summary_streaming(spark: SparkSession, source: StreamSource, valid_renters: DataFrame,
                            work: str, run_date: str, top_k: int | None = None) -> DataFrame:
-    """Per-renter summary; with ``top_k`` the stream also keeps the top spenders."""
-    store = incremental.MergeStore(spark, f"{work}/state/user_totals", incremental.USER_STATE)
-    kpi_base = f"{work}/kpi"
-
-    def publish(state: DataFrame) -> None:
-        totals = kpis.renter_totals(state, valid_renters, from_partials=True)
-        files.write_date_partitioned(kpis.summary_from_totals(totals, run_date),
-                                     files.table_path(kpi_base, "user_transaction_summary"),
-                                     "date", run_date, (), keep_date_column=True)
-        if top_k:
-            top = kpis.summary_from_totals(kpis.top_totals(totals, top_k), run_date).coalesce(1)
-            files.write_date_partitioned(top, files.table_path(kpi_base, "top_users_by_spending"),
-                                         "date", run_date, (), keep_date_column=True)
-
-    merge_stream(spark, source, store, incremental.user_batch_state, publish,
-                 f"{work}/checkpoint")
-    table = "top_users_by_spending" if top_k else "user_transaction_summary"
-    return _read_kpi(spark, kpi_base, table, run_date)
+    """Per-renter summary; with ``top_k`` the current top spenders instead."""
+    log = _user_totals_stream(spark, source, work)
+    totals = kpis.renter_totals(log.latest(), valid_renters, from_partials=True)
+    if top_k:
+        table = kpis.summary_from_totals(kpis.top_totals(totals, top_k), run_date).coalesce(1)
+        return _publish(spark, table, work, "top_users_by_spending", run_date)
+    return _publish(spark, kpis.summary_from_totals(totals, run_date), work,
+                    "user_transaction_summary", run_date)
 
 
 def overall_statistics_streaming(spark: SparkSession, source: StreamSource,
                                  valid_renters: DataFrame, work: str, run_date: str) -> DataFrame:
-    store = incremental.MergeStore(spark, f"{work}/state/user_vehicle",
-                                   incremental.USER_VEHICLE_STATE)
-    out = files.table_path(f"{work}/kpi", "overall_transaction_statistics")
-
-    def publish(state: DataFrame) -> None:
-        files.write_date_partitioned(
-            kpis.overall_statistics_from(state, valid_renters, run_date).coalesce(1), out,
-            "date", run_date, (), keep_date_column=True)
-
-    merge_stream(spark, source, store, incremental.user_vehicle_batch_state, publish,
-                 f"{work}/checkpoint")
-    return _read_kpi(spark, f"{work}/kpi", "overall_transaction_statistics", run_date)
+    """Totals from the per-user stream; distinct vehicles from a de-duplicating stream."""
+    users = _user_totals_stream(spark, source, work)
+    renter_ids = valid_renters.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    vehicles = (validity.valid_rows(source.read(spark), validity.CUSTOMER_RENTALS)
+                .join(renter_ids, "user_id", "inner")
+                .select("vehicle_id").dropDuplicates()
+                .agg(F.count(F.lit(1)).alias("vehicles")))
+    distinct = run_update_stream(spark, vehicles, (), f"{work}/log/vehicles",
+                                 f"{work}/checkpoint/vehicles")
+    per_user = users.latest().join(kpis.renter_row_counts(valid_renters), "user_id", "inner")
+    sums = per_user.agg(
+        F.sum(F.col("amount_sum") * F.col("k")).cast("bigint").alias("amount_sum"),
+        F.coalesce(F.sum(F.col("n") * F.col("k")), F.lit(0)).cast("bigint").alias("n"),
+        F.count(F.lit(1)).alias("users"),
+        F.lit(None).cast("bigint").alias("vehicles"))
+    counted = distinct.latest().select(
+        F.lit(None).cast("bigint").alias("amount_sum"), F.lit(None).cast("bigint").alias("n"),
+        F.lit(None).cast("bigint").alias("users"), F.col("vehicles").cast("bigint"))
+    one = sums.unionByName(counted).agg(*[F.max(c).alias(c) for c in
+                                          ("amount_sum", "n", "users", "vehicles")])
+    table = one.select(*kpis.overall_columns(
+        F.col("amount_sum"), F.coalesce(F.col("n"), F.lit(0)), F.coalesce(F.col("users"), F.lit(0)),
+        F.coalesce(F.col("vehicles"), F.lit(0)), run_date)).coalesce(1)
+    return _publish(spark, table, work, "overall_transaction_statistics", run_date)
+
+
+def _publish(spark: SparkSession, table: DataFrame, work: str, name: str,
+             run_date: str) -> DataFrame:
+    """Write the current KPI table for run_date and return it read back."""
+    spec = schemas.KPI_TABLES[name]
+    date_column = spec["snapshot_column"]
+    # Fleet tables keep the date only as a folder; snapshots keep execution_date too.
+    files.write_date_partitioned(table, files.table_path(f"{work}/kpi", name), date_column,
+                                 run_date, tuple(spec["partitions"][1:]),
+                                 keep_date_column=date_column == "date")
+    return _read_kpi(spark, f"{work}/kpi", name, run_date)
 
 
 def _read_kpi(spark: SparkSession, base: str, table: str, run_date: str) -> DataFrame:

@@ -125,3 +125,25 @@ def test_out_of_order_batch_is_refused(spark, golden, tmp_path):
         pass
     else:
         raise AssertionError("an older batch after a newer one must be refused")
+
+
+def test_customer_streams_restart_keep_exact_distinct(spark, golden, tmp_path):
+    src = tmp_path / "arrivals"
+    src.mkdir()
+    _split_files(golden, str(tmp_path / "staged"))
+    renters = validity.valid_rows(golden[schemas.RENTERS], validity.CUSTOMER_RENTERS)
+    source = streams.StreamSource(str(src), glob="*.parquet", max_files_per_trigger=1)
+    work = str(tmp_path / "work")
+    for k in range(3):
+        for f in (tmp_path / "staged" / f"part-{k}").glob("*.parquet"):
+            (src / f"{k}-{f.name}").write_bytes(f.read_bytes())
+        overall = streams.overall_statistics_streaming(spark, source, renters, work, RUN_DATE)
+    row = overall.first()
+    # V1 arrives in every file, yet counts once; totals equal the batch query.
+    assert (row.overall_total_transactions, row.overall_total_unique_users,
+            row.overall_total_unique_vehicles_rented) == (6, 2, 4)
+    assert row.overall_total_revenue == 480.0
+    summary = streams.user_summary_streaming(spark, source, renters, work, RUN_DATE)
+    want = kpis.user_transaction_summary(
+        validity.valid_rows(golden[schemas.RENTALS], validity.CUSTOMER_RENTALS), renters, RUN_DATE)
+    assert _rows(summary, want.columns) == _rows(want, want.columns)
