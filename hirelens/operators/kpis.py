@@ -277,17 +277,29 @@ def overall_statistics_from(pairs: DataFrame, valid_renters: DataFrame, run_date
     """One row of totals from (user_id, vehicle_id) partials and valid renters.
 
     Each pair counts once per valid renter row of its user, as the row-level
-    join would.  Always one row: empty input gives null sums and zero counts.
+    join would.  Sums and distinct renters come from one aggregate per user
+    (the join already partitions by user); distinct vehicles from a separate
+    distinct over the same joined pairs, so no row is expanded for two
+    distinct counts.  The two one-row results are stacked and folded with
+    ``max``.  Always one row: empty input gives null sums and zero counts.
     """
     joined = pairs.join(renter_row_counts(valid_renters), "user_id", "inner")
-    agg = joined.agg(
-        F.sum(F.col("amount_sum") * F.col("k")).cast("bigint").alias("amount_sum"),
-        F.coalesce(F.sum(F.col("n") * F.col("k")), F.lit(0)).cast("bigint").alias("n"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("vehicle_id").alias("vehicles"),
-    )
-    return agg.select(*overall_columns(F.col("amount_sum"), F.col("n"), F.col("users"),
-                                       F.col("vehicles"), run_date))
+    per_user = joined.groupBy("user_id").agg(
+        F.sum(F.col("amount_sum") * F.col("k")).alias("amount_sum"),
+        F.sum(F.col("n") * F.col("k")).alias("n"))
+    user_part = per_user.agg(
+        F.sum("amount_sum").cast("bigint").alias("amount_sum"),
+        F.sum("n").cast("bigint").alias("n"),
+        F.count(F.lit(1)).alias("users"),
+        F.lit(None).cast("bigint").alias("vehicles"))
+    vehicle_part = joined.select("vehicle_id").distinct().agg(
+        F.lit(None).cast("bigint").alias("amount_sum"), F.lit(None).cast("bigint").alias("n"),
+        F.lit(None).cast("bigint").alias("users"), F.count(F.lit(1)).alias("vehicles"))
+    one = user_part.unionByName(vehicle_part).agg(
+        *[F.max(c).alias(c) for c in ("amount_sum", "n", "users", "vehicles")])
+    return one.select(*overall_columns(
+        F.col("amount_sum"), F.coalesce(F.col("n"), F.lit(0)),
+        F.coalesce(F.col("users"), F.lit(0)), F.coalesce(F.col("vehicles"), F.lit(0)), run_date))
 
 
 def overall_transaction_statistics(valid_rentals: DataFrame, valid_renters: DataFrame,
