@@ -82,6 +82,11 @@ class UpdateLog:
     ``<root>/batch_id=<id>``; writing is an overwrite of that one folder, so
     a micro-batch replayed after a failure rewrites the same rows.  The
     current table is the newest row per key.
+
+    :meth:`compact` folds everything up to the newest micro-batch into
+    ``<root>/base/upto=<id>``; later reads take the newest base plus only the
+    micro-batch folders after it, so reading cost stays bounded by the
+    number of keys and recent changes.  Older folders are left in place.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...],
@@ -94,26 +99,90 @@ class UpdateLog:
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
-    def latest(self) -> DataFrame:
+    def _listing(self) -> tuple[int | None, list[int]]:
+        """Newest complete base and the micro-batch ids present."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(conf)
+        batches, bases = [], []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("batch_id="):
+                batches.append(int(name.split("=", 1)[1]))
+        base_root = jvm.org.apache.hadoop.fs.Path(f"{self.root}/base")
+        if fs.exists(base_root):
+            for status in fs.listStatus(base_root):
+                name = status.getPath().getName()
+                done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                if name.startswith("upto=") and fs.exists(done):
+                    bases.append(int(name.split("=", 1)[1]))
+        return (max(bases) if bases else None), sorted(batches)
+
+    def _rows(self) -> DataFrame | None:
+        """Log rows still relevant: the newest base (as its batch id) and newer batches."""
         if not path_exists(self.spark, self.root):
+            return None
+        base, batches = self._listing()
+        with_id = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(self.schema)
+                         .parquet(f"{self.root}/base/upto={base}")
+                         .withColumn("batch_id", F.lit(base).cast("long")))
+        newer = [f"{self.root}/batch_id={b}" for b in batches if base is None or b > base]
+        if newer:
+            parts.append(self.spark.read.schema(with_id).option("basePath", self.root)
+                         .parquet(*newer))
+        if not parts:
+            return None
+        rows = parts[0]
+        for extra in parts[1:]:
+            rows = rows.unionByName(extra)
+        return rows
+
+    def latest(self) -> DataFrame:
+        rows = self._rows()
+        if rows is None:
             return self.spark.createDataFrame([], self.schema)
-        log = self.spark.read.schema(self.schema.add("batch_id", T.LongType())) \
-            .option("basePath", self.root).parquet(self.root)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
         if self.keys:
-            grouped = log.groupBy(*self.keys).agg(newest)
+            grouped = rows.groupBy(*self.keys).agg(newest)
         else:
-            grouped = log.agg(newest).where(F.col("_v").isNotNull())
+            grouped = rows.agg(newest).where(F.col("_v").isNotNull())
         return grouped.select(*self.keys, "_v.*")
 
+    def compact(self) -> int | None:
+        """Write the current table as a base up to the newest micro-batch."""
+        if not path_exists(self.spark, self.root):
+            return None
+        _, batches = self._listing()
+        if not batches:
+            return None
+        upto = batches[-1]
+        self.latest().write.mode("overwrite").parquet(f"{self.root}/base/upto={upto}")
+        return upto
+
+
+COMPACT_AFTER_BATCHES = 20
+
 
 def run_update_stream(spark: SparkSession, aggregate: DataFrame, keys: tuple[str, ...],
-                      root: str, checkpoint: str) -> UpdateLog:
-    """Run a streaming aggregate in update mode into an update log; return the log."""
+                      root: str, checkpoint: str,
+                      compact_after: int = COMPACT_AFTER_BATCHES) -> UpdateLog:
+    """Run a streaming aggregate in update mode into an update log; return the log.
+
+    Once ``compact_after`` micro-batches have piled up since the last base,
+    the log is compacted.
+    """
     log = UpdateLog(spark, root, keys, aggregate.schema)
     run_until_caught_up(aggregate.writeStream.outputMode("update").foreachBatch(log.sink),
                         checkpoint)
+    if path_exists(spark, log.root):
+        base, batches = log._listing()
+        if len([b for b in batches if base is None or b > base]) >= compact_after:
+            log.compact()
     return log
 
 

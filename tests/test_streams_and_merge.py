@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelens import schemas
 from hirelens.operators import incremental, kpis, validity
@@ -147,3 +148,28 @@ def test_customer_streams_restart_keep_exact_distinct(spark, golden, tmp_path):
     want = kpis.user_transaction_summary(
         validity.valid_rows(golden[schemas.RENTALS], validity.CUSTOMER_RENTALS), renters, RUN_DATE)
     assert _rows(summary, want.columns) == _rows(want, want.columns)
+
+
+def test_update_log_compaction_keeps_the_newest_rows(spark, golden, tmp_path):
+    src = tmp_path / "arrivals"
+    src.mkdir()
+    _split_files(golden, str(tmp_path / "staged"))
+    renters = validity.valid_rows(golden[schemas.RENTERS], validity.CUSTOMER_RENTERS)
+    source = streams.StreamSource(str(src), glob="*.parquet", max_files_per_trigger=1)
+    work = str(tmp_path / "work")
+    for k in range(2):
+        for f in (tmp_path / "staged" / f"part-{k}").glob("*.parquet"):
+            (src / f"{k}-{f.name}").write_bytes(f.read_bytes())
+    streams.user_summary_streaming(spark, source, renters, work, RUN_DATE)
+    log = streams.UpdateLog(spark, f"{work}/log/user_totals", ("user_id",),
+                            T.StructType.fromJson(spark.read.parquet(f"{work}/log/user_totals")
+                                                  .drop("batch_id").schema.jsonValue()))
+    before = sorted(log.latest().collect())
+    assert log.compact() is not None
+    assert sorted(log.latest().collect()) == before
+    for f in (tmp_path / "staged" / "part-2").glob("*.parquet"):
+        (src / f"2-{f.name}").write_bytes(f.read_bytes())
+    got = streams.user_summary_streaming(spark, source, renters, work, RUN_DATE)
+    want = kpis.user_transaction_summary(
+        validity.valid_rows(golden[schemas.RENTALS], validity.CUSTOMER_RENTALS), renters, RUN_DATE)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
