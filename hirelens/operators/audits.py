@@ -26,14 +26,41 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 # -- reject summary -----------------------------------------------------------
 
 def reject_summary(inputs, run_date: str) -> DataFrame:
-    """raw, valid and distinct rejected row counts per (job, dataset)."""
+    """raw, valid and distinct rejected row counts per (job, dataset).
+
+    Rule sets on the same table share its scans: one aggregate counts raw
+    rows and valid rows for every rule, and one distinct pass over the
+    rejected rows, each tagged with the jobs that reject it, counts distinct
+    rejects per job.  The rental table is therefore read twice, not four times.
+    """
     parts = []
-    for rule in validity.ALL_RULES:
-        counts = validity.rule_counts(inputs.input_of(rule), rule)
-        parts.append(counts.select(F.lit(rule.job).alias("job"), F.lit(rule.table).alias("dataset"),
-                                   "raw_rows", "valid_rows", "rejected_rows",
-                                   F.lit(run_date).alias("execution_date")))
-    return _union_all(parts)
+    for table in schemas.INPUT_TABLES:
+        rules = [r for r in validity.ALL_RULES if r.table == table]
+        if rules:
+            parts.append(_table_reject_counts(inputs.input_of(rules[0]), table, rules))
+    return _union_all(parts).select("job", "dataset", "raw_rows", "valid_rows", "rejected_rows",
+                                    F.lit(run_date).alias("execution_date"))
+
+
+def _table_reject_counts(df: DataFrame, table: str, rules: list) -> DataFrame:
+    valid = {r.job: r.predicate() for r in rules}
+    counts = df.agg(F.count(F.lit(1)).alias("raw"),
+                    *[F.count(F.when(ok, F.lit(1))).alias(f"valid_{job}") for job, ok in valid.items()])
+    per_job = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(job).alias("job"), F.col("raw").alias("raw_rows"),
+                 F.col(f"valid_{job}").alias("valid_rows"), F.lit(0).cast("bigint").alias("rejected_rows"))
+        for job in valid])).alias("r")).select("r.*")
+    tags = F.filter(F.array(*[F.when(~ok, F.lit(job)) for job, ok in valid.items()]),
+                    lambda t: t.isNotNull())
+    rejected = (df.select(*df.columns, F.explode(tags).alias("_job"))
+                .distinct()
+                .groupBy(F.col("_job").alias("job"))
+                .agg(F.lit(0).cast("bigint").alias("raw_rows"), F.lit(0).cast("bigint").alias("valid_rows"),
+                     F.count(F.lit(1)).alias("rejected_rows")))
+    return (per_job.unionByName(rejected)
+            .groupBy("job")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("raw_rows", "valid_rows", "rejected_rows")])
+            .select("job", F.lit(table).alias("dataset"), "raw_rows", "valid_rows", "rejected_rows"))
 
 
 # -- orphans ----------------------------------------------------------------------
@@ -109,7 +136,7 @@ def _unknown_count(rentals: DataFrame, key: str, dim_key: DataFrame, check: str,
 
 def rental_anomaly_counts(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame,
                           renters: DataFrame) -> DataFrame:
-    """Ten (check, row_count) rows over all rental rows, repeats included."""
+    """One (check, row_count) row per check over all rental rows, repeats included."""
     start_txt, end_txt = F.col("rental_start_time"), F.col("rental_end_time")
     start, end = parse_rental_time(start_txt), parse_rental_time(end_txt)
     amount = F.col("total_amount")
