@@ -96,3 +96,40 @@ def test_customer_and_fleet_reject_bases_are_separate(spark, golden_folder, layo
     from pathlib import Path
     assert (Path(layout.fleet_rejects) / "rentals" / D1).exists()
     assert (Path(layout.customer_rejects) / "rentals").exists()
+
+
+def test_previews_are_stored_rows(spark, data_dir):
+    from hirelens.plans import published
+    folder = str(data_dir / "sf0.001")
+    preview = published.user_summary_preview(spark, folder, D1)
+    rows = preview.collect()
+    assert len(rows) == 10
+    summary = {tuple(r)[:10] for r in
+               jobs.kpi_read_back(spark, _last_kpi_base(spark, "user_summary_preview"),
+                                  "user_transaction_summary", D1).collect()}
+    assert all(tuple(r)[:10] in summary for r in rows)
+    assert len({tuple(r) for r in rows}) == len(rows)
+
+
+def _last_kpi_base(spark, purpose):
+    from pathlib import Path
+    from hirelens.session import work_root
+    runs = sorted(Path(work_root(spark), purpose).iterdir(), key=lambda p: p.stat().st_mtime)
+    return str(runs[-1] / "kpi")
+
+
+def test_adhoc_default_matches_brute_force(spark, data_dir):
+    from hirelens.plans import published, queries
+    folder = str(data_dir / "sf0.01")
+    got = {r.pickup_state: r for r in published.adhoc_kpi_sql(spark, folder, D1).collect()}
+    per_state = {}
+    for r in queries.location_performance(spark, folder, D1).collect():
+        rev, n = per_state.get(r.pickup_state, (0.0, 0))
+        per_state[r.pickup_state] = (rev + r.total_revenue_at_location,
+                                     n + r.total_transactions_at_location)
+    total = sum(v[0] for v in per_state.values())
+    assert set(got) == set(per_state)
+    for state, (rev, n) in per_state.items():
+        assert got[state].rentals == n
+        assert got[state].revenue == pytest.approx(rev, rel=1e-12)
+        assert got[state].revenue_share == pytest.approx(rev / total, rel=1e-9)
