@@ -69,17 +69,23 @@ def orphan_rentals(fleet_rentals: DataFrame, vehicles: DataFrame, customer_renta
                    valid_renters: DataFrame) -> DataFrame:
     """Valid rentals that the KPI inner joins drop, with the reason.
 
-    A left anti join keeps every unmatched rental row once per row (repeats
-    stay repeats) and never multiplies by repeated dimension keys.
+    Unknown ids are found first among the *distinct* ids the rentals use (a
+    renter holding a third of all rows becomes one row), then the rentals
+    carrying them are picked with a semi join.  The unknown ids are few, so
+    adaptive execution can broadcast them and the rentals never shuffle by
+    a skewed key.  Every matching rental row comes out once (repeats stay
+    repeats) and repeated dimension keys never multiply it.
     """
     cols = ["rental_id", "user_id", "vehicle_id", "total_amount"]
-    unknown_vehicle = (fleet_rentals.select(*cols)
-                       .join(vehicles.select("vehicle_id"), "vehicle_id", "left_anti")
-                       .select(F.lit("unknown_vehicle").alias("reason"), *cols))
-    unknown_user = (customer_rentals.select(*cols)
-                    .join(valid_renters.select("user_id"), "user_id", "left_anti")
-                    .select(F.lit("unknown_or_rejected_user").alias("reason"), *cols))
-    return unknown_vehicle.unionByName(unknown_user)
+
+    def unknown(rentals: DataFrame, key: str, known: DataFrame, reason: str) -> DataFrame:
+        used = rentals.select(key).distinct()
+        missing = used.join(known.select(key), key, "left_anti")
+        return (rentals.select(*cols).join(missing, key, "left_semi")
+                .select(F.lit(reason).alias("reason"), *cols))
+
+    return unknown(fleet_rentals, "vehicle_id", vehicles, "unknown_vehicle").unionByName(
+        unknown(customer_rentals, "user_id", valid_renters, "unknown_or_rejected_user"))
 
 
 # -- repeated keys ------------------------------------------------------------------
