@@ -133,3 +133,15 @@ def test_adhoc_default_matches_brute_force(spark, data_dir):
         assert got[state].rentals == n
         assert got[state].revenue == pytest.approx(rev, rel=1e-12)
         assert got[state].revenue_share == pytest.approx(rev / total, rel=1e-9)
+
+
+def test_reports_read_only_the_latest_snapshot(spark, golden_folder, layout):
+    inputs = InputPaths.from_folder(golden_folder)
+    daily.run_jobs(spark, inputs, layout, D1)
+    daily.run_jobs(spark, inputs, layout, D2)
+    db = daily.new_database_name()
+    catalog.register_kpi_tables(spark, db, layout.kpis).collect()
+    ten = spark.sql(reports.top_ten_spenders_sql(db)).collect()
+    assert [r.first_name for r in ten] == ["Ann", "Bo"]  # not four rows from two snapshots
+    older = spark.sql(reports.top_ten_spenders_sql(db, D1)).collect()
+    assert len(older) == 2
