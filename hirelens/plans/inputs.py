@@ -55,9 +55,13 @@ class RunInputs:
         return validity.valid_rows(self.renters, validity.CUSTOMER_RENTERS)
 
     def input_of(self, rule: validity.RuleSet) -> DataFrame:
-        return {
-            schemas.RENTALS: self.rentals,
-            schemas.VEHICLES: self.vehicles,
-            schemas.LOCATIONS: self.locations,
-            schemas.RENTERS: self.renters,
-        }[rule.table]
+        """The input table a rule set validates (read only when asked for)."""
+        return getattr(self, _ATTRIBUTE[rule.table])
+
+
+_ATTRIBUTE = {
+    schemas.RENTALS: "rentals",
+    schemas.VEHICLES: "vehicles",
+    schemas.LOCATIONS: "locations",
+    schemas.RENTERS: "renters",
+}
