@@ -1,5 +1,9 @@
 """Typed reads of the four input tables, Parquet or headed CSV.
 
+An input location is a file path, or ``catalog:<database>.<table>`` for a
+table registered in the Spark catalog (for example a dimension stored
+bucketed by its key, see :mod:`hirelens.plans.dimensions`).
+
 Columns always bind by name.  A CSV file's header decides the column order of
 the read schema, and ``enforceSchema=False`` makes Spark reject a file whose
 header differs, so reordered columns are never silently swapped.  Columns the
@@ -60,12 +64,24 @@ def _raw_reader(spark: SparkSession, fmt: str):
     return reader
 
 
+CATALOG_PREFIX = "catalog:"
+
+
+def catalog_table(path: str) -> str | None:
+    """The table name of a ``catalog:`` location, else None."""
+    return path[len(CATALOG_PREFIX):] if path.startswith(CATALOG_PREFIX) else None
+
+
 def read_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[tuple[str, str]]:
     """Column names and stored types of a table, read from metadata only.
 
     Parquet footers give names and types; a CSV header gives names, typed as
-    text.  No data rows are scanned.
+    text; a catalog table gives its registered schema.  No data rows are
+    scanned.
     """
+    table = catalog_table(path)
+    if table is not None:
+        return [(f.name, f.dataType.simpleString()) for f in spark.table(table).schema.fields]
     if fmt == "csv":
         names = _raw_reader(spark, fmt).csv(path).columns
         return [(n, "string") for n in names]
@@ -76,7 +92,10 @@ def read_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[t
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one input table with its declared schema, binding columns by name."""
     declared: T.StructType = schemas.DECLARED_SCHEMAS[table]
-    if fmt == "csv":
+    registered = catalog_table(path)
+    if registered is not None:
+        raw = spark.table(registered)
+    elif fmt == "csv":
         header = _raw_reader(spark, fmt).csv(path).columns
         by_name = {f.name: f for f in declared.fields}
         read_schema = T.StructType([

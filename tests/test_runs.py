@@ -145,3 +145,38 @@ def test_reports_read_only_the_latest_snapshot(spark, golden_folder, layout):
     assert [r.first_name for r in ten] == ["Ann", "Bo"]  # not four rows from two snapshots
     older = spark.sql(reports.top_ten_spenders_sql(db, D1)).collect()
     assert len(older) == 2
+
+
+def test_jobs_read_bucketed_dimensions_without_shuffling_them(spark, data_dir, tmp_path):
+    from hirelens.operators import kpis
+    from hirelens.plans import dimensions
+    from hirelens.plans.inputs import RunInputs
+    folder = str(data_dir / "sf0.01")
+    plain = InputPaths.from_folder(folder)
+    names = dimensions.bucket_dimensions(
+        spark, {schemas.VEHICLES: plain.vehicles, schemas.RENTERS: plain.renters},
+        daily.new_database_name("dims"), str(tmp_path / "dims"), 8)
+    bucketed = InputPaths(plain.rentals, names[schemas.VEHICLES], plain.locations,
+                          names[schemas.RENTERS])
+    a = RunInputs(spark, plain)
+    b = RunInputs(spark, bucketed)
+    want = sorted(map(repr, kpis.location_performance(a.fleet_rentals, a.vehicles, a.locations, D1).collect()))
+    got_df = kpis.location_performance(b.fleet_rentals, b.vehicles, b.locations, D1)
+    assert sorted(map(repr, got_df.collect())) == want
+    summary = kpis.user_transaction_summary(b.customer_rentals, b.valid_renters, D1)
+    assert sorted(map(repr, summary.collect())) == sorted(map(repr, kpis.user_transaction_summary(
+        a.customer_rentals, a.valid_renters, D1).collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = kpis.renter_totals(b.customer_rentals, b.valid_renters)._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scan = [line for line in plan.splitlines() if "renters[" in line and "Bucketed: true" in line]
+    assert scan, plan
+    # The renters scan feeds the join directly: no exchange sits above it.
+    lines = plan.splitlines()
+    idx = lines.index(scan[0])
+    above = [ln for ln in lines[max(0, idx - 2):idx] if "Exchange" in ln]
+    assert not above, plan
