@@ -67,3 +67,25 @@ def test_approximate_counts_within_budget(spark, data_dir):
         0.02 * overall.overall_total_unique_users
     assert abs(est.approx_unique_vehicles - overall.overall_total_unique_vehicles_rented) <= \
         0.02 * overall.overall_total_unique_vehicles_rented
+
+
+def test_rentals_are_aggregated_before_the_first_shuffle(spark, data_dir):
+    """With no automatic broadcasts (as for large dimensions), the rental side is
+    partially aggregated before any exchange, and branch lookups stay broadcast."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                             "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for name in ("location_performance", "user_transaction_summary"):
+            plan = _plan(getattr(queries, name)(spark, str(data_dir / "sf0.001")))
+            lines = plan.splitlines()
+            scan = max(i for i, ln in enumerate(lines) if "rental_txns" in ln)
+            exchanges = [i for i, ln in enumerate(lines[:scan]) if "Exchange hashpartitioning" in ln]
+            nearest = max(exchanges)
+            assert any("partial_" in ln for ln in lines[nearest:scan]), plan
+        lp = _plan(queries.location_performance(spark, str(data_dir / "sf0.001")))
+        assert lp.count("BroadcastHashJoin") == 2 and "CartesianProduct" not in lp
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
