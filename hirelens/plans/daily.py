@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.plans import jobs, reports
-from hirelens.session import build_session, check_run_date, use_utc
+from hirelens.session import build_session, check_run_date, apply_plan_settings
 from hirelens.sinks import catalog, files
 from hirelens.sources.tables import InputPaths
 
@@ -111,7 +111,7 @@ def daily_kpi_run(spark: SparkSession, inputs: InputPaths, layout: RunLayout,
                   run_date: str | None = None, database: str | None = None) -> DataFrame:
     """Both jobs, registration, previews with export, output checks."""
     run_date = check_run_date(run_date)
-    use_utc(spark)
+    apply_plan_settings(spark)
     database = database or new_database_name()
     counts = run_jobs(spark, inputs, layout, run_date)
     catalog.register_kpi_tables(spark, database, layout.kpis,

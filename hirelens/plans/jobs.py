@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.operators import kpis, validity
-from hirelens.session import build_session, check_run_date, use_utc
+from hirelens.session import build_session, check_run_date, apply_plan_settings
 from hirelens.sinks import files
 from hirelens.sources.checks import require_columns
 from hirelens.sources.tables import read_columns, read_table
@@ -99,7 +99,7 @@ def kpi_read_back(spark: SparkSession, output_base: str, table: str,
 def fleet_kpi_job(spark: SparkSession, inputs: FleetInputs, output_base: str, reject_base: str,
                   run_date: str | None = None) -> DataFrame:
     run_date = check_run_date(run_date)
-    use_utc(spark)
+    apply_plan_settings(spark)
     paths = {schemas.VEHICLES: inputs.vehicles, schemas.LOCATIONS: inputs.locations,
              schemas.RENTALS: inputs.rentals}
     _check(spark, "fleet", paths, inputs.fmt)
@@ -158,7 +158,7 @@ def publish_fleet_kpis(rentals: DataFrame, vehicles: DataFrame, locations: DataF
 def customer_kpi_job(spark: SparkSession, inputs: CustomerInputs, output_base: str,
                      reject_base: str, run_date: str | None = None, top_k: int = 100) -> DataFrame:
     run_date = check_run_date(run_date)
-    use_utc(spark)
+    apply_plan_settings(spark)
     paths = {schemas.RENTERS: inputs.renters, schemas.RENTALS: inputs.rentals}
     _check(spark, "customer", paths, inputs.fmt)
 

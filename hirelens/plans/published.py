@@ -17,13 +17,13 @@ from hirelens import schemas
 from hirelens.plans import daily, jobs, reports
 from hirelens.plans.daily import RunLayout, new_database_name
 from hirelens.plans.inputs import RunInputs
-from hirelens.session import check_run_date, new_work_dir, use_utc
+from hirelens.session import check_run_date, new_work_dir, apply_plan_settings
 from hirelens.sinks import catalog, files
 from hirelens.sources.tables import InputPaths
 
 
 def _setup(spark: SparkSession, folder: str, purpose: str) -> tuple[InputPaths, RunLayout]:
-    use_utc(spark)
+    apply_plan_settings(spark)
     return InputPaths.from_folder(folder), RunLayout(new_work_dir(spark, purpose))
 
 

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import approx, audits, enrich, kpis, validity
 from hirelens.plans.inputs import RunInputs
-from hirelens.session import check_run_date, use_utc
+from hirelens.session import check_run_date, apply_plan_settings
 from hirelens.sources import checks
 from hirelens.sources.tables import InputPaths
 
 
 def _inputs(spark: SparkSession, folder: str) -> RunInputs:
-    use_utc(spark)
+    apply_plan_settings(spark)
     return RunInputs.from_folder(spark, folder)
 
 

@@ -47,9 +47,16 @@ def build_session(app_name: str = "hirelens", master: str | None = None,
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone: raw times are UTC wall time."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def apply_plan_settings(spark: SparkSession) -> None:
+    """Apply the settings the plans rely on to an existing session.
+
+    Raw times are UTC wall time, so the session zone is pinned to UTC (which
+    also makes displayed timestamps UTC).  Adaptive execution with skew-join
+    splitting stays on: the row-level fact joins meet the hot renter, whose
+    join partition AQE splits into pieces instead of leaving it to one task.
+    """
+    for key, value in PLAN_CONF.items():
+        spark.conf.set(key, value)
 
 
 def today_utc() -> str:

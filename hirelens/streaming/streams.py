@@ -36,7 +36,7 @@ from hirelens.functions.money import cents
 from hirelens.operators import enrich, kpis, validity
 from hirelens.plans.inputs import RunInputs
 from hirelens.plans.jobs import kpi_read_back
-from hirelens.session import check_run_date, new_work_dir, use_utc
+from hirelens.session import check_run_date, new_work_dir, apply_plan_settings
 from hirelens.sinks import files
 from hirelens.sinks.paths import path_exists
 
@@ -321,7 +321,7 @@ def reject_streaming(spark: SparkSession, source: StreamSource, work: str) -> Da
 # ---------------------------------------------------------------------------
 
 def _prepare(spark: SparkSession, folder: str, purpose: str):
-    use_utc(spark)
+    apply_plan_settings(spark)
     return RunInputs.from_folder(spark, folder), table_source(folder), new_work_dir(spark, purpose)
 
 
