@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens import schemas
+from hirelens.session import check_run_date
 from hirelens.sinks import files
 
 
 def _q(name: str) -> str:
-    return f"`{name}`"
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _snapshot_filter(db: str, table: str, column: str, snapshot: str | None) -> str:
     if snapshot is None:
         return f"{_q(column)} = (SELECT max({_q(column)}) FROM {_q(db)}.{_q(table)})"
+    snapshot = check_run_date(snapshot)  # a yyyy-MM-dd date, nothing else reaches the SQL text
     cast = "DATE" if column == "date" else "STRING"
     return f"{_q(column)} = CAST('{snapshot}' AS {cast})"
 

@@ -80,7 +80,7 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    clause = f" LOCATION '{location}'" if location else ""
+    clause = " LOCATION '" + location.replace("'", "\\'") + "'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{clause}")
 
 
