@@ -145,6 +145,37 @@ def location_columns(agg: DataFrame, run_date: str) -> DataFrame:
     )
 
 
+FLOW_KEYS = ("pickup_location", "pickup_location_name", "pickup_city", "pickup_state",
+             "dropoff_location", "dropoff_location_name", "dropoff_city", "dropoff_state")
+
+
+def dropoff_location_flows(valid_rentals: DataFrame, vehicles: DataFrame, locations: DataFrame,
+                           run_date: str) -> DataFrame:
+    """Rentals, revenue and mean hours per (pickup, dropoff) location pair.
+
+    Same rows as the fleet facts: every vehicle match, every pickup and
+    dropoff location match or one null-attribute row.  Rentals are reduced
+    per (vehicle, pickup, dropoff) before the vehicle join; both location
+    lookups are broadcast.
+    """
+    narrow_locations = locations.select("location_id", "location_name", "city", "state")
+    by_vehicle = (rental_measures(valid_rentals, "vehicle_id", "pickup_location", "dropoff_location")
+                  .groupBy("vehicle_id", "pickup_location", "dropoff_location")
+                  .agg(*weighted_partials()))
+    joined = (by_vehicle
+              .join(vehicles.select("vehicle_id"), "vehicle_id", "inner")
+              .join(sized_broadcast(location_role(narrow_locations, "pickup")), "pickup_location", "left")
+              .join(sized_broadcast(location_role(narrow_locations, "dropoff")), "dropoff_location",
+                    "left"))
+    agg = joined.groupBy(*FLOW_KEYS).agg(*merged_partials())
+    return agg.select(
+        *FLOW_KEYS, F.lit(run_date).alias("execution_date"),
+        F.col("n").alias("total_rentals"),
+        cents_to_double(F.col("amount_sum")).alias("total_revenue"),
+        mean_hours(F.col("dur_sum"), F.col("dur_n")).alias("avg_rental_duration_hours"),
+    )
+
+
 def location_vehicle_partials(fleet: DataFrame) -> DataFrame:
     """Partials per (pickup location group, vehicle id): the mergeable state
     behind location performance, exact distinct vehicles included."""

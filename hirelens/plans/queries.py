@@ -86,6 +86,13 @@ def location_performance(spark: SparkSession, folder: str, run_date: str | None
                                      check_run_date(run_date))
 
 
+def dropoff_location_flows(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
+    """Rentals, revenue and mean hours per pickup and dropoff location pair."""
+    t = _inputs(spark, folder)
+    return kpis.dropoff_location_flows(t.fleet_rentals, t.vehicles, t.locations,
+                                       check_run_date(run_date))
+
+
 def vehicle_type_performance(spark: SparkSession, folder: str,
                              run_date: str | None = None) -> DataFrame:
     t = _inputs(spark, folder)

@@ -125,3 +125,15 @@ def test_empty_input_gives_one_overall_row(spark, renters):
     assert r.overall_total_revenue is None and r.overall_avg_transaction_value is None
     assert (r.overall_total_transactions, r.overall_total_unique_users,
             r.overall_total_unique_vehicles_rented) == (0, 0, 0)
+
+
+def test_dropoff_location_flows(golden, fleet):
+    rows = kpis.dropoff_location_flows(fleet, golden[schemas.VEHICLES], golden[schemas.LOCATIONS],
+                                       RUN_DATE).collect()
+    got = {(r.pickup_location, r.dropoff_location): r for r in rows}
+    assert set(got) == {(1, 2), (1, 1), (3, 1), (2, 9), (9, 1)}
+    # R1 and R8 go from 1 to 2; R8's end does not parse, so only R1's two hours count.
+    assert (got[(1, 2)].total_rentals, got[(1, 2)].total_revenue) == (2, 130.0)
+    assert got[(1, 2)].avg_rental_duration_hours == 2.0
+    # An unknown dropoff keeps its id with null attributes.
+    assert got[(2, 9)].dropoff_location_name is None and got[(2, 9)].total_revenue == 40.0
