@@ -1,4 +1,4 @@
-"""Mergeable KPI state kept in storage, for batch-by-batch and streaming updates.
+"""Mergeable KPI state kept in storage, for batch-by-batch updates.
 
 Every KPI here is decomposable, so a run keeps *partial aggregates* at a
 grain fine enough to answer it exactly (for distinct vehicles per location
@@ -48,9 +48,7 @@ def _sum_and_count() -> list[Column]:
 
 LOCATION_VEHICLE_STATE = StateSpec("location_vehicle", kpis.PICKUP_KEYS + ("vehicle_id",),
                                    kpis.merged_partials)
-VEHICLE_TYPE_STATE = StateSpec("vehicle_type", ("vehicle_type",), kpis.merged_partials)
 USER_STATE = StateSpec("user_totals", ("user_id",), _sum_and_count)
-USER_VEHICLE_STATE = StateSpec("user_vehicle", ("user_id", "vehicle_id"), _sum_and_count)
 
 
 # -- batch partials -----------------------------------------------------------
@@ -60,12 +58,6 @@ def location_batch_state(rentals: DataFrame, vehicles: DataFrame, locations: Dat
     return kpis.location_vehicle_partials(kpis.fleet_partials(valid, vehicles, locations))
 
 
-def vehicle_type_batch_state(rentals: DataFrame, vehicles: DataFrame,
-                             locations: DataFrame) -> DataFrame:
-    valid = validity.valid_rows(rentals, validity.FLEET_RENTALS)
-    return kpis.vehicle_type_partials(kpis.fleet_partials(valid, vehicles, locations))
-
-
 def user_batch_state(rentals: DataFrame) -> DataFrame:
     valid = validity.valid_rows(rentals, validity.CUSTOMER_RENTALS)
     return (valid.select("user_id", cents("total_amount").alias("amt"))
@@ -74,11 +66,6 @@ def user_batch_state(rentals: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("n")))
 
 
-def user_vehicle_batch_state(rentals: DataFrame) -> DataFrame:
-    valid = validity.valid_rows(rentals, validity.CUSTOMER_RENTALS)
-    return kpis.renter_vehicle_partials(valid)
-
-
 # -- the store ------------------------------------------------------------------------
 
 class MergeStore:
