@@ -6,12 +6,15 @@ the grain includes vehicle_id) and merges each new batch into them:
 
     state_k = combine(state_{k-1} UNION ALL partials(batch_k))
 
-States are immutable Parquet versions ``<root>/state/v=<batch_id>``; a small
-ledger table ``<root>/ledger`` records which batch produced which version.
-Applying a batch that the ledger already lists does nothing, so a restart
-that replays a batch cannot count it twice, and a crash between writing a
-version and recording it just rewrites that version on replay.  Each version
-is read back from storage, so lineage never grows across batches.
+The state is split into hash buckets of its key.  A batch rewrites only the
+buckets its rows fall into, as a new immutable version
+``<root>/state/v=<batch_id>/bucket=<b>``; untouched buckets keep their
+earlier version.  A small ledger table ``<root>/ledger`` records, per batch,
+which bucket versions it wrote.  Applying a batch that the ledger already
+lists does nothing, so a restart that replays a batch cannot count it
+twice, and a crash before the ledger row is written just rewrites the same
+versions on replay.  Versions are read back from storage, so lineage never
+grows across batches.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from hirelens.functions.money import cents
 from hirelens.operators import kpis, validity
 from hirelens.sinks.paths import path_exists
 
-LEDGER_SCHEMA = "batch_id bigint, state_path string"
+LEDGER_SCHEMA = "batch_id bigint, bucket int, state_path string"
+STATE_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -69,20 +73,22 @@ def user_batch_state(rentals: DataFrame) -> DataFrame:
 # -- the store ------------------------------------------------------------------------
 
 class MergeStore:
-    """Versioned state of one StateSpec under ``root``."""
+    """Versioned, hash-bucketed state of one StateSpec under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: StateSpec):
+    def __init__(self, spark: SparkSession, root: str, spec: StateSpec,
+                 buckets: int = STATE_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
-        self._entries: list[tuple[int, str]] | None = None
+        self.buckets = buckets
+        self._entries: list[tuple[int, int, str]] | None = None
 
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
 
-    def _ledger(self) -> list[tuple[int, str]]:
-        """Applied batches, read from storage once per store object.
+    def _ledger(self) -> list[tuple[int, int, str]]:
+        """(batch, bucket, version path) rows, read from storage once per store object.
 
         A store object is the only writer of its folder, so after the first
         read the ledger is kept in memory and extended as batches apply.
@@ -90,33 +96,61 @@ class MergeStore:
         if self._entries is None:
             if path_exists(self.spark, self.ledger_path):
                 rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
-                self._entries = sorted((r.batch_id, r.state_path) for r in rows)
+                self._entries = sorted((r.batch_id, r.bucket, r.state_path) for r in rows)
             else:
                 self._entries = []
         return self._entries
 
     def applied_batches(self) -> list[int]:
-        return [b for b, _ in self._ledger()]
+        return sorted({b for b, _, _ in self._ledger()})
+
+    def _latest(self) -> dict[int, str]:
+        latest: dict[int, str] = {}
+        for _, bucket, path in self._ledger():  # sorted by batch id
+            if bucket >= 0:
+                latest[bucket] = path
+        return latest
+
+    def _bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.spec.keys]), F.lit(self.buckets)) \
+            .cast("int")
 
     def current(self) -> DataFrame | None:
-        ledger = self._ledger()
-        if not ledger:
+        paths = sorted(self._latest().values())
+        if not paths:
             return None
-        return self.spark.read.parquet(ledger[-1][1])
+        return self.spark.read.parquet(*paths)
 
     def apply(self, batch_id: int, batch_state: DataFrame) -> bool:
         """Merge one batch's partials; False when the batch was applied before."""
         ledger = self._ledger()
-        if any(b == batch_id for b, _ in ledger):
+        applied = self.applied_batches()
+        if batch_id in applied:
             return False
-        if ledger and batch_id < ledger[-1][0]:
-            raise ValueError(f"batch {batch_id} arrives after batch {ledger[-1][0]}")
-        previous = self.spark.read.parquet(ledger[-1][1]) if ledger else None
-        merged_input = batch_state if previous is None else \
-            previous.unionByName(batch_state.select(*previous.columns))
-        path = f"{self.root}/state/v={batch_id}"
-        self.spec.combine(merged_input).write.mode("overwrite").parquet(path)
-        (self.spark.createDataFrame([(int(batch_id), path)], LEDGER_SCHEMA)
+        if applied and batch_id < applied[-1]:
+            raise ValueError(f"batch {batch_id} arrives after batch {applied[-1]}")
+        tagged = batch_state.withColumn("bucket", self._bucket_of()).persist()
+        try:
+            touched = sorted(r.bucket for r in tagged.select("bucket").distinct().collect())
+            rows = [(int(batch_id), -1, "")]  # records the batch even when it was empty
+            if touched:
+                latest = self._latest()
+                previous = [latest[b] for b in touched if b in latest]
+                merged_input = tagged.drop("bucket")
+                if previous:
+                    old = self.spark.read.parquet(*previous)
+                    merged_input = old.unionByName(merged_input.select(*old.columns))
+                target = f"{self.root}/state/v={batch_id}"
+                # One shuffle by bucket; the merge by key then runs inside it and
+                # each touched bucket is written as one file.
+                merged = (merged_input.withColumn("bucket", self._bucket_of())
+                          .repartition(len(touched), "bucket")
+                          .groupBy("bucket", *self.spec.keys).agg(*self.spec.merge()))
+                merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
+                rows = [(int(batch_id), b, f"{target}/bucket={b}") for b in touched]
+        finally:
+            tagged.unpersist()
+        (self.spark.createDataFrame(rows, LEDGER_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.ledger_path))
-        self._entries = ledger + [(int(batch_id), path)]
+        self._entries = sorted(ledger + rows)
         return True

@@ -173,3 +173,17 @@ def test_update_log_compaction_keeps_the_newest_rows(spark, golden, tmp_path):
     want = kpis.user_transaction_summary(
         validity.valid_rows(golden[schemas.RENTALS], validity.CUSTOMER_RENTALS), renters, RUN_DATE)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, golden, tmp_path):
+    store = incremental.MergeStore(spark, str(tmp_path / "s"), incremental.USER_STATE, buckets=16)
+    rentals = golden[schemas.RENTALS]
+    store.apply(0, incremental.user_batch_state(rentals))
+    first = dict(store._latest())
+    store.apply(1, incremental.user_batch_state(rentals.where("user_id = 'U2'")))
+    second = dict(store._latest())
+    changed = [b for b in second if second[b] != first.get(b)]
+    assert len(changed) == 1 and "/v=1/" in second[changed[0]]
+    totals = {r.user_id: (r.amount_sum, r.n) for r in store.current().collect()}
+    assert totals["U2"] == (2 * (15000 + 9000), 4)  # U2's two rentals, applied twice
+    assert totals["U1"][1] == 4  # R1, R2, R7, R8 once; R9 has no amount and is not valid
