@@ -73,3 +73,50 @@ def test_kpis_equal_sql_on_random_tables(spark, tmp_path_factory, rentals, vehic
         ok, message = compare(getattr(queries, name)(spark, str(folder)), con,
                               reference_sql.sql_for(name))
         assert ok, f"{name}: {message}"
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rentals=st.lists(rental, min_size=1, max_size=20), vehicles=st.lists(vehicle, max_size=5),
+       locations=st.lists(location, max_size=4), renters=st.lists(renter, max_size=5),
+       cut=st.integers(min_value=0, max_value=20))
+def test_streams_restarted_midway_equal_batch(spark, tmp_path_factory, rentals, vehicles,
+                                              locations, renters, cut):
+    from hirelens.operators import kpis, validity
+    from hirelens.streaming import streams
+
+    base = tmp_path_factory.mktemp("stream") / uuid.uuid4().hex
+    src = base / "arrivals"
+    dims = {
+        schemas.VEHICLES: spark.createDataFrame(
+            _widen(vehicles, ["vehicle_id", "vehicle_type"], schemas.VEHICLE_SCHEMA),
+            schemas.VEHICLE_SCHEMA),
+        schemas.LOCATIONS: spark.createDataFrame(
+            _widen(locations, ["location_id", "location_name", "city", "state"],
+                   schemas.LOCATION_SCHEMA), schemas.LOCATION_SCHEMA),
+    }
+    renter_df = spark.createDataFrame(
+        _widen(renters, ["user_id", "first_name", "last_name", "email", "creation_date",
+                         "is_active"], schemas.RENTER_SCHEMA), schemas.RENTER_SCHEMA)
+    valid_renters = validity.valid_rows(renter_df, validity.CUSTOMER_RENTERS)
+    cut = min(cut, len(rentals))
+    parts = [rentals[:cut], rentals[cut:]]
+    source = streams.StreamSource(str(src), glob="*.parquet", max_files_per_trigger=1)
+    for k, part in enumerate(parts):
+        spark.createDataFrame(part, schemas.RENTAL_SCHEMA).coalesce(1) \
+            .write.parquet(str(src / f"part-{k}"))
+        # Move the file up one level so the source sees it as a new arrival.
+        for f in (src / f"part-{k}").glob("*.parquet"):
+            f.rename(src / f"{k}-{f.name}")
+        lp = streams.location_performance_streaming(spark, source, dims[schemas.VEHICLES],
+                                                   dims[schemas.LOCATIONS], str(base / "lp"), "2024-01-01")
+        ov = streams.overall_statistics_streaming(spark, source, valid_renters, str(base / "ov"),
+                                                  "2024-01-01")
+    all_rentals = spark.createDataFrame(rentals, schemas.RENTAL_SCHEMA)
+    want_lp = kpis.location_performance(validity.valid_rows(all_rentals, validity.FLEET_RENTALS),
+                                        dims[schemas.VEHICLES], dims[schemas.LOCATIONS], "2024-01-01")
+    want_ov = kpis.overall_transaction_statistics(
+        validity.valid_rows(all_rentals, validity.CUSTOMER_RENTALS), valid_renters, "2024-01-01")
+    assert sorted(map(repr, lp.select(*want_lp.columns).collect())) == \
+        sorted(map(repr, want_lp.collect()))
+    assert sorted(map(repr, ov.select(*want_ov.columns).collect())) == \
+        sorted(map(repr, want_ov.collect()))
