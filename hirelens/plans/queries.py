@@ -1,9 +1,10 @@
 """One function per published query, each taking (spark, input folder).
 
 The input folder holds the four tables as ``<folder>/<table>.parquet``.
-Every function returns a lazy DataFrame (or, for writers, the written data
-read back); callers decide when to run it.  ``run_date`` defaults to today in
-UTC and is the only clock reading of a run.
+Every function returns a lazy DataFrame; callers decide when to run it.
+``run_date`` defaults to today in UTC and is the only clock reading of a
+run.  Queries that publish, register or stream live in
+:mod:`hirelens.plans.published` and :mod:`hirelens.streaming.streams`.
 """
 
 from __future__ import annotations
