@@ -286,6 +286,32 @@ def top_users_by_spending(valid_rentals: DataFrame, valid_renters: DataFrame, ru
     return summary_from_totals(top_totals(renter_totals(valid_rentals, valid_renters), k), run_date)
 
 
+def renter_monthly_activity(valid_rentals: DataFrame, valid_renters: DataFrame,
+                            run_date: str) -> DataFrame:
+    """Rentals, spending and mean value per renter and rental start month (UTC).
+
+    Customer-valid rentals of users that have a valid renter row; each rental
+    counts once however many renter rows its user has.  Rentals are reduced
+    per (user, month) before the semi join, so a hot renter is at most one
+    row per month when it meets the renters.  An unparsable start time gives
+    a null month.
+    """
+    month = F.date_format(parse_rental_time("rental_start_time"), "yyyy-MM")
+    per_month = (valid_rentals
+                 .select("user_id", month.alias("start_month"), cents("total_amount").alias("amt"))
+                 .groupBy("user_id", "start_month")
+                 .agg(F.sum("amt").cast("bigint").alias("amount_sum"),
+                      F.count(F.lit(1)).cast("bigint").alias("n")))
+    known = per_month.join(valid_renters.select("user_id"), "user_id", "left_semi")
+    return known.select(
+        "user_id", "start_month",
+        F.col("n").alias("rentals"),
+        cents_to_double(F.col("amount_sum")).alias("spending"),
+        mean_amount(F.col("amount_sum"), F.col("n")).alias("average_transaction_value"),
+        F.lit(run_date).alias("execution_date"),
+    )
+
+
 def renter_row_counts(valid_renters: DataFrame) -> DataFrame:
     """Valid renter rows per user id (k): each customer rental counts k times."""
     return (valid_renters.where(F.col("user_id").isNotNull())

@@ -108,6 +108,14 @@ def user_transaction_summary(spark: SparkSession, folder: str,
                                          check_run_date(run_date))
 
 
+def renter_monthly_activity(spark: SparkSession, folder: str,
+                            run_date: str | None = None) -> DataFrame:
+    """Rentals, spending and mean value per renter and start month."""
+    t = _inputs(spark, folder)
+    return kpis.renter_monthly_activity(t.customer_rentals, t.valid_renters,
+                                        check_run_date(run_date))
+
+
 def overall_transaction_statistics(spark: SparkSession, folder: str,
                                    run_date: str | None = None) -> DataFrame:
     t = _inputs(spark, folder)

@@ -137,3 +137,16 @@ def test_dropoff_location_flows(golden, fleet):
     assert got[(1, 2)].avg_rental_duration_hours == 2.0
     # An unknown dropoff keeps its id with null attributes.
     assert got[(2, 9)].dropoff_location_name is None and got[(2, 9)].total_revenue == 40.0
+
+
+def test_renter_monthly_activity_counts_each_rental_once(spark, golden, customer):
+    # A second valid row for U1 (changed email) must not double U1's rentals here.
+    extra = spark.createDataFrame([("U1", "Ann", "Lee", "ann@example.com", None, None, None,
+                                    "2023-01-01", 1)], schemas.RENTER_SCHEMA)
+    renters = validity.valid_rows(golden[schemas.RENTERS].unionByName(extra),
+                                  validity.CUSTOMER_RENTERS)
+    rows = {(r.user_id, r.start_month): r for r in
+            kpis.renter_monthly_activity(customer, renters, RUN_DATE).collect()}
+    assert set(rows) == {("U1", "2024-01"), ("U2", "2024-01")}
+    assert (rows[("U1", "2024-01")].rentals, rows[("U1", "2024-01")].spending) == (4, 240.0)
+    assert rows[("U2", "2024-01")].average_transaction_value == 120.0
