@@ -44,8 +44,9 @@ def _widen(rows, names, schema):
 
 
 NAMES = ["location_performance", "vehicle_type_performance", "user_transaction_summary",
-         "overall_transaction_statistics", "top_users_by_spending", "fleet_rental_rejects",
-         "reject_summary", "rental_anomaly_counts"]
+         "overall_transaction_statistics", "top_users_by_spending", "dropoff_location_flows",
+         "renter_monthly_activity", "orphan_rental_audit", "duplicate_dimension_keys",
+         "fleet_rental_rejects", "reject_summary", "rental_anomaly_counts"]
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
