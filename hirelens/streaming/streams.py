@@ -63,11 +63,15 @@ def table_source(folder: str) -> StreamSource:
     return StreamSource(folder.rstrip("/"), glob=f"{schemas.RENTALS}.parquet")
 
 
+def start_until_caught_up(stream_writer, checkpoint: str):
+    """Start a query that processes everything available now, then stops."""
+    return (stream_writer.option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from checkpoint)."""
-    query = (stream_writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_until_caught_up(stream_writer, checkpoint).awaitTermination()
 
 
 # ---------------------------------------------------------------------------
@@ -168,22 +172,37 @@ class UpdateLog:
 COMPACT_AFTER_BATCHES = 20
 
 
+def run_update_streams(spark: SparkSession,
+                       specs: list[tuple[DataFrame, tuple[str, ...], str, str]],
+                       compact_after: int = COMPACT_AFTER_BATCHES) -> list[UpdateLog]:
+    """Run streaming aggregates side by side, each into its own update log.
+
+    ``specs`` holds (aggregate, keys, log root, checkpoint) per query; all
+    queries run concurrently in the session and the call returns when every
+    one has caught up.  A log with ``compact_after`` micro-batches since its
+    last base is then compacted.
+    """
+    logs, running = [], []
+    for aggregate, keys, root, checkpoint in specs:
+        log = UpdateLog(spark, root, keys, aggregate.schema)
+        logs.append(log)
+        running.append(start_until_caught_up(
+            aggregate.writeStream.outputMode("update").foreachBatch(log.sink), checkpoint))
+    for query in running:
+        query.awaitTermination()
+    for log in logs:
+        if path_exists(spark, log.root):
+            base, batches = log._listing()
+            if len([b for b in batches if base is None or b > base]) >= compact_after:
+                log.compact()
+    return logs
+
+
 def run_update_stream(spark: SparkSession, aggregate: DataFrame, keys: tuple[str, ...],
                       root: str, checkpoint: str,
                       compact_after: int = COMPACT_AFTER_BATCHES) -> UpdateLog:
-    """Run a streaming aggregate in update mode into an update log; return the log.
-
-    Once ``compact_after`` micro-batches have piled up since the last base,
-    the log is compacted.
-    """
-    log = UpdateLog(spark, root, keys, aggregate.schema)
-    run_until_caught_up(aggregate.writeStream.outputMode("update").foreachBatch(log.sink),
-                        checkpoint)
-    if path_exists(spark, log.root):
-        base, batches = log._listing()
-        if len([b for b in batches if base is None or b > base]) >= compact_after:
-            log.compact()
-    return log
+    """Run one streaming aggregate in update mode into an update log; return the log."""
+    return run_update_streams(spark, [(aggregate, keys, root, checkpoint)], compact_after)[0]
 
 
 def _fleet_measures(spark, source, vehicles, locations):
@@ -197,15 +216,14 @@ def location_performance_streaming(spark: SparkSession, source: StreamSource,
     """Two stateful queries: per-location partials, and distinct (location, vehicle)
     pairs kept by the state store so a vehicle seen again never counts twice."""
     keys = kpis.PICKUP_KEYS
-    measures = _fleet_measures(spark, source, vehicles, locations)
-    partials = run_update_stream(
-        spark, measures.groupBy(*keys).agg(*kpis.weighted_partials()), keys,
-        f"{work}/log/partials", f"{work}/checkpoint/partials")
+    sums = _fleet_measures(spark, source, vehicles, locations) \
+        .groupBy(*keys).agg(*kpis.weighted_partials())
     pairs = (_fleet_measures(spark, source, vehicles, locations)
              .select(*keys, "vehicle_id").dropDuplicates()
              .groupBy(*keys).agg(F.count(F.lit(1)).alias("vehicles")))
-    distinct = run_update_stream(spark, pairs, keys, f"{work}/log/vehicles",
-                                 f"{work}/checkpoint/vehicles")
+    partials, distinct = run_update_streams(spark, [
+        (sums, keys, f"{work}/log/partials", f"{work}/checkpoint/partials"),
+        (pairs, keys, f"{work}/log/vehicles", f"{work}/checkpoint/vehicles")])
     table = kpis.location_performance_final(partials.latest(), distinct.latest(), run_date)
     return _publish(spark, table, work, "location_performance", run_date)
 
@@ -220,15 +238,18 @@ def vehicle_type_performance_streaming(spark: SparkSession, source: StreamSource
     return _publish(spark, table, work, "vehicle_type_performance", run_date)
 
 
-def _user_totals_stream(spark: SparkSession, source: StreamSource, work: str) -> UpdateLog:
+def _user_totals_spec(spark: SparkSession, source: StreamSource, work: str):
     """Per-user exact cent totals and counts, kept in the state store."""
     valid = validity.valid_rows(source.read(spark), validity.CUSTOMER_RENTALS)
     totals = (valid.select("user_id", cents("total_amount").alias("amt"))
               .groupBy("user_id")
               .agg(F.sum("amt").cast("bigint").alias("amount_sum"),
                    F.count(F.lit(1)).cast("bigint").alias("n")))
-    return run_update_stream(spark, totals, ("user_id",), f"{work}/log/user_totals",
-                             f"{work}/checkpoint/user_totals")
+    return (totals, ("user_id",), f"{work}/log/user_totals", f"{work}/checkpoint/user_totals")
+
+
+def _user_totals_stream(spark: SparkSession, source: StreamSource, work: str) -> UpdateLog:
+    return run_update_streams(spark, [_user_totals_spec(spark, source, work)])[0]
 
 
 def user_summary_streaming(spark: SparkSession, source: StreamSource, valid_renters: DataFrame,
@@ -246,14 +267,14 @@ def user_summary_streaming(spark: SparkSession, source: StreamSource, valid_rent
 def overall_statistics_streaming(spark: SparkSession, source: StreamSource,
                                  valid_renters: DataFrame, work: str, run_date: str) -> DataFrame:
     """Totals from the per-user stream; distinct vehicles from a de-duplicating stream."""
-    users = _user_totals_stream(spark, source, work)
     renter_ids = valid_renters.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     vehicles = (validity.valid_rows(source.read(spark), validity.CUSTOMER_RENTALS)
                 .join(renter_ids, "user_id", "inner")
                 .select("vehicle_id").dropDuplicates()
                 .agg(F.count(F.lit(1)).alias("vehicles")))
-    distinct = run_update_stream(spark, vehicles, (), f"{work}/log/vehicles",
-                                 f"{work}/checkpoint/vehicles")
+    users, distinct = run_update_streams(spark, [
+        _user_totals_spec(spark, source, work),
+        (vehicles, (), f"{work}/log/vehicles", f"{work}/checkpoint/vehicles")])
     per_user = users.latest().join(kpis.renter_row_counts(valid_renters), "user_id", "inner")
     sums = per_user.agg(
         F.sum(F.col("amount_sum") * F.col("k")).cast("bigint").alias("amount_sum"),
