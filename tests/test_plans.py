@@ -15,7 +15,8 @@ BATCH = ["location_performance", "vehicle_type_performance", "user_transaction_s
          "overall_transaction_statistics", "top_users_by_spending", "fleet_rental_facts",
          "customer_rental_facts", "reject_summary", "orphan_rental_audit",
          "duplicate_dimension_keys", "duplicate_rental_ids", "rental_anomaly_counts",
-         "approx_unique_vehicles_by_location", "approx_overall_unique_counts"]
+         "approx_unique_vehicles_by_location", "approx_overall_unique_counts",
+         "dropoff_location_flows", "renter_monthly_activity"]
 
 
 @pytest.mark.parametrize("name", BATCH)
