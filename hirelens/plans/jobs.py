@@ -38,8 +38,8 @@ from hirelens import schemas
 from hirelens.operators import kpis, validity
 from hirelens.session import build_session, check_run_date, apply_plan_settings
 from hirelens.sinks import files
-from hirelens.sources.checks import require_columns
-from hirelens.sources.tables import read_columns, read_table
+from hirelens.sources.checks import check_job_inputs
+from hirelens.sources.tables import read_table
 
 COUNT_SCHEMA = "dataset string, row_count bigint"
 
@@ -59,12 +59,6 @@ class CustomerInputs:
     fmt: str = "parquet"
 
 
-def _check(spark: SparkSession, job: str, paths: dict[str, str], fmt: str) -> None:
-    for dataset, required in schemas.HEADER_REQUIREMENTS[job].items():
-        names = [n for n, _ in read_columns(spark, paths[dataset], fmt)]
-        require_columns(names, required, dataset)
-
-
 def _count_rows(df: DataFrame, dataset: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
         .select(F.lit(dataset).alias("dataset"), "row_count")
@@ -102,7 +96,7 @@ def fleet_kpi_job(spark: SparkSession, inputs: FleetInputs, output_base: str, re
     apply_plan_settings(spark)
     paths = {schemas.VEHICLES: inputs.vehicles, schemas.LOCATIONS: inputs.locations,
              schemas.RENTALS: inputs.rentals}
-    _check(spark, "fleet", paths, inputs.fmt)
+    check_job_inputs(spark, "fleet", paths, inputs.fmt)
 
     rentals = read_table(spark, inputs.rentals, schemas.RENTALS, inputs.fmt)
     vehicles = read_table(spark, inputs.vehicles, schemas.VEHICLES, inputs.fmt)
@@ -160,7 +154,7 @@ def customer_kpi_job(spark: SparkSession, inputs: CustomerInputs, output_base: s
     run_date = check_run_date(run_date)
     apply_plan_settings(spark)
     paths = {schemas.RENTERS: inputs.renters, schemas.RENTALS: inputs.rentals}
-    _check(spark, "customer", paths, inputs.fmt)
+    check_job_inputs(spark, "customer", paths, inputs.fmt)
 
     rentals = read_table(spark, inputs.rentals, schemas.RENTALS, inputs.fmt)
     renters = read_table(spark, inputs.renters, schemas.RENTERS, inputs.fmt)

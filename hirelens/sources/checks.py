@@ -37,10 +37,14 @@ def require_columns(columns: list[str], required: tuple[str, ...], dataset: str)
             raise MissingColumnError(dataset, name)
 
 
-def check_job_inputs(spark: SparkSession, job: str, paths: InputPaths) -> None:
-    """Run a job's required-column check on metadata only; raise on failure."""
+def check_job_inputs(spark: SparkSession, job: str, paths: dict[str, str],
+                     fmt: str = "parquet") -> None:
+    """Run a job's required-column check on metadata only; raise on failure.
+
+    ``paths`` maps each input table of the job to its location.
+    """
     for dataset, required in schemas.HEADER_REQUIREMENTS[job].items():
-        names = [n for n, _ in read_columns(spark, paths.path_of(dataset), paths.fmt)]
+        names = [n for n, _ in read_columns(spark, paths[dataset], fmt)]
         require_columns(names, required, dataset)
 
 
