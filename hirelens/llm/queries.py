@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.byte_bpe import decode_ids, encode_texts
+from hirelens.llm.exact_topk import exact_top_k
+from hirelens.llm.learned_partitions import nearest_by_parts
 from hirelens.llm.packing import pack_documents
 from hirelens.llm.token_store import read_token_store, write_token_store
 from hirelens.session import new_work_dir
@@ -48,3 +50,13 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decode_ids(encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector, through learned partitions."""
+    return nearest_by_parts(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0, count=20)
+
+
+def exact_vector_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 best integer inner products of every fiftieth vector, exactly."""
+    return exact_top_k(_table(spark, folder, "embeddings"), F.col("id") % 50 == 0, count=5, scale=256)

@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from hirelens.session import new_work_dir
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the shared work folder and return it read back.
+
+    Later steps start from the stored rows, so nothing before them runs again,
+    also when executors are lost.
+    """
+    path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
