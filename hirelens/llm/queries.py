@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.byte_bpe import decode_ids, encode_texts
 from hirelens.llm.exact_topk import exact_top_k
+from hirelens.llm.html_text import extract_main_text
 from hirelens.llm.learned_partitions import nearest_by_parts
 from hirelens.llm.packing import pack_documents
 from hirelens.llm.token_store import read_token_store, write_token_store
@@ -60,3 +61,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def exact_vector_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 best integer inner products of every fiftieth vector, exactly."""
     return exact_top_k(_table(spark, folder, "embeddings"), F.col("id") % 50 == 0, count=5, scale=256)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page."""
+    return extract_main_text(_table(spark, folder, "pages")) \
+        .select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
