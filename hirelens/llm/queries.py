@@ -16,10 +16,14 @@ from hirelens.llm.byte_bpe import decode_ids, encode_texts
 from hirelens.llm.exact_topk import exact_top_k
 from hirelens.llm.html_text import extract_main_text
 from hirelens.llm.learned_partitions import nearest_by_parts
+from hirelens.llm.licenses import find_licenses
 from hirelens.llm.packing import pack_documents
 from hirelens.llm.token_store import read_token_store, write_token_store
+from hirelens.llm.toxicity import learn_weights, score_toxicity
 from hirelens.session import new_work_dir
 
+TOXIC_SCORE = 0.7  # documents from this score on count as toxic
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -67,3 +71,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page."""
     return extract_main_text(_table(spark, folder, "pages")) \
         .select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and templates found in each document."""
+    return find_licenses(_table(spark, folder, "documents"))
+
+
+def is_held_out(key: str = "doc_id"):
+    """Documents whose labels are never learned from: a third of them, by checksum of the id."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, by a model that has not seen the labels of the held-out third."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(~is_held_out())
+    scored = score_toxicity(docs.select("doc_id", "text"), learn_weights(docs, labels), into="score")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
