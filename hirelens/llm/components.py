@@ -1,0 +1,46 @@
+"""Connected components of a graph that is too large for one machine.
+
+Every round moves each node's links to the smallest neighbour it knows of
+(first its larger neighbours, then its smaller ones), until all links are
+stars around the smallest node of their component.  Rounds grow with the
+logarithm of the graph's diameter.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hirelens.llm.staging import stage
+
+
+def _digest(links: DataFrame) -> tuple:
+    # A sum that wraps: equal for equal sets of links.
+    row = links.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x")).first()
+    return row["n"], row["x"]
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` (columns a, b); the root is the smallest of its component.
+
+    Links may repeat, point either way or join a node to itself.  Nodes can
+    have any type that Spark orders.
+    """
+    selves = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    links = stage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                  .distinct(), "components")
+    before = None
+    while (now := _digest(links)) != before and now[0]:
+        before = now
+        both = links.union(links.select("b", "a"))
+        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")) \
+            .where("a != b").distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("root"))
+        joined = large.join(least, "a")
+        small = joined.select("a", F.col("root").alias("b")) \
+            .union(joined.select(F.greatest("b", "root").alias("a"), F.least("b", "root").alias("b"))) \
+            .where("a != b").distinct()
+        links = stage(small, "components")
+    return selves.join(links.withColumnRenamed("a", "node"), "node", "left") \
+        .select("node", F.coalesce("b", "node").alias("root"))

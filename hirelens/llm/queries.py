@@ -17,6 +17,7 @@ from hirelens.llm.exact_topk import exact_top_k
 from hirelens.llm.html_text import extract_main_text
 from hirelens.llm.learned_partitions import nearest_by_parts
 from hirelens.llm.licenses import find_licenses
+from hirelens.llm.ngram_join import near_duplicates
 from hirelens.llm.packing import pack_documents
 from hirelens.llm.token_store import read_token_store, write_token_store
 from hirelens.llm.toxicity import learn_weights, score_toxicity
@@ -90,3 +91,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(docs.select("doc_id", "text"), learn_weights(docs, labels), into="score")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score",
                          (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class and number of partners of each document."""
+    return near_duplicates(_table(spark, folder, "documents"))
