@@ -19,6 +19,7 @@ from hirelens.llm.learned_partitions import nearest_by_parts
 from hirelens.llm.licenses import find_licenses
 from hirelens.llm.ngram_join import near_duplicates
 from hirelens.llm.packing import pack_documents
+from hirelens.llm.passages import repeated_passages
 from hirelens.llm.token_store import read_token_store, write_token_store
 from hirelens.llm.toxicity import learn_weights, score_toxicity
 from hirelens.session import new_work_dir
@@ -96,3 +97,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of partners of each document."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_text_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of the documents that stand in several of them."""
+    return repeated_passages(_table(spark, folder, "documents"))
