@@ -15,31 +15,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.buffers import find_words, flatten, shingle_hashes
+from hirelens.llm.buffers import distinct, find_words, flatten, shingle_hashes
 
 SHINGLE_WORDS = 5
 BLOCK_TEXTS = 1024
+JUDGED_TEXTS = 256  # small groups are judged together until they hold so many texts
 _RARE = 24
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
     """Distinct shingle hashes of a text; all words are one shingle if it has fewer than five."""
     size = min(SHINGLE_WORDS, len(words))
-    return np.unique(shingle_hashes(words, size)) if size else np.zeros(0, np.uint64)
+    return distinct(shingle_hashes(words, size)) if size else np.zeros(0, np.uint64)
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     """Matrix with the number of common elements of every two sets."""
     count = len(sets)
+    if count == 2:  # most groups are a pair
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        return np.array([[len(sets[0]), common], [common, len(sets[1])]], float)
     owner = np.repeat(np.arange(count), [len(s) for s in sets])
     order = np.argsort(values := np.concatenate(sets), kind="stable")
     values, owner = values[order], owner[order]
     starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
     held = np.diff(np.append(starts, len(values)))
     common = np.zeros(count * count)
-    for size in range(2, _RARE + 1):  # elements of few sets: their pairs, all at once
-        members = owner[starts[held == size][:, None] + np.arange(size)]
-        if len(members):
+    for size in np.flatnonzero(np.bincount(held, minlength=2)[:_RARE + 1]):
+        if size > 1:  # elements of few sets: their pairs, all at once
+            members = owner[starts[held == size][:, None] + np.arange(size)]
             left, right = np.triu_indices(size, 1)
             common += np.bincount((members[:, left] * count + members[:, right]).ravel(), minlength=count * count)
     common = common.reshape(count, count)
@@ -77,14 +81,16 @@ def smallest_connected(similar: np.ndarray, rank: np.ndarray) -> np.ndarray:
 
 
 def _judge(rows: pa.Table, threshold: float) -> pa.RecordBatch:
+    """Lines of one or more whole tiles; ``tile`` numbers them."""
     seen: set = set()
-    rows = rows.filter(pa.array([not (n in seen or seen.add(n)) for n in rows["node"].to_pylist()]))
+    keys = list(zip(rows["tile"].to_pylist(), rows["node"].to_pylist()))
+    rows = rows.filter(pa.array([not (k in seen or seen.add(k)) for k in keys]))
     words = find_words(*flatten(rows["text"]))
     sets = [shingle_set(words.hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
     similar = similar_pairs(sets, threshold)
-    own = rows["own"].to_numpy()
-    if own.min() != own.max():  # a tile of two blocks: pairs within one block belong to another tile
-        similar &= own[:, None] != own
+    tile, own, two = (rows[c].to_numpy() for c in ("tile", "own", "two"))
+    # In a tile of two blocks, pairs within one block belong to another tile.
+    similar &= (tile[:, None] == tile) & (~two | (own[:, None] != own))
     links = similar @ rows["copies"].to_numpy()
     nodes, kind = rows["node"].to_pylist(), rows.schema.field("node").type
     order = sorted(range(len(nodes)), key=nodes.__getitem__)
@@ -92,8 +98,7 @@ def _judge(rows: pa.Table, threshold: float) -> pa.RecordBatch:
     rank[order] = np.arange(len(nodes))
     root = smallest_connected(similar, rank)
     return pa.RecordBatch.from_arrays(
-        [pa.array(nodes, kind),
-         pa.array(links.astype(np.int64)), pa.array([nodes[order[r]] for r in root], kind)],
+        [pa.array(nodes, kind), pa.array(links.astype(np.int64)), pa.array([nodes[order[r]] for r in root], kind)],
         ["node", "links", "near"])
 
 
@@ -114,17 +119,22 @@ def verify_groups(items: DataFrame, threshold: float) -> DataFrame:
         .repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.Table] = []
-        last = None
+        waiting: list[pa.Table] = []  # whole tiles, and the one that is still being read
+        last, tile, rows = None, 0, 0
         for batch in batches:
             keys = list(zip(*(batch.column(c).to_pylist() for c in ("group", "low", "high"))))
             starts = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]]
             for start, stop in zip(starts, [*starts[1:], len(keys)]):
-                if keys[start] != last and waiting:
-                    yield _judge(pa.concat_tables(waiting), threshold)
-                    waiting = []
-                last = keys[start]
-                waiting.append(pa.Table.from_batches([batch.slice(start, stop - start)]))
+                if keys[start] != last:
+                    if rows >= JUDGED_TEXTS:
+                        yield _judge(pa.concat_tables(waiting), threshold)
+                        waiting, rows = [], 0
+                    last, tile = keys[start], tile + 1
+                part = pa.Table.from_batches([batch.slice(start, stop - start)])
+                waiting.append(part.select(["own", "node", "copies", "text"])
+                               .append_column("tile", pa.array(np.full(len(part), tile)))
+                               .append_column("two", pa.array(np.full(len(part), last[1] != last[2]))))
+                rows += len(part)
         if waiting:
             yield _judge(pa.concat_tables(waiting), threshold)
 

@@ -1,7 +1,7 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams.
 
 Features are the single words, neighbouring pairs and pairs with one word
-between them that a text holds, each counted once and hashed to 2^20 places.
+between them that a text holds, each counted once and hashed to 2^24 places.
 FTRL-proximal training gives every place its own learning rate and drives the
 weights of uninformative ones to exactly zero, so the model is a short list
 of (place, weight) that goes to every task.
@@ -12,13 +12,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.buffers import Words, find_words, flatten, mix, slices
+from hirelens.llm.buffers import Words, distinct, find_words, flatten, mix, slices
 
-PLACES = 1 << 20
+PLACES = 1 << 24
+LEAST_DOCUMENTS = 5
 TRAINING_ROWS = 20_000  # labelled documents that the weights are learned from, at most
 
 
@@ -33,10 +35,10 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs), (np.concatenate(places) & np.uint64(PLACES - 1)).astype(np.int64)
 
 
-def train_ftrl(rows: list[np.ndarray], labels: np.ndarray, passes: int = 4, alpha: float = 2.0, beta: float = 1.0,
+def train_ftrl(rows: list[np.ndarray], labels: np.ndarray, places: int, passes: int = 4, alpha: float = 2.0, beta: float = 1.0,
                l1: float = 5.0, l2: float = 0.0, seed: int = 5) -> tuple[float, np.ndarray]:
-    """(bias, weights) from each row's distinct feature places and 0/1 label."""
-    total, squares = np.zeros(PLACES), np.zeros(PLACES)
+    """(bias, weights) from each row's distinct feature places, below ``places``, and 0/1 label."""
+    total, squares = np.zeros(places), np.zeros(places)
     bias, bias_squares = 0.0, 1.0
     rng = np.random.default_rng(seed)
 
@@ -77,19 +79,24 @@ def learn_weights(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
             for first, stop in slices(batch.column("text")):
                 part = batch.slice(first, stop - first)
                 doc, place = features(find_words(*flatten(part.column("text"))))
-                distinct = np.unique(doc * PLACES + place)
-                bounds = np.searchsorted(distinct, np.arange(part.num_rows + 1) * PLACES)
-                places = (distinct % PLACES).astype(np.int32)
+                pairs = distinct(doc * PLACES + place)
+                bounds = np.searchsorted(pairs, np.arange(part.num_rows + 1) * PLACES)
+                places = (pairs % PLACES).astype(np.int32)
                 given += [places[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
                 known += part.column("label").to_pylist()
                 order += part.column("key").to_pylist()
         if not given:
             return
+        # What fewer documents hold says nothing about others; most word pairs stand in one only.
+        common = np.bincount(np.concatenate(given), minlength=PLACES) >= LEAST_DOCUMENTS
+        used = np.flatnonzero(common)
+        number = np.cumsum(common, dtype=np.int32) - 1
+        given = [number[places[common[places]]] for places in given]
         sort = sorted(range(len(order)), key=lambda i: (order[i], len(given[i])))  # as rows arrive in any order
-        bias, weights = train_ftrl([given[i] for i in sort], np.array([known[i] for i in sort], float))
-        used = np.flatnonzero(weights)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(weights[used], bias))],
-                                         ["place", "weight"])
+        bias, weights = train_ftrl([given[i] for i in sort], np.array([known[i] for i in sort], float), len(used))
+        kept = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(used[kept], -1)), pa.array(np.append(weights[kept], bias))], ["place", "weight"])
 
     return {r["place"]: r["weight"] for r in rows.mapInArrow(learn, "place bigint, weight double").collect()}
 
@@ -100,23 +107,23 @@ def score_toxicity(docs: DataFrame, weights: dict[int, float], text: str = "text
 
     Other columns stay, except one already named ``into``, which is replaced.
     """
-    table = np.zeros(PLACES)
-    places = [p for p in weights if p >= 0]
-    table[places] = [weights[p] for p in places]
-    bias, used = weights.get(-1, 0.0), table != 0
-    model = docs.sparkSession.sparkContext.broadcast((bias, np.flatnonzero(used), table[used]))
+    places = np.array(sorted(p for p in weights if p >= 0), np.int64)
+    model = docs.sparkSession.sparkContext.broadcast(
+        (weights.get(-1, 0.0), places, np.array([weights[p] for p in places.tolist()], float)))
 
     @F.pandas_udf("double")
-    def score(texts):
-        bias, at, values = model.value
-        table = np.zeros(PLACES)
-        table[at] = values
-        column, scores = pa.array(texts, pa.string()), np.full(len(texts), bias)
-        for first, stop in slices(column):
-            doc, place = features(find_words(*flatten(column.slice(first, stop - first))))
-            held = np.flatnonzero(table[place])
-            distinct = np.unique(doc[held] * PLACES + place[held])
-            scores[first:stop] += np.bincount(distinct // PLACES, table[distinct % PLACES], stop - first)
-        return type(texts)(1 / (1 + np.exp(-np.clip(scores, -35, 35))))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bias, places, values = model.value
+        used = np.zeros(PLACES, bool)
+        used[places] = True
+        for texts in batches:
+            column, scores = pa.array(texts, pa.string()), np.full(len(texts), bias)
+            for first, stop in slices(column):
+                doc, place = features(find_words(*flatten(column.slice(first, stop - first))))
+                held = np.flatnonzero(used[place])
+                pairs = distinct(doc[held] * PLACES + place[held])
+                scores[first:stop] += np.bincount(
+                    pairs // PLACES, values[np.searchsorted(places, pairs % PLACES)], stop - first)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(scores, -35, 35))))
 
     return docs.withColumn(into, score(F.coalesce(F.col(text), F.lit(""))))
