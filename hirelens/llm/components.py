@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from hirelens.llm.staging import stage
 
 
-def _digest(links: DataFrame) -> tuple:
-    # A sum that wraps: equal for equal sets of links.
-    row = links.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x")).first()
-    return row["n"], row["x"]
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node links to one root that links nowhere."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")) \
+        .union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")) \
+        .where("up > 1 OR (up = 1 AND down = 1)").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,9 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     selves = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     links = stage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "components")
-    before = None
-    while (now := _digest(links)) != before and now[0]:
-        before = now
+    while not _is_settled(links):
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
         large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")) \
