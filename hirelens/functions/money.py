@@ -1,12 +1,11 @@
 """Money handling.
 
 Amounts are stored as 32-bit floats with cents precision.  Summing floats
-drifts in the seventh digit, so each amount is first rounded to an exact
-number of cents (``DECIMAL(12,2)``, half up) and carried as a ``BIGINT``
-count of cents: long sums stay exact and run as primitive arithmetic in
-generated code, where wide decimals would allocate a ``BigDecimal`` per row.
-Results turn into double only at the end, as ``cents / 100``, which is the
-correctly rounded value of the exact decimal amount.
+drifts in the seventh digit, so each amount is first rounded to whole cents
+(half up) and carried as a double that holds that whole number.  Sums of whole
+numbers in doubles are exact up to 2^53 cents, whatever their order, and run as
+primitive arithmetic in generated code.  Larger and infinite amounts take part
+too, with the precision of a double.  Results are ``cents / 100``.
 """
 
 from __future__ import annotations
@@ -18,9 +17,10 @@ CENTS_DECIMAL = "decimal(12,2)"
 
 
 def cents(col: Column | str) -> Column:
-    """Stored amount in whole cents; null for null, NaN or infinite input."""
+    """Stored amount in whole cents, as a double; null for null or NaN input."""
     c = F.col(col) if isinstance(col, str) else col
-    return (c.try_cast(CENTS_DECIMAL) * F.lit(100).cast("decimal(3,0)")).cast("bigint")
+    exact = (c.try_cast(CENTS_DECIMAL) * F.lit(100).cast("decimal(3,0)")).cast("double")
+    return F.coalesce(exact, F.when(~F.isnan(c), F.rint(c.cast("double") * 100)))
 
 
 def cents_to_double(col: Column) -> Column:

@@ -46,7 +46,7 @@ class StateSpec:
 
 
 def _sum_and_count() -> list[Column]:
-    return [F.sum("amount_sum").cast("bigint").alias("amount_sum"),
+    return [F.sum("amount_sum").alias("amount_sum"),
             F.sum("n").cast("bigint").alias("n")]
 
 
@@ -66,7 +66,7 @@ def user_batch_state(rentals: DataFrame) -> DataFrame:
     valid = validity.valid_rows(rentals, validity.CUSTOMER_RENTALS)
     return (valid.select("user_id", cents("total_amount").alias("amt"))
             .groupBy("user_id")
-            .agg(F.sum("amt").cast("bigint").alias("amount_sum"),
+            .agg(F.sum("amt").alias("amount_sum"),
                  F.count(F.lit(1)).cast("bigint").alias("n")))
 
 

@@ -13,7 +13,7 @@ pickup rows or two dropoff rows counts once per combination.  The dropoff
 join only multiplies (no KPI reads its attributes), so it joins a broadcast
 list of location ids before the partial aggregate, in the same stage.
 
-Money is summed as exact whole cents (``BIGINT``) and turned into double at
+Money is summed in whole cents (exact in doubles) and turned into double at
 the end; means are exact sum over count; mean hours is
 ``double(sum of seconds) / count / 3600``.
 """
@@ -52,7 +52,7 @@ def weighted_partials(weight: Column | None = None) -> list[Column]:
     w = weight if weight is not None else F.lit(1)
     amt, dur = F.col("amt"), F.col("dur")
     return [
-        F.sum(amt * w).cast("bigint").alias("amount_sum"),
+        F.sum(amt * w).alias("amount_sum"),
         F.sum(w).cast("bigint").alias("n"),
         F.min(amt).alias("amount_min"),
         F.max(amt).alias("amount_max"),
@@ -64,7 +64,7 @@ def weighted_partials(weight: Column | None = None) -> list[Column]:
 def merged_partials() -> list[Column]:
     """Aggregates combining partial rows into coarser partial rows."""
     return [
-        F.sum("amount_sum").cast("bigint").alias("amount_sum"),
+        F.sum("amount_sum").alias("amount_sum"),
         F.sum("n").cast("bigint").alias("n"),
         F.min("amount_min").alias("amount_min"),
         F.max("amount_max").alias("amount_max"),
@@ -228,7 +228,7 @@ def renter_vehicle_partials(valid_rentals: DataFrame) -> DataFrame:
     return (valid_rentals
             .select("user_id", "vehicle_id", cents("total_amount").alias("amt"))
             .groupBy("user_id", "vehicle_id")
-            .agg(F.sum("amt").cast("bigint").alias("amount_sum"),
+            .agg(F.sum("amt").alias("amount_sum"),
                  F.count(F.lit(1)).cast("bigint").alias("n")))
 
 
@@ -241,18 +241,18 @@ def renter_totals(valid_rentals_or_partials: DataFrame, valid_renters: DataFrame
     """
     if from_partials:
         per_user = (valid_rentals_or_partials.groupBy("user_id")
-                    .agg(F.sum("amount_sum").cast("bigint").alias("amount_sum"),
+                    .agg(F.sum("amount_sum").alias("amount_sum"),
                          F.sum("n").cast("bigint").alias("n")))
     else:
         per_user = (valid_rentals_or_partials
                     .select("user_id", cents("total_amount").alias("amt"))
                     .groupBy("user_id")
-                    .agg(F.sum("amt").cast("bigint").alias("amount_sum"),
+                    .agg(F.sum("amt").alias("amount_sum"),
                          F.count(F.lit(1)).cast("bigint").alias("n")))
     return (valid_renters.select(*RENTER_KEYS)
             .join(per_user, "user_id", "inner")
             .groupBy(*RENTER_KEYS)
-            .agg(F.sum("amount_sum").cast("bigint").alias("amount_sum"),
+            .agg(F.sum("amount_sum").alias("amount_sum"),
                  F.sum("n").cast("bigint").alias("n")))
 
 
@@ -300,7 +300,7 @@ def renter_monthly_activity(valid_rentals: DataFrame, valid_renters: DataFrame,
     per_month = (valid_rentals
                  .select("user_id", month.alias("start_month"), cents("total_amount").alias("amt"))
                  .groupBy("user_id", "start_month")
-                 .agg(F.sum("amt").cast("bigint").alias("amount_sum"),
+                 .agg(F.sum("amt").alias("amount_sum"),
                       F.count(F.lit(1)).cast("bigint").alias("n")))
     known = per_month.join(valid_renters.select("user_id"), "user_id", "left_semi")
     return known.select(
@@ -345,12 +345,12 @@ def overall_statistics_from(pairs: DataFrame, valid_renters: DataFrame, run_date
         F.sum(F.col("amount_sum") * F.col("k")).alias("amount_sum"),
         F.sum(F.col("n") * F.col("k")).alias("n"))
     user_part = per_user.agg(
-        F.sum("amount_sum").cast("bigint").alias("amount_sum"),
+        F.sum("amount_sum").alias("amount_sum"),
         F.sum("n").cast("bigint").alias("n"),
         F.count(F.lit(1)).alias("users"),
         F.lit(None).cast("bigint").alias("vehicles"))
     vehicle_part = joined.select("vehicle_id").distinct().agg(
-        F.lit(None).cast("bigint").alias("amount_sum"), F.lit(None).cast("bigint").alias("n"),
+        F.lit(None).cast("double").alias("amount_sum"), F.lit(None).cast("bigint").alias("n"),
         F.lit(None).cast("bigint").alias("users"), F.count(F.lit(1)).alias("vehicles"))
     one = user_part.unionByName(vehicle_part).agg(
         *[F.max(c).alias(c) for c in ("amount_sum", "n", "users", "vehicles")])

@@ -141,19 +141,20 @@ def revenue_reconciliation(location: DataFrame, vehicle_type: DataFrame, summary
     """One row cross-checking the five KPI results of one run date.
 
     All inputs are reduced to one-row aggregates and stacked into a single
-    row with ``max`` over disjoint columns (no join).  Revenue is summed as
-    exact cents.  top_subset compares
-    whole rows of top users against the summary with a null-safe anti join.
+    row with ``max`` over disjoint columns.  Revenue is summed in whole cents.
+    top_subset tells whether each whole row of the top users is in the summary.
     """
     def part(df: DataFrame, revenue: str, count: str, rev_col: str, cnt_col: str) -> DataFrame:
         # Stored amounts are whole cents: add them exactly, convert once.
-        exact = F.sum(F.col(rev_col).cast("decimal(20,2)")).cast("double")
+        exact = F.sum(F.rint(F.col(rev_col) * 100)) / 100
         return df.agg(exact.alias(revenue), F.sum(cnt_col).cast("bigint").alias(count))
 
-    keys = list(schemas.RENTER_KEYS) + ["total_rental_transactions", "total_spending"]
-    top_rows = top.select(*[F.col(k).alias(f"top_{k}") for k in keys])
-    cond = [top_rows[f"top_{k}"].eqNullSafe(summary[k]) for k in keys]
-    outside = top_rows.join(summary, cond, "left_anti").agg(F.count(F.lit(1)).alias("outside"))
+    # Whole rows count, so a wrong mean shows too.  The top table has a fixed
+    # number of rows: it is broadcast, and the summary is not shuffled.
+    shared = [c for c in top.columns if c in summary.columns]
+    top_rows = top.select(*[F.col(c).alias(f"top_{c}") for c in shared]).distinct()
+    cond = [top_rows[f"top_{c}"].eqNullSafe(summary[c]) for c in shared]
+    found = summary.join(F.broadcast(top_rows), cond).select(*top_rows.columns).distinct()
     pieces = [
         part(location, "location_revenue", "location_transactions",
              "total_revenue_at_location", "total_transactions_at_location"),
@@ -163,7 +164,8 @@ def revenue_reconciliation(location: DataFrame, vehicle_type: DataFrame, summary
              "total_rental_transactions"),
         part(overall, "overall_revenue", "overall_transactions", "overall_total_revenue",
              "overall_total_transactions"),
-        outside,
+        top_rows.agg(F.count("*").alias("top_rows")),
+        found.agg(F.count("*").alias("found_rows")),
     ]
     all_cols = [c for p in pieces for c in p.columns]
     stacked = None
@@ -185,5 +187,5 @@ def revenue_reconciliation(location: DataFrame, vehicle_type: DataFrame, summary
                 - F.coalesce(F.col("overall_revenue"), F.lit(0.0))) < 0.01)
          & (F.coalesce(F.col("user_transactions"), F.lit(0))
             == F.coalesce(F.col("overall_transactions"), F.lit(0)))).alias("customer_agrees"),
-        (F.coalesce(F.col("outside"), F.lit(0)) == 0).alias("top_subset"),
+        (F.col("top_rows") == F.col("found_rows")).alias("top_subset"),
     )

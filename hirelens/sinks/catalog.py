@@ -63,19 +63,8 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
         escaped = path.replace("'", "\\'")
         spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet "
                   f"PARTITIONED BY ({', '.join(_quote(p) for p in parts)}) LOCATION '{escaped}'")
-    else:
-        for spec in [r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()]:
-            if not path_exists(spark, f"{path.rstrip('/')}/{spec}"):
-                values = []
-                for piece in spec.split("/"):
-                    name, value = piece.split("=", 1)
-                    values.append((name, value))
-                clause = ", ".join(
-                    f"{_quote(n)} = " + ("NULL" if v == "__HIVE_DEFAULT_PARTITION__"
-                                         else "'" + v.replace("'", "\\'") + "'")
-                    for n, v in values)
-                spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS PARTITION ({clause})")
-    spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    # Lists new partition folders and drops those that are gone.
+    spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
     spark.sql(f"REFRESH TABLE {qualified}")
 
 

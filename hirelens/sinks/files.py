@@ -35,6 +35,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\u0001",
+    "multiLine": "true",
     "mode": "PERMISSIVE",
 }
 
@@ -71,7 +72,8 @@ def write_date_partitioned(df: DataFrame, root: str, date_column: str, run_date:
     target = f"{root.rstrip('/')}/{date_column}={run_date}"
     data = df if keep_date_column else df.drop(date_column)
     writer_df = data.repartition(*partition_cols) if partition_cols else data
-    writer = writer_df.write.mode("overwrite")
+    # Static mode also removes leaf folders that the new result lacks.
+    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(target)

@@ -38,7 +38,7 @@ from hirelens.plans.inputs import RunInputs
 from hirelens.plans.jobs import kpi_read_back
 from hirelens.session import check_run_date, new_work_dir, apply_plan_settings
 from hirelens.sinks import files
-from hirelens.sinks.paths import path_exists
+from hirelens.sinks.paths import is_folder, path_exists
 
 
 @dataclass(frozen=True)
@@ -50,12 +50,14 @@ class StreamSource:
     max_files_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(schemas.RENTAL_SCHEMA)
-        if self.glob:
+        reader, path = spark.readStream.schema(schemas.RENTAL_SCHEMA), self.path
+        if self.glob and is_folder(spark, f"{path}/{self.glob}"):
+            path = f"{path}/{self.glob}"  # a table of several files: its files arrive
+        elif self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.path)
+        return reader.parquet(path)
 
 
 def table_source(folder: str) -> StreamSource:
@@ -243,7 +245,7 @@ def _user_totals_spec(spark: SparkSession, source: StreamSource, work: str):
     valid = validity.valid_rows(source.read(spark), validity.CUSTOMER_RENTALS)
     totals = (valid.select("user_id", cents("total_amount").alias("amt"))
               .groupBy("user_id")
-              .agg(F.sum("amt").cast("bigint").alias("amount_sum"),
+              .agg(F.sum("amt").alias("amount_sum"),
                    F.count(F.lit(1)).cast("bigint").alias("n")))
     return (totals, ("user_id",), f"{work}/log/user_totals", f"{work}/checkpoint/user_totals")
 
@@ -277,12 +279,12 @@ def overall_statistics_streaming(spark: SparkSession, source: StreamSource,
         (vehicles, (), f"{work}/log/vehicles", f"{work}/checkpoint/vehicles")])
     per_user = users.latest().join(kpis.renter_row_counts(valid_renters), "user_id", "inner")
     sums = per_user.agg(
-        F.sum(F.col("amount_sum") * F.col("k")).cast("bigint").alias("amount_sum"),
+        F.sum(F.col("amount_sum") * F.col("k")).alias("amount_sum"),
         F.coalesce(F.sum(F.col("n") * F.col("k")), F.lit(0)).cast("bigint").alias("n"),
         F.count(F.lit(1)).alias("users"),
         F.lit(None).cast("bigint").alias("vehicles"))
     counted = distinct.latest().select(
-        F.lit(None).cast("bigint").alias("amount_sum"), F.lit(None).cast("bigint").alias("n"),
+        F.lit(None).cast("double").alias("amount_sum"), F.lit(None).cast("bigint").alias("n"),
         F.lit(None).cast("bigint").alias("users"), F.col("vehicles").cast("bigint"))
     one = sums.unionByName(counted).agg(*[F.max(c).alias(c) for c in
                                           ("amount_sum", "n", "users", "vehicles")])

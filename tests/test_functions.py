@@ -50,7 +50,9 @@ def test_nan_amount_is_rejected_and_cents_round_half_up(spark):
     rejected = validity.rejected_rows(df, validity.FLEET_RENTALS).collect()
     assert [r.rental_id for r in rejected] == ["R1"]
     assert df.where("rental_id = 'R2'").select(cents("total_amount").alias("c")).first().c == 1999
-    assert df.select(cents(F.lit(float("inf")).cast("float")).alias("c")).first().c is None
+    assert df.select(cents(F.lit(float("inf")).cast("float")).alias("c")).first().c == float("inf")
+    assert df.select(cents(F.lit(2e10).cast("double")).alias("c")).first().c == 2e12
+    assert df.select(cents(F.lit(float("nan"))).alias("c")).first().c is None
 
 
 def test_run_date_defaults_to_today_in_utc():

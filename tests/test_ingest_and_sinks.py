@@ -84,3 +84,31 @@ def test_dated_rejects_keep_other_dates(spark, tmp_path, golden):
     for day in ("2024-01-01", "2024-01-02"):
         back = files.read_csv(spark, f"{base}/rentals/{day}", schemas.RENTAL_SCHEMA)
         assert back.count() == 2
+
+
+def test_rentals_stored_as_several_files_are_streamed(spark, golden, golden_folder, tmp_path):
+    from hirelens import schemas
+    from hirelens.streaming.streams import table_source
+
+    golden[schemas.RENTALS].repartition(3).write.parquet(str(tmp_path / f"{schemas.RENTALS}.parquet"))
+    query = (table_source(str(tmp_path)).read(spark).writeStream.format("memory").queryName("landed")
+             .option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("landed").count() == golden[schemas.RENTALS].count()
+
+
+def test_text_with_line_breaks_survives_csv(spark, tmp_path):
+    from hirelens.sinks.files import read_csv, write_csv
+
+    rows = spark.createDataFrame([("a\nb", "x"), ("", None)], "one string, two string")
+    write_csv(rows, str(tmp_path / "rows"))
+    assert sorted(read_csv(spark, str(tmp_path / "rows"), rows.schema).collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_large_and_infinite_amounts_count(spark, golden):
+    from pyspark.sql import functions as F
+
+    from hirelens.functions.money import cents, cents_to_double
+
+    amounts = spark.createDataFrame([(2e10,), (50.0,)], "a double")
+    assert amounts.select(cents_to_double(F.sum(cents("a")))).first()[0] == 20000000050.0

@@ -30,7 +30,8 @@ def test_top_users_is_a_bounded_top_k(spark, data_dir):
     df = queries.top_users_by_spending(spark, str(data_dir / "sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "Limit 100" in plan or "GlobalLimit 100" in plan
-    assert "TakeOrderedAndProject" in _plan(df) or "Window" not in _plan(df)
+    assert "TakeOrderedAndProject" in _plan(df)
+    assert "Window" not in _plan(df)
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
