@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 8 << 20  # texts are worked on in groups of about this size
+BATCH_BYTES = 2 << 20  # texts are worked on in groups of about this size
 
 _CODES = np.arange(256)
 # Word characters: ASCII digits and letters, and every non-ASCII character.
