@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from hirelens.llm.components import connected_components
 from hirelens.llm import html_text, licenses, ngram_join, passages, toxicity
 from hirelens.llm.exact_topk import exact_top_k
 from hirelens.llm.learned_partitions import nearest_by_parts
@@ -100,3 +101,11 @@ def test_vector_searches(spark):
         scores = values @ values[q]
         hits += len({r.vec_id for r in near if r.query_id == q} & set([i for i in np.lexsort((np.arange(600), -scores)) if i != q][:20]))
     assert hits >= 0.9 * 20 * 30
+
+
+def test_components_of_chains_and_stars(spark):
+    chain = [(i, i + 1) for i in range(0, 300)]
+    star = [(1000, i) for i in range(1001, 1300)]
+    links = spark.createDataFrame(chain + star + star[:5] + [(2000, 2000)], "a bigint, b bigint").repartition(7)
+    roots = {r.node: r.root for r in connected_components(links).collect()}
+    assert roots == {i: 0 for i in range(301)} | {i: 1000 for i in range(1000, 1300)} | {2000: 2000}
