@@ -31,6 +31,7 @@ from hirelens.llm.staging import stage
 
 LEAST_WORDS = 6  # shorter paragraphs are not compared; they go with their neighbours
 PASSAGE_WORDS = 30
+BAND_VALUES = 3  # fewer let paragraphs meet that have little in common, and chains of them join up
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -46,10 +47,10 @@ class Paragraphs:
     hashes: np.ndarray
 
 
-def bands_for(threshold: float, recall: float) -> int:
-    """Bands of one MinHash value each with which a pair at the threshold meets often enough."""
+def bands_for(threshold: float, recall: float, values: int = BAND_VALUES) -> int:
+    """Bands of ``values`` MinHash values each with which a pair at the threshold meets often enough."""
     bands = 1
-    while 1 - (1 - threshold) ** bands < recall:
+    while 1 - (1 - threshold ** values) ** bands < recall:
         bands += 1
     return bands
 
@@ -82,15 +83,23 @@ def cut_paragraphs(data: np.ndarray, offsets: np.ndarray, words) -> Paragraphs:
     return Paragraphs(first[kept], sizes[kept], starts[kept], stops[kept], own[kept], hashes[kept])
 
 
-def _band_values(words, paragraphs: Paragraphs, bands: int) -> np.ndarray:
-    """MinHash value of each paragraph per band, as (band, paragraph)."""
+def _band_values(words, paragraphs: Paragraphs, bands: int, values: int) -> np.ndarray:
+    """Hash of each paragraph's ``values`` MinHash values per band, as (band, paragraph)."""
     run = shingle_hashes(words.hashes, SHINGLE_WORDS)
     sizes = paragraphs.words - SHINGLE_WORDS + 1
     # reduceat takes start, stop, start, ...; every other result is a paragraph's.
     edges = np.stack([paragraphs.first, paragraphs.first + sizes], 1).ravel()
     run = np.append(run, np.full(SHINGLE_WORDS, np.iinfo(np.uint64).max, np.uint64))
-    return np.stack([np.minimum.reduceat(mix(run ^ np.uint64(0x5851F42D4C957F2D * (b + 1) % 2 ** 64)), edges)[::2]
-                     for b in range(bands)])
+    run = (run >> np.uint64(32)).astype(np.uint32)
+    rng = np.random.default_rng(7)
+    factors = rng.integers(0, 1 << 31, (bands, values), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    shifts = rng.integers(0, 1 << 32, (bands, values), dtype=np.uint32)
+    keys = np.repeat(np.arange(1, bands + 1, dtype=np.uint64)[:, None], len(sizes), 1)
+    for band in range(bands):
+        for factor, shift in zip(factors[band], shifts[band]):
+            least = np.minimum.reduceat(run * factor + shift, edges)[::2]
+            keys[band] = mix(keys[band] * np.uint64(0x9E3779B97F4A7C15) + least)
+    return keys
 
 
 def _document_id() -> F.col:
@@ -102,7 +111,7 @@ def _met_paragraphs(rows: DataFrame, bands: int) -> DataFrame:
     """(a, b) hashes of paragraphs that share a band, b the smallest; a = b for one that just repeats."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, stop in slices(batch.column("text")):
+            for begin, stop in slices(batch.column("text"), 512 << 10):  # stays in the processor's cache
                 data, offsets = flatten(_lower(batch.column("text").slice(begin, stop - begin)))
                 words = find_words(data, offsets)
                 found = cut_paragraphs(data, offsets, words)
@@ -115,9 +124,9 @@ def _met_paragraphs(rows: DataFrame, bands: int) -> DataFrame:
                 other = np.append(True, (owner[1:] != owner[:-1]) | new[1:])
                 starts = np.flatnonzero(new)
                 seen = np.add.reduceat(other.astype(np.int64), starts)
-                values = _band_values(words, found, bands)[:, order[starts]]
+                values = _band_values(words, found, bands, BAND_VALUES)[:, order[starts]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(mix(values + np.arange(bands, dtype=np.uint64)[:, None]).ravel().view(np.int64)),
+                    [pa.array(values.ravel().view(np.int64)),
                      pa.array(np.tile(hashes[starts].view(np.int64), bands)),
                      pa.array(np.tile(seen, bands).astype(np.int32))], ["band", "paragraph", "seen"])
 
