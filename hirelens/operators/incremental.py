@@ -141,10 +141,10 @@ class MergeStore:
                     old = self.spark.read.parquet(*previous)
                     merged_input = old.unionByName(merged_input.select(*old.columns))
                 target = f"{self.root}/state/v={batch_id}"
-                # One shuffle by bucket; the merge by key then runs inside it and
-                # each touched bucket is written as one file.
+                # One shuffle by ranges of bucket and key: a bucket may spread over
+                # tasks as the state grows, and the merge by key runs inside it.
                 merged = (merged_input.withColumn("bucket", self._bucket_of())
-                          .repartition(len(touched), "bucket")
+                          .repartitionByRange("bucket", *self.spec.keys)
                           .groupBy("bucket", *self.spec.keys).agg(*self.spec.merge()))
                 merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
                 rows = [(int(batch_id), b, f"{target}/bucket={b}") for b in touched]

@@ -20,7 +20,7 @@ MAX_BROADCAST_FILE_BYTES = 32 * 1024 * 1024
 
 
 def input_bytes(df: DataFrame) -> int:
-    """Total length of the files ``df`` reads, from file-system metadata."""
+    """Total length of the files ``df`` reads, from file-system metadata; 0 if it reads none."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -32,8 +32,8 @@ def input_bytes(df: DataFrame) -> int:
 
 
 def sized_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_FILE_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when the files it reads are at most ``max_bytes``."""
-    if input_bytes(df) <= max_bytes:
+    """Mark ``df`` for broadcast when it reads files, and they are at most ``max_bytes``."""
+    if 0 < input_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

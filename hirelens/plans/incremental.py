@@ -10,10 +10,19 @@ converges when the batch is replayed.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens import schemas
 from hirelens.operators import incremental, kpis
+from hirelens.plans.inputs import RunInputs
+from hirelens.plans.jobs import kpi_read_back
+from hirelens.session import apply_plan_settings, check_run_date, new_work_dir
 from hirelens.sinks import files
+from hirelens.sources.tables import read_table
+
+MERGES = 4  # merges in which a stored table is taken in
 
 
 def location_store(spark: SparkSession, state_root: str) -> incremental.MergeStore:
@@ -46,3 +55,41 @@ def upsert_user_batch(store: incremental.MergeStore, batch_id: int, rentals: Dat
     files.write_date_partitioned(table, files.table_path(output_base, "user_transaction_summary"),
                                  "date", run_date, (), keep_date_column=True)
     return table
+
+
+def file_batches(rentals: DataFrame, merges: int = MERGES) -> list[DataFrame]:
+    """The stored rentals in up to ``merges`` batches of whole files, in the order of their names."""
+    names = sorted(unquote(name) for name in rentals.inputFiles())
+    size = max(1, -(-len(names) // merges))
+    return [read_table(rentals.sparkSession, names[first:first + size], schemas.RENTALS)
+            for first in range(0, len(names), size)]
+
+
+def _stored_table(spark: SparkSession, base: str, table: str, run_date: str) -> DataFrame:
+    return kpi_read_back(spark, base, table, run_date) \
+        .select(*schemas.KPI_TABLES[table]["schema"].fieldNames())
+
+
+def location_kpi_incremental_merge(spark: SparkSession, folder: str,
+                                   run_date: str | None = None) -> DataFrame:
+    """Location performance after merging the folder's rental files batch by batch."""
+    run_date = check_run_date(run_date)
+    apply_plan_settings(spark)
+    work = new_work_dir(spark, "location_kpi_incremental_merge")
+    t = RunInputs.from_folder(spark, folder)
+    store = location_store(spark, f"{work}/state")
+    for batch_id, batch in enumerate(file_batches(t.rentals)):
+        merge_location_batch(store, batch_id, batch, t.vehicles, t.locations, f"{work}/kpi", run_date)
+    return _stored_table(spark, f"{work}/kpi", "location_performance", run_date)
+
+
+def user_summary_upsert(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
+    """The renter summary after merging the folder's rental files batch by batch."""
+    run_date = check_run_date(run_date)
+    apply_plan_settings(spark)
+    work = new_work_dir(spark, "user_summary_upsert")
+    t = RunInputs.from_folder(spark, folder)
+    store = user_store(spark, f"{work}/state")
+    for batch_id, batch in enumerate(file_batches(t.rentals)):
+        upsert_user_batch(store, batch_id, batch, t.valid_renters, f"{work}/kpi", run_date)
+    return _stored_table(spark, f"{work}/kpi", "user_transaction_summary", run_date)

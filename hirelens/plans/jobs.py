@@ -38,6 +38,7 @@ from hirelens import schemas
 from hirelens.operators import kpis, validity
 from hirelens.session import build_session, check_run_date, apply_plan_settings
 from hirelens.sinks import files
+from hirelens.sinks.paths import path_exists
 from hirelens.sources.checks import check_job_inputs
 from hirelens.sources.tables import read_table
 
@@ -79,9 +80,11 @@ def kpi_read_back(spark: SparkSession, output_base: str, table: str,
     partition_schema = None
     if "date" in spec["partitions"]:
         partition_schema = schemas.DATE_PARTITION_SCHEMA
-    df = files.read_partitioned(spark, root, spec["schema"], partition_schema)
+    col = spec["snapshot_column"]
+    folder = f"{root}/{col}={run_date}"
+    df = files.read_partitioned(spark, root, spec["schema"], partition_schema, spec["partitions"][1:],
+                                folder if run_date and path_exists(spark, folder) else None)
     if run_date is not None:
-        col = spec["snapshot_column"]
         df = df.where(F.col(col) == F.lit(run_date).cast("date" if col == "date" else "string"))
     return df
 

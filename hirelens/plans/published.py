@@ -168,7 +168,7 @@ def adhoc_kpi_sql(spark: SparkSession, folder: str, run_date: str | None = None,
     """
     _, database, _ = _published(spark, folder, "adhoc_kpi_sql", run_date)
     text = sql or """
-        SELECT pickup_state,
+        SELECT coalesce(stored_pickup_state, pickup_state) AS pickup_state,
                sum(total_revenue_at_location) AS revenue,
                sum(total_transactions_at_location) AS rentals,
                sum(total_revenue_at_location) / (
@@ -177,7 +177,7 @@ def adhoc_kpi_sql(spark: SparkSession, folder: str, run_date: str | None = None,
                                            FROM {db}.location_performance)) AS revenue_share
         FROM {db}.location_performance
         WHERE execution_date = (SELECT max(execution_date) FROM {db}.location_performance)
-        GROUP BY pickup_state"""
+        GROUP BY coalesce(stored_pickup_state, pickup_state)"""
     return spark.sql(text.format(db=f"`{database}`"))
 
 

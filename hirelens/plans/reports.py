@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from hirelens import schemas
 from hirelens.session import check_run_date
 from hirelens.sinks import files
+from hirelens.sinks.paths import path_exists
 
 
 def _q(name: str) -> str:
@@ -31,12 +32,13 @@ def _snapshot_filter(db: str, table: str, column: str, snapshot: str | None) ->
 def top_revenue_location_sql(db: str, snapshot: str | None = None) -> str:
     """The pickup location with the highest revenue in one snapshot."""
     return f"""
-        SELECT location_name, pickup_city AS city, pickup_state AS state,
+        SELECT location_name, coalesce(stored_pickup_city, pickup_city) AS city,
+               coalesce(stored_pickup_state, pickup_state) AS state,
                total_revenue_at_location
         FROM {_q(db)}.location_performance
         WHERE {_snapshot_filter(db, 'location_performance', 'execution_date', snapshot)}
-        ORDER BY total_revenue_at_location DESC NULLS LAST, pickup_state ASC NULLS LAST,
-                 pickup_city ASC NULLS LAST, location_id ASC NULLS LAST,
+        ORDER BY total_revenue_at_location DESC NULLS LAST, state ASC NULLS LAST,
+                 city ASC NULLS LAST, location_id ASC NULLS LAST,
                  location_name ASC NULLS LAST
         LIMIT 1"""
 
@@ -44,7 +46,8 @@ def top_revenue_location_sql(db: str, snapshot: str | None = None) -> str:
 def most_rented_vehicle_type_sql(db: str, snapshot: str | None = None) -> str:
     """The vehicle type with the most rentals in one snapshot."""
     return f"""
-        SELECT vehicle_type, total_transactions_by_vehicle_type
+        SELECT coalesce(stored_vehicle_type, vehicle_type) AS vehicle_type,
+               total_transactions_by_vehicle_type
         FROM {_q(db)}.vehicle_type_performance
         WHERE {_snapshot_filter(db, 'vehicle_type_performance', 'execution_date', snapshot)}
         ORDER BY total_transactions_by_vehicle_type DESC NULLS LAST, vehicle_type ASC NULLS LAST
@@ -99,9 +102,11 @@ def kpi_output_checks(spark: SparkSession, output_base: str, run_date: str) -> D
         spec = schemas.KPI_TABLES[table]
         root = files.table_path(output_base, table)
         col = spec["snapshot_column"]
+        folder = f"{root}/{col}={run_date}"
         try:
             # Discover the stored schema from the files themselves.
-            df = spark.read.option("basePath", root).parquet(root)
+            df = spark.read.option("basePath", root) \
+                .parquet(folder if path_exists(spark, folder) else root)
             if col == "date":
                 df = df.where(F.col("date").cast("string") == F.lit(run_date))
             else:

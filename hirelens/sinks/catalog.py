@@ -1,7 +1,8 @@
 """Registering published KPI folders as tables of one catalog database.
 
 Each table is an external Parquet table over its folder, with the partition
-columns of its layout.  Registration creates the table if missing (or points
+columns of its layout.  A partition column ``c`` of text reads empty text as
+null; ``coalesce(stored_c, c)`` gives the exact text.  Registration creates the table if missing (or points
 it at a new folder), drops listed partitions whose folder is gone (a rerun
 may remove leaves), discovers new partition folders and refreshes cached
 file listings, so the catalog always matches what is on disk.
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hirelens import schemas
+from hirelens.sinks.files import stored_name
 from hirelens.sinks.paths import path_exists
 
 PARTITION_TYPES = {"execution_date": "STRING", "date": "DATE"}
@@ -31,6 +33,7 @@ def table_ddl_schema(table: str) -> tuple[str, list[str]]:
     for f in schema.fields:
         if f.name not in parts:
             cols.append(f"{_quote(f.name)} {f.dataType.simpleString().upper()}")
+    cols += [f"{_quote(stored_name(p))} STRING" for p in parts[1:]]
     for p in parts:
         if p in schema.fieldNames():
             cols.append(f"{_quote(p)} {schema[p].dataType.simpleString().upper()}")

@@ -60,17 +60,24 @@ def table_path(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}"
 
 
+def stored_name(column: str) -> str:
+    """Name under which the files of a table keep a partition column's exact text."""
+    return f"stored_{column}"
+
+
 def write_date_partitioned(df: DataFrame, root: str, date_column: str, run_date: str,
                            partition_cols: tuple[str, ...], keep_date_column: bool) -> str:
     """Replace ``<root>/<date_column>=<run_date>`` with ``df``.
 
-    Below the date folder the data is partitioned by ``partition_cols``
-    (null values land in Spark's default null partition).  Rows are first
-    hash-partitioned by those columns so each leaf folder gets one file
-    instead of one per task.
+    Below the date folder the data is partitioned by ``partition_cols``.
+    Folder names cannot tell empty text from null (both land in Spark's
+    default null partition), so the files also hold those columns as
+    ``stored_<column>``.  Rows are first hash-partitioned by the columns so
+    each leaf folder gets one file instead of one per task.
     """
     target = f"{root.rstrip('/')}/{date_column}={run_date}"
     data = df if keep_date_column else df.drop(date_column)
+    data = data.withColumns({stored_name(c): F.col(c) for c in partition_cols})
     writer_df = data.repartition(*partition_cols) if partition_cols else data
     # Static mode also removes leaf folders that the new result lacks.
     writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -81,13 +88,21 @@ def write_date_partitioned(df: DataFrame, root: str, date_column: str, run_date:
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType,
-                     partition_schema: T.StructType | None = None) -> DataFrame:
-    """Read a partitioned table with explicit types (partition text stays text)."""
+                     partition_schema: T.StructType | None = None,
+                     text_partitions: tuple[str, ...] = (), folder: str | None = None) -> DataFrame:
+    """Read a partitioned table with explicit types (partition text stays text).
+
+    ``text_partitions`` get their exact text back; ``folder`` is the one
+    partition folder below ``root`` to open instead of all.
+    """
     fields = list(schema.fields)
     if partition_schema is not None:
         names = {f.name for f in fields}
         fields += [f for f in partition_schema.fields if f.name not in names]
-    return spark.read.schema(T.StructType(fields)).option("basePath", root).parquet(root)
+    names = [f.name for f in fields]
+    fields += [T.StructField(stored_name(c), T.StringType()) for c in text_partitions]
+    df = spark.read.schema(T.StructType(fields)).option("basePath", root).parquet(folder or root)
+    return df.select(*[F.coalesce(stored_name(c), c).alias(c) if c in text_partitions else c for c in names])
 
 
 def leaf_counts(df: DataFrame, partition_cols: tuple[str, ...]) -> DataFrame:

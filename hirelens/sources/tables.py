@@ -67,9 +67,9 @@ def _raw_reader(spark: SparkSession, fmt: str):
 CATALOG_PREFIX = "catalog:"
 
 
-def catalog_table(path: str) -> str | None:
+def catalog_table(path: str | list[str]) -> str | None:
     """The table name of a ``catalog:`` location, else None."""
-    return path[len(CATALOG_PREFIX):] if path.startswith(CATALOG_PREFIX) else None
+    return path[len(CATALOG_PREFIX):] if isinstance(path, str) and path.startswith(CATALOG_PREFIX) else None
 
 
 def read_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[tuple[str, str]]:
@@ -89,8 +89,8 @@ def read_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[t
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input table with its declared schema, binding columns by name."""
+def read_table(spark: SparkSession, path: str | list[str], table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one input table, or some of its files, with its declared schema, binding columns by name."""
     declared: T.StructType = schemas.DECLARED_SCHEMAS[table]
     registered = catalog_table(path)
     if registered is not None:

@@ -25,6 +25,8 @@ as the stream and keeps its checkpoints and outputs in a fresh folder below
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,7 +108,7 @@ class UpdateLog:
         batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
     def _listing(self) -> tuple[int | None, list[int]]:
-        """Newest complete base and the micro-batch ids present."""
+        """Newest complete base and the ids of completely written micro-batches."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
@@ -114,7 +116,8 @@ class UpdateLog:
         batches, bases = [], []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("batch_id="):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith("batch_id=") and fs.exists(done):
                 batches.append(int(name.split("=", 1)[1]))
         base_root = jvm.org.apache.hadoop.fs.Path(f"{self.root}/base")
         if fs.exists(base_root):
@@ -176,20 +179,30 @@ COMPACT_AFTER_BATCHES = 20
 
 def run_update_streams(spark: SparkSession,
                        specs: list[tuple[DataFrame, tuple[str, ...], str, str]],
-                       compact_after: int = COMPACT_AFTER_BATCHES) -> list[UpdateLog]:
+                       compact_after: int = COMPACT_AFTER_BATCHES,
+                       publish: Callable[..., None] | None = None) -> list[UpdateLog]:
     """Run streaming aggregates side by side, each into its own update log.
 
     ``specs`` holds (aggregate, keys, log root, checkpoint) per query; all
     queries run concurrently in the session and the call returns when every
-    one has caught up.  A log with ``compact_after`` micro-batches since its
+    one has caught up.  After each micro-batch of any query ``publish`` gets
+    all logs, one call at a time, so stored results follow the arrivals.  A log with ``compact_after`` micro-batches since its
     last base is then compacted.
     """
-    logs, running = [], []
-    for aggregate, keys, root, checkpoint in specs:
-        log = UpdateLog(spark, root, keys, aggregate.schema)
-        logs.append(log)
-        running.append(start_until_caught_up(
-            aggregate.writeStream.outputMode("update").foreachBatch(log.sink), checkpoint))
+    logs = [UpdateLog(spark, root, keys, aggregate.schema) for aggregate, keys, root, _ in specs]
+    publishing = threading.Lock()
+
+    def sink_of(log: UpdateLog):
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            log.sink(batch, batch_id)
+            if publish is not None:
+                with publishing:
+                    publish(*logs)
+        return sink
+
+    running = [start_until_caught_up(
+        aggregate.writeStream.outputMode("update").foreachBatch(sink_of(log)), checkpoint)
+        for log, (aggregate, _, _, checkpoint) in zip(logs, specs)]
     for query in running:
         query.awaitTermination()
     for log in logs:
@@ -202,9 +215,10 @@ def run_update_streams(spark: SparkSession,
 
 def run_update_stream(spark: SparkSession, aggregate: DataFrame, keys: tuple[str, ...],
                       root: str, checkpoint: str,
-                      compact_after: int = COMPACT_AFTER_BATCHES) -> UpdateLog:
+                      compact_after: int = COMPACT_AFTER_BATCHES,
+                      publish: Callable[..., None] | None = None) -> UpdateLog:
     """Run one streaming aggregate in update mode into an update log; return the log."""
-    return run_update_streams(spark, [(aggregate, keys, root, checkpoint)], compact_after)[0]
+    return run_update_streams(spark, [(aggregate, keys, root, checkpoint)], compact_after, publish)[0]
 
 
 def _fleet_measures(spark, source, vehicles, locations):
@@ -223,21 +237,29 @@ def location_performance_streaming(spark: SparkSession, source: StreamSource,
     pairs = (_fleet_measures(spark, source, vehicles, locations)
              .select(*keys, "vehicle_id").dropDuplicates()
              .groupBy(*keys).agg(F.count(F.lit(1)).alias("vehicles")))
-    partials, distinct = run_update_streams(spark, [
+
+    def publish(partials: UpdateLog, distinct: UpdateLog) -> None:
+        table = kpis.location_performance_final(partials.latest(), distinct.latest(), run_date)
+        _publish(spark, table, work, "location_performance", run_date)
+
+    logs = run_update_streams(spark, [
         (sums, keys, f"{work}/log/partials", f"{work}/checkpoint/partials"),
-        (pairs, keys, f"{work}/log/vehicles", f"{work}/checkpoint/vehicles")])
-    table = kpis.location_performance_final(partials.latest(), distinct.latest(), run_date)
-    return _publish(spark, table, work, "location_performance", run_date)
+        (pairs, keys, f"{work}/log/vehicles", f"{work}/checkpoint/vehicles")], publish=publish)
+    return _published(spark, work, "location_performance", run_date, publish, logs)
 
 
 def vehicle_type_performance_streaming(spark: SparkSession, source: StreamSource,
                                        vehicles: DataFrame, locations: DataFrame, work: str,
                                        run_date: str) -> DataFrame:
     measures = _fleet_measures(spark, source, vehicles, locations)
+
+    def publish(log: UpdateLog) -> None:
+        table = kpis.vehicle_type_columns(log.latest(), run_date)
+        _publish(spark, table, work, "vehicle_type_performance", run_date)
+
     log = run_update_stream(spark, measures.groupBy("vehicle_type").agg(*kpis.weighted_partials()),
-                            ("vehicle_type",), f"{work}/log/partials", f"{work}/checkpoint")
-    table = kpis.vehicle_type_columns(log.latest(), run_date)
-    return _publish(spark, table, work, "vehicle_type_performance", run_date)
+                            ("vehicle_type",), f"{work}/log/partials", f"{work}/checkpoint", publish=publish)
+    return _published(spark, work, "vehicle_type_performance", run_date, publish, [log])
 
 
 def _user_totals_spec(spark: SparkSession, source: StreamSource, work: str):
@@ -250,20 +272,19 @@ def _user_totals_spec(spark: SparkSession, source: StreamSource, work: str):
     return (totals, ("user_id",), f"{work}/log/user_totals", f"{work}/checkpoint/user_totals")
 
 
-def _user_totals_stream(spark: SparkSession, source: StreamSource, work: str) -> UpdateLog:
-    return run_update_streams(spark, [_user_totals_spec(spark, source, work)])[0]
-
-
 def user_summary_streaming(spark: SparkSession, source: StreamSource, valid_renters: DataFrame,
                            work: str, run_date: str, top_k: int | None = None) -> DataFrame:
     """Per-renter summary; with ``top_k`` the current top spenders instead."""
-    log = _user_totals_stream(spark, source, work)
-    totals = kpis.renter_totals(log.latest(), valid_renters, from_partials=True)
-    if top_k:
-        table = kpis.summary_from_totals(kpis.top_totals(totals, top_k), run_date).coalesce(1)
-        return _publish(spark, table, work, "top_users_by_spending", run_date)
-    return _publish(spark, kpis.summary_from_totals(totals, run_date), work,
-                    "user_transaction_summary", run_date)
+    name = "top_users_by_spending" if top_k else "user_transaction_summary"
+
+    def publish(log: UpdateLog) -> None:
+        totals = kpis.renter_totals(log.latest(), valid_renters, from_partials=True)
+        if top_k:
+            totals = kpis.top_totals(totals, top_k).coalesce(1)
+        _publish(spark, kpis.summary_from_totals(totals, run_date), work, name, run_date)
+
+    logs = run_update_streams(spark, [_user_totals_spec(spark, source, work)], publish=publish)
+    return _published(spark, work, name, run_date, publish, logs)
 
 
 def overall_statistics_streaming(spark: SparkSession, source: StreamSource,
@@ -306,6 +327,15 @@ def _publish(spark: SparkSession, table: DataFrame, work: str, name: str,
     return _read_kpi(spark, f"{work}/kpi", name, run_date)
 
 
+def _published(spark: SparkSession, work: str, name: str, run_date: str,
+               publish: Callable[..., None], logs: list[UpdateLog]) -> DataFrame:
+    """The table as of the last micro-batch; written now if none arrived for this run date."""
+    column = schemas.KPI_TABLES[name]["snapshot_column"]
+    if not path_exists(spark, f"{files.table_path(f'{work}/kpi', name)}/{column}={run_date}/_SUCCESS"):
+        publish(*logs)
+    return _read_kpi(spark, f"{work}/kpi", name, run_date)
+
+
 def _read_kpi(spark: SparkSession, base: str, table: str, run_date: str) -> DataFrame:
     spec = schemas.KPI_TABLES[table]
     return kpi_read_back(spark, base, table, run_date).select(*spec["schema"].fieldNames())

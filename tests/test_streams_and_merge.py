@@ -187,3 +187,44 @@ def test_merge_rewrites_only_touched_buckets(spark, golden, tmp_path):
     totals = {r.user_id: (r.amount_sum, r.n) for r in store.current().collect()}
     assert totals["U2"] == (2 * (15000 + 9000), 4)  # U2's two rentals, applied twice
     assert totals["U1"][1] == 4  # R1, R2, R7, R8 once; R9 has no amount and is not valid
+
+
+def test_stored_table_follows_each_micro_batch(spark, golden, tmp_path, monkeypatch):
+    _split_files(golden, str(tmp_path / "staged"))
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    for k in range(3):
+        for f in (tmp_path / "staged" / f"part-{k}").glob("*.parquet"):
+            (arrivals / f"{k}-{f.name}").write_bytes(f.read_bytes())
+    stored, write = [], streams._publish
+
+    def watched(session, table, work, name, run_date):
+        result = write(session, table, work, name, run_date)
+        stored.append(result.agg(F.sum("total_transactions_by_vehicle_type")).first()[0] or 0)
+        return result
+
+    monkeypatch.setattr(streams, "_publish", watched)
+    source = streams.StreamSource(str(arrivals), glob="*.parquet", max_files_per_trigger=1)
+    streams.vehicle_type_performance_streaming(
+        spark, source, golden[schemas.VEHICLES], golden[schemas.LOCATIONS], str(tmp_path / "work"), RUN_DATE)
+    assert len(stored) == 3 and stored == sorted(stored) and stored[0] < stored[-1]
+
+
+def test_empty_text_stays_apart_from_null_and_files_are_merged_in_batches(spark, golden, tmp_path):
+    # Branches without a city: one holds empty text, one holds null (made up for this test).
+    ids = [r[0] for r in golden[schemas.LOCATIONS].select("location_id").orderBy("location_id").limit(2).collect()]
+    locations = golden[schemas.LOCATIONS].withColumn(
+        "city", F.when(F.col("location_id") == ids[0], "").when(F.col("location_id") != ids[1], F.col("city")))
+    golden[schemas.RENTALS].repartition(6).write.parquet(str(tmp_path / f"{schemas.RENTALS}.parquet"))
+    locations.write.parquet(str(tmp_path / f"{schemas.LOCATIONS}.parquet"))
+    golden[schemas.VEHICLES].write.parquet(str(tmp_path / f"{schemas.VEHICLES}.parquet"))
+    fleet = validity.valid_rows(golden[schemas.RENTALS], validity.FLEET_RENTALS)
+    want = kpis.location_performance(fleet, golden[schemas.VEHICLES], locations, RUN_DATE)
+    cities = {r.pickup_city for r in want.collect()}
+    assert "" in cities and None in cities
+    for query in (inc.location_kpi_incremental_merge, streams.location_performance_stream):
+        assert _rows(query(spark, str(tmp_path), RUN_DATE), want.columns) == _rows(want, want.columns)
+    rentals = spark.read.parquet(str(tmp_path / f"{schemas.RENTALS}.parquet"))
+    batches = inc.file_batches(rentals)
+    assert 1 < len(batches) <= inc.MERGES
+    assert sum(b.count() for b in batches) == rentals.count()
