@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from hirelens.plans import published, queries, reference_sql
+from hirelens.plans import incremental, published, queries, reference_sql
 from hirelens.streaming import streams
 from oracle import compare, duck_connection
 
 BATCH = [n for n in reference_sql.names() if hasattr(queries, n)]
 RUN_LEVEL = [n for n in reference_sql.names()
-             if not hasattr(queries, n) and (hasattr(published, n) or hasattr(streams, n))]
+             if not hasattr(queries, n) and any(hasattr(m, n) for m in (published, incremental, streams))]
 
 
 def _query(name):
-    for module in (queries, published, streams):
+    for module in (queries, published, incremental, streams):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
@@ -53,6 +53,4 @@ def test_run_level_query_matches_sql(spark, data_dir, duck, name):
 
 def test_every_statement_has_a_query():
     for name in reference_sql.names():
-        if name in ("location_kpi_incremental_merge", "user_summary_upsert"):
-            continue  # batches of the table are cut by the caller; see test_incremental
         _query(name)
