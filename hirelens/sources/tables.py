@@ -92,6 +92,9 @@ def read_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[t
 def read_table(spark: SparkSession, path: str | list[str], table: str, fmt: str = "parquet") -> DataFrame:
     """Read one input table, or some of its files, with its declared schema, binding columns by name."""
     declared: T.StructType = schemas.DECLARED_SCHEMAS[table]
+    if fmt == "csv":  # a 32-bit float would change the cents of large amounts written as text
+        declared = T.StructType([T.StructField(f.name, T.DoubleType()) if f.dataType == T.FloatType() else f
+                                 for f in declared.fields])
     registered = catalog_table(path)
     if registered is not None:
         raw = spark.table(registered)

@@ -112,3 +112,11 @@ def test_large_and_infinite_amounts_count(spark, golden):
 
     amounts = spark.createDataFrame([(2e10,), (50.0,)], "a double")
     assert amounts.select(cents_to_double(F.sum(cents("a")))).first()[0] == 20000000050.0
+
+
+def test_csv_amounts_keep_their_cents(spark, tmp_path):
+    from hirelens.functions.money import cents
+    from hirelens.sources.tables import read_table
+    path = tmp_path / "rentals.csv"
+    path.write_text("rental_id,total_amount\nR1,200000.01\n")  # made up for this test
+    assert read_table(spark, str(path), schemas.RENTALS, "csv").select(cents("total_amount")).first()[0] == 20000001
