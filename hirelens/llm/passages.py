@@ -1,6 +1,11 @@
-"""Passages that repeat across documents: paragraph MinHash banding.
+"""Passages that repeat across documents: shared word runs and paragraph MinHash banding.
 
-A text is cut into paragraphs at its line breaks and, since a copied passage
+Word runs find what is copied word for word, wherever it starts and across line
+breaks.  Of every ``RUN_WORDS`` words, at least one short sequence is chosen by
+its hash alone, so copies choose the same ones.  Where documents meet in one,
+the words on both sides are compared until they differ.
+
+Paragraphs find what is copied with small changes.  A text is cut into paragraphs at its line breaks and, since a copied passage
 may stand inside a line, also after sentences whose last two words hash to an
 even number.  Such cuts depend on the words around them only, so a passage is
 cut alike wherever it is pasted.
@@ -9,8 +14,8 @@ Paragraphs meet when a band of their MinHash signature is equal; bands are
 added until a pair at the similarity threshold meets with the target
 probability.  Those that meet are verified by exact Jaccard similarity of their
 shingles, and similar ones form classes by connected components.  Of each class
-the copy in the first document stays.  Neighbouring repeated paragraphs are one
-passage, and only passages of some length count.
+the copy in the first document stays.  Neighbouring repeated paragraphs and runs
+are one passage, and only passages of some length count.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.llm.buffers import find_words, flatten, mix, shingle_hashes, slices
+from hirelens.llm.buffers import binary_array, find_words, flatten, mix, shingle_hashes, slices
 from hirelens.llm.components import connected_components
 from hirelens.llm.ngram_join import _lower
 from hirelens.llm.similar import SHINGLE_WORDS, verify_groups
@@ -31,6 +36,8 @@ from hirelens.llm.staging import stage
 
 LEAST_WORDS = 6  # shorter paragraphs are not compared; they go with their neighbours
 PASSAGE_WORDS = 30
+RUN_WORDS, SEED_WORDS = 20, 10  # copied runs of so many words are found, by sequences of so many
+REACH = RUN_WORDS - SEED_WORDS  # words compared on each side of a sequence
 BAND_VALUES = 3  # fewer let paragraphs meet that have little in common, and chains of them join up
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
@@ -157,8 +164,96 @@ def _met_paragraphs(rows: DataFrame, bands: int) -> DataFrame:
         .mapInArrow(meet, "a bigint, b bigint").distinct()
 
 
+def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every ``size`` neighbouring values."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def chosen_places(words) -> np.ndarray:
+    """First words of the chosen sequences: the smallest hash of any ``REACH + 1`` neighbouring ones."""
+    hashes = shingle_hashes(words.hashes, SEED_WORDS)
+    if not len(hashes):
+        return np.zeros(0, np.int64)
+    most = np.iinfo(np.uint64).max
+    ends = np.repeat(words.first[1:], np.diff(words.first))[:len(hashes)]
+    hashes[np.arange(len(hashes)) + SEED_WORDS > ends] = most  # goes on in the next text
+    edge = np.full(REACH, most, np.uint64)
+    least = _slide(np.concatenate([edge, hashes, edge]), REACH + 1, np.minimum)
+    return np.flatnonzero((hashes == _slide(least, REACH + 1, np.maximum)) & (hashes != most))
+
+
+def _copied_runs(rows: DataFrame) -> DataFrame:
+    """Word runs that an earlier document holds too (``removed``), and their first copies."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, stop in slices(batch.column("text"), 2 << 20):
+                part = batch.slice(begin, stop - begin)
+                words = find_words(*flatten(_lower(part.column("text"))))
+                at = chosen_places(words)
+                own = np.searchsorted(words.first, at, "right") - 1
+                beside = at[:, None] + np.append(np.arange(-REACH, 0), np.arange(SEED_WORDS, SEED_WORDS + REACH))
+                inside = (beside >= words.first[own][:, None]) & (beside < words.first[own + 1][:, None])
+                short = np.maximum(words.hashes.astype(np.uint16), 1)  # 0 stands for no word
+                around = np.where(inside, short[np.where(inside, beside, 0)], 0).astype(np.uint16) if len(at) \
+                    else np.zeros((0, 2 * REACH), np.uint16)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingle_hashes(words.hashes, SEED_WORDS)[at].view(np.int64)),
+                     part.column("key").take(pa.array(own)), part.column("document").take(pa.array(own)),
+                     pa.array((at - words.first[own]).astype(np.int32)),
+                     binary_array(around.ravel(), np.arange(len(at) + 1) * 2 * REACH)],
+                    ["seed", "key", "document", "place", "around"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare each place with the first and the last two before it that hold the same sequence."""
+        waiting = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([waiting, table]).combine_chunks() if waiting is not None else table
+            seed, document, place = (table[c].to_numpy() for c in ("seed", "document", "place"))
+            around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint16).reshape(-1, 2 * REACH)
+            new = np.append(True, seed[1:] != seed[:-1])
+            first = np.flatnonzero(new)[np.cumsum(new) - 1]
+            rows_ = np.arange(len(seed))
+            copied, whole, found = np.zeros(len(seed), bool), np.zeros(len(seed), bool), []
+            for earlier in (first, rows_ - 1, rows_ - 2):
+                later = np.flatnonzero((earlier >= first) & (document[earlier] != document) & ~whole)
+                other = earlier[later]
+                same = (around[later] == around[other]) & (around[later] != 0)
+                before = np.logical_and.accumulate(same[:, REACH - 1::-1], 1).sum(1)
+                after = np.logical_and.accumulate(same[:, REACH:], 1).sum(1)
+                long = before + after >= REACH
+                copied[later[long]] = True
+                whole[later[before + after == 2 * REACH]] = True
+                found.append(np.stack([later, other, before, after])[:, long])
+            later, other, before, after = np.concatenate(found, 1)
+            stays = ~copied[other]
+            kept = np.unique(np.stack([other, before, after])[:, stays], axis=1)
+            own = np.append(later, kept[0])
+            before, after = np.append(before, kept[1]), np.append(after, kept[2])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(document[own]), table["key"].take(pa.array(own)).combine_chunks(),
+                 pa.array(place[own].astype(np.int64) - before), pa.array(before + after + SEED_WORDS), pa.array(seed[own]),
+                 table["key"].take(pa.array(np.append(other, kept[0]))).combine_chunks(),
+                 pa.array(np.arange(len(own)) < len(later))],
+                ["document", "key", "first_word", "words", "class_id", "first_in", "removed"])
+            waiting = table.take(pa.array(np.unique([first[-1], max(first[-1], len(seed) - 2), len(seed) - 1])))
+
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(choose, f"seed bigint, key {kind}, document bigint, place int, around binary") \
+        .repartition("seed").sortWithinPartitions("seed", "key", "document", "place") \
+        .mapInArrow(compare, f"document bigint, key {kind}, first_word bigint, words bigint, class_id bigint, "
+                             f"first_in {kind}, removed boolean")
+
+
 def _paragraph_rows(rows: DataFrame) -> DataFrame:
-    """Every paragraph with its document, place (characters and words), hash and text."""
+    """Every paragraph with its document, place in words, hash and text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, stop in slices(batch.column("text"), 2 << 20):
@@ -167,20 +262,47 @@ def _paragraph_rows(rows: DataFrame) -> DataFrame:
                 data, offsets = flatten(lowered)
                 words = find_words(data, offsets)
                 found = cut_paragraphs(data, offsets, words)
-                characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-                origin = characters[offsets[found.document]]
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [part.column("document").take(pa.array(found.document)), part.column("key").take(pa.array(found.document)),
-                     pa.array(characters[found.starts] - origin), pa.array(characters[found.stops] - origin),
                      pa.array(found.first - words.first[found.document]), pa.array(found.words),
                      pa.array(found.hashes.view(np.int64)),
                      pa.array([raw[a:b].decode() for a, b in zip(found.starts.tolist(), found.stops.tolist())], pa.string())],
-                    ["document", "key", "start", "stop", "first_word", "words", "paragraph", "text"])
+                    ["document", "key", "first_word", "words", "paragraph", "text"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"document bigint, key {kind}, start bigint, stop bigint, first_word bigint, "
-                                "words bigint, paragraph bigint, text string")
+    return rows.mapInArrow(cut, f"document bigint, key {kind}, first_word bigint, words bigint, "
+                                "paragraph bigint, text string")
+
+
+def _with_characters(found: DataFrame, rows: DataFrame) -> DataFrame:
+    """``found`` with start and stop as characters; a passage reaches to the start of the next word."""
+    names = [c for c in found.columns if c != "document"]
+    listed = found.groupBy("document").agg(F.collect_list(F.struct(*names)).alias("found"))
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, stop in slices(batch.column("text"), 2 << 20):
+                part = batch.slice(begin, stop - begin)
+                data, offsets = flatten(_lower(part.column("text")))
+                words = find_words(data, offsets)
+                characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+                own = part.column("found").value_lengths().to_numpy()
+                own = np.repeat(np.arange(len(own)), own)
+                held = pa.RecordBatch.from_struct_array(part.column("found").flatten())
+                first = words.first[own] + held.column("first_word").to_numpy()
+                after = first + held.column("length").to_numpy()
+                stops = np.where(after < words.first[own + 1], np.append(words.starts, 0)[after], offsets[own + 1])
+                origin = characters[offsets[own]]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("document").take(pa.array(own)), *[held.column(n) for n in names],
+                     pa.array(characters[words.starts[first]] - origin), pa.array(characters[stops] - origin)],
+                    ["document", *names, "start", "stop"])
+
+    kinds = ", ".join(f"{n} {found.schema[n].dataType.simpleString()}" for n in names)
+    return rows.select("document", "text").join(listed, "document") \
+        .mapInArrow(locate, f"document bigint, {kinds}, start bigint, stop bigint") \
+        .dropDuplicates(["document", "removed", "first_word"])
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8,
@@ -212,17 +334,20 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .where("first != last").select("class_id", F.col("first.key").alias("first_in"),
                                        F.col("first.document").alias("kept_in"))
     marked = named.join(first, "class_id").withColumn("removed", F.col("document") != F.col("kept_in"))
-    in_order = Window.partitionBy("document", "removed").orderBy("first_word")
-    gap = F.col("first_word") - F.lag(F.col("first_word") + F.col("words")).over(in_order)
-    runs = marked.dropDuplicates(["document", "first_word"]) \
-        .withColumn("new", F.coalesce((gap >= LEAST_WORDS).cast("int"), F.lit(1))) \
-        .withColumn("run", F.sum("new").over(in_order))
-    return runs.groupBy("document", "removed", "run").agg(
-        F.first("key").alias(key), F.min("start").alias("start"), F.max("stop").alias("stop"),
-        (F.max(F.col("first_word") + F.col("words")) - F.min("first_word")).alias("words"),
+    parts = marked.select("document", "key", "first_word", "words", "class_id", "first_in", "removed") \
+        .union(_copied_runs(rows)).withColumn("end", F.col("first_word") + F.col("words"))
+    in_order = Window.partitionBy("document", "removed").orderBy("first_word", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = parts.withColumn("new", F.coalesce((F.col("first_word") - reached >= LEAST_WORDS).cast("int"), F.lit(1))) \
+        .withColumn("run", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    found = runs.groupBy("document", "removed", "run").agg(
+        F.first("key").alias("key"), F.min("first_word").alias("first_word"),
+        (F.max("end") - F.min("first_word")).alias("length"),
         F.min_by("class_id", "first_word").alias("class_id"), F.min_by("first_in", "first_word").alias("first_in")) \
-        .where(F.col("words") >= least_words) \
-        .select(key, "document", "start", "stop", "words", "class_id", "first_in", "removed")
+        .where(F.col("length") >= least_words).drop("run")
+    return _with_characters(found, rows).select(
+        F.col("key").alias(key), "document", "start", "stop", F.col("length").alias("words"), "class_id", "first_in",
+        "removed")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -47,6 +47,16 @@ def test_repeated_passage_is_cut_from_later_documents(make_docs):
     assert [left[d] for d in (3, 4, 5)] == texts[3:]
 
 
+def test_passages_inside_lines_are_cut_whole(make_docs):
+    rng = np.random.default_rng(5)
+    shared = [_prose(rng, size).replace(".", "") for size in range(51, 61)]
+    pairs = [(_prose(rng, 43 + n), passage, _prose(rng, 37)) for n, passage in enumerate(shared * 2)]
+    docs = make_docs([" ".join(parts) for parts in pairs])
+    left = {r.doc_id: r.text for r in passages.remove_passages(docs, passages.repeated_passages(docs)).collect()}
+    for n, (before, passage, after) in enumerate(pairs):
+        assert left[n] == (f"{before} {passage} {after}" if n < 10 else f"{before} {after}")
+
+
 def test_license_phrases_and_templates(make_docs):
     rows = licenses.find_licenses(make_docs([
         "Released under the MIT\nLicense.", "mit x license", None,
