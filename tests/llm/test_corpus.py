@@ -57,6 +57,15 @@ def test_passages_inside_lines_are_cut_whole(make_docs):
         assert left[n] == (f"{before} {passage} {after}" if n < 10 else f"{before} {after}")
 
 
+def test_passage_of_short_lines_is_cut(make_docs):
+    rng = np.random.default_rng(9)
+    lines = "\n".join(_prose(rng, 5) for _ in range(20))
+    alone = [(_prose(rng, 50), _prose(rng, 50)) for _ in range(2)]
+    docs = make_docs([f"{before}\n{lines}\n{after}" for before, after in alone])
+    left = {r.doc_id: r.text for r in passages.remove_passages(docs, passages.repeated_passages(docs)).collect()}
+    assert lines in left[0] and left[1] == "\n".join(alone[1])
+
+
 def test_license_phrases_and_templates(make_docs):
     rows = licenses.find_licenses(make_docs([
         "Released under the MIT\nLicense.", "mit x license", None,
