@@ -15,7 +15,8 @@ added until a pair at the similarity threshold meets with the target
 probability.  Those that meet are verified by exact Jaccard similarity of their
 shingles, and similar ones form classes by connected components.  Of each class
 the copy in the first document stays.  Neighbouring repeated paragraphs and runs
-are one passage, and only passages of some length count.
+count as one passage, and only passages of some length count; the few words
+between two of them belong to it only if the first copy has the same ones there.
 """
 
 from __future__ import annotations
@@ -252,8 +253,21 @@ def _copied_runs(rows: DataFrame) -> DataFrame:
                              f"first_in {kind}, removed boolean")
 
 
+def words_after(words, found: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
+    """Number and hash of the few words between each paragraph and the next one; 0 and 0 if none or more."""
+    start = found.first + found.words
+    stop = words.first[found.document + 1]
+    stop[:-1] = np.minimum(stop[:-1], found.first[1:])
+    count = np.where(stop - start < LEAST_WORDS, stop - start, 0)
+    hashes = np.zeros(len(count), np.uint64)
+    for step in range(LEAST_WORDS - 1):
+        more = count > step
+        hashes[more] = mix(hashes[more] * np.uint64(0x9E3779B97F4A7C15) + words.hashes[start[more] + step])
+    return count, hashes.view(np.int64)
+
+
 def _paragraph_rows(rows: DataFrame) -> DataFrame:
-    """Every paragraph with its document, place in words, hash and text."""
+    """Every paragraph with its document, place in words, hash and text, and the few words after it."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, stop in slices(batch.column("text"), 2 << 20):
@@ -262,17 +276,20 @@ def _paragraph_rows(rows: DataFrame) -> DataFrame:
                 data, offsets = flatten(lowered)
                 words = find_words(data, offsets)
                 found = cut_paragraphs(data, offsets, words)
+                if not len(found.first):
+                    continue
+                count, after = words_after(words, found)
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [part.column("document").take(pa.array(found.document)), part.column("key").take(pa.array(found.document)),
                      pa.array(found.first - words.first[found.document]), pa.array(found.words),
-                     pa.array(found.hashes.view(np.int64)),
+                     pa.array(count), pa.array(after), pa.array(found.hashes.view(np.int64)),
                      pa.array([raw[a:b].decode() for a, b in zip(found.starts.tolist(), found.stops.tolist())], pa.string())],
-                    ["document", "key", "first_word", "words", "paragraph", "text"])
+                    ["document", "key", "first_word", "words", "words_after", "after", "paragraph", "text"])
 
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(cut, f"document bigint, key {kind}, first_word bigint, words bigint, "
-                                "paragraph bigint, text string")
+                                "words_after bigint, after bigint, paragraph bigint, text string")
 
 
 def _with_characters(found: DataFrame, rows: DataFrame) -> DataFrame:
@@ -309,6 +326,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       recall: float = 0.99, least_words: int = PASSAGE_WORDS) -> DataFrame:
     """Passages that several documents share, one row per document and passage.
 
+    A passage of ``least_words`` or more may have a few words of its own in
+    between, such as a name in a letter; each part around them is then a row.
+
     Columns: the key, ``document`` (tells rows with equal keys apart),
     ``start`` and ``stop`` (characters of the text), ``words``, ``class_id`` of
     the first paragraph, ``first_in`` (key of the document whose copy stays)
@@ -329,22 +349,27 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     classes = connected_components(similar)
     named = held.drop("text", "root").join(classes.withColumnRenamed("node", "paragraph"), "paragraph", "left") \
         .withColumn("class_id", F.coalesce("root", "paragraph")).drop("root")
-    first = named.groupBy("class_id").agg(F.min(F.struct("key", "document")).alias("first"),
+    first = named.groupBy("class_id").agg(F.min(F.struct("key", "document", "first_word", "after")).alias("first"),
                                           F.max(F.struct("key", "document")).alias("last")) \
-        .where("first != last").select("class_id", F.col("first.key").alias("first_in"),
-                                       F.col("first.document").alias("kept_in"))
-    marked = named.join(first, "class_id").withColumn("removed", F.col("document") != F.col("kept_in"))
+        .where("first.document != last.document").select(
+            "class_id", F.col("first.key").alias("first_in"), F.col("first.document").alias("kept_in"),
+            F.col("first.after").alias("kept_after"))
+    marked = named.join(first, "class_id").withColumn("removed", F.col("document") != F.col("kept_in")) \
+        .withColumn("words", F.expr("words + IF(removed AND after = kept_after, words_after, 0)"))
     parts = marked.select("document", "key", "first_word", "words", "class_id", "first_in", "removed") \
         .union(_copied_runs(rows)).withColumn("end", F.col("first_word") + F.col("words"))
     in_order = Window.partitionBy("document", "removed").orderBy("first_word", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = parts.withColumn("new", F.coalesce((F.col("first_word") - reached >= LEAST_WORDS).cast("int"), F.lit(1))) \
-        .withColumn("run", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    found = runs.groupBy("document", "removed", "run").agg(
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    runs = parts.withColumn("apart", F.coalesce(F.col("first_word") - reached, F.lit(LEAST_WORDS))) \
+        .withColumn("run", F.sum((F.col("apart") >= LEAST_WORDS).cast("int")).over(so_far)) \
+        .withColumn("part", F.sum((F.col("apart") > 0).cast("int")).over(so_far))
+    found = runs.groupBy("document", "removed", "run", "part").agg(
         F.first("key").alias("key"), F.min("first_word").alias("first_word"),
         (F.max("end") - F.min("first_word")).alias("length"),
         F.min_by("class_id", "first_word").alias("class_id"), F.min_by("first_in", "first_word").alias("first_in")) \
-        .where(F.col("length") >= least_words).drop("run")
+        .withColumn("together", F.sum("length").over(Window.partitionBy("document", "removed", "run"))) \
+        .where(F.col("together") >= least_words).drop("run", "part", "together")
     return _with_characters(found, rows).select(
         F.col("key").alias(key), "document", "start", "stop", F.col("length").alias("words"), "class_id", "first_in",
         "removed")

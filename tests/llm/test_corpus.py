@@ -66,6 +66,26 @@ def test_passage_of_short_lines_is_cut(make_docs):
     assert lines in left[0] and left[1] == "\n".join(alone[1])
 
 
+def test_words_between_repeated_parts_stay_unless_they_repeat(make_docs):
+    rng = np.random.default_rng(12)
+    top, end = _prose(rng, 24), _prose(rng, 24)
+    names = ["Ann Alder", "Bob Birch", "Ann Alder"]  # made up for the test
+    docs = make_docs([f"{top}\n{name}\n{end}" for name in names])
+    left = {r.doc_id: r.text for r in passages.remove_passages(docs, passages.repeated_passages(docs)).collect()}
+    assert (left[0], left[1].strip(), left[2]) == (f"{top}\n{names[0]}\n{end}", "Bob Birch", "")
+
+
+def test_repeated_heading_between_changed_paragraphs_is_cut(make_docs):
+    rng = np.random.default_rng(13)
+    top, end = (_prose(rng, 80).replace(".", "").split() for _ in range(2))
+    changed = [*top[:-4], "changed", *top[-3:]], [*end[:3], "changed", *end[4:]]
+    docs = make_docs([f"{' '.join(a)}\n{heading}\n{' '.join(b)}"
+                      for (a, b), heading in [((top, end), "Next part"), (changed, "Next part"), (changed, "Other one")]])
+    found = passages.repeated_passages(docs)
+    left = {r.doc_id: r.text for r in passages.remove_passages(docs, found).collect()}
+    assert "Next part" in left[0] and "Next part" not in left[1] and "Other one" in left[2]
+
+
 def test_license_phrases_and_templates(make_docs):
     rows = licenses.find_licenses(make_docs([
         "Released under the MIT\nLicense.", "mit x license", None,
