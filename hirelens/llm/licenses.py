@@ -1,6 +1,7 @@
 """Finding licence statements by an exact set-similarity join with templates.
 
-A text's words are grouped into overlapping blocks.  A template is found where
+A text's words are grouped into overlapping blocks, at least twice as long as the
+template, so that every copy of it lies whole in one.  A template is found where
 a block holds at least a given share of the template's distinct words.  Words
 are ordered by how often they occur in all documents, rarest first: a block can
 only reach the share if it holds one of the template's first few words
@@ -33,7 +34,7 @@ TEMPLATES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl",
     "Licensed under CC BY 4.0": "cc",
 }
-BLOCK_WORDS = 32  # blocks start every half block, so every run of 17 words lies in one
+BLOCK_WORDS = 32  # at least; blocks start every half block, so every run of half their words lies in one
 
 
 def _words(text: str) -> np.ndarray:
@@ -63,11 +64,10 @@ def word_counts(docs: DataFrame, wanted: np.ndarray, text: str) -> dict[int, int
     return {int(wanted[r["word"]]): r["seen"] for r in rows}
 
 
-def _blocks_with(words: Words, template: np.ndarray, share: float) -> list[tuple[int, float]]:
-    """(document, share of the template) of every block that reaches the share; template rarest first."""
+def _blocks_with(words: Words, template: np.ndarray, half: int, share: float) -> list[tuple[int, float]]:
+    """(document, share of the template) of every block of ``2 * half`` words that reaches it; template rarest first."""
     needed = math.ceil(share * len(template) - 1e-9)
     prefix = template[:len(template) - needed + 1]
-    half = BLOCK_WORDS // 2
     met = np.flatnonzero(np.isin(words.hashes, prefix))
     doc = _documents(words, met)
     block = (met - words.first[doc]) // half
@@ -75,7 +75,7 @@ def _blocks_with(words: Words, template: np.ndarray, share: float) -> list[tuple
     found = []
     for doc, block in candidates.tolist():
         start = int(words.first[doc]) + block * half
-        held = words.hashes[start:min(start + BLOCK_WORDS, int(words.first[doc + 1]))]
+        held = words.hashes[start:min(start + 2 * half, int(words.first[doc + 1]))]
         if len(held) < needed:
             continue
         present = np.isin(template, held)
@@ -96,10 +96,10 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", shar
     Only the key and text columns are read.
     """
     sought = [(np.array(_words(p)), label) for p, label in phrases.items()]
-    sets = [(np.unique(_words(t)), label) for t, label in templates.items()]
-    counts = word_counts(docs, np.concatenate([s for s, _ in sets]), text) if sets else {}
-    ordered = [(np.array(sorted(s.tolist(), key=lambda w: (counts.get(w, 0), w)), np.uint64), label)
-               for s, label in sets]
+    sets = [(np.unique(_words(t)), max(BLOCK_WORDS // 2, len(_words(t))), label) for t, label in templates.items()]
+    counts = word_counts(docs, np.concatenate([s for s, _, _ in sets]), text) if sets else {}
+    ordered = [(np.array(sorted(s.tolist(), key=lambda w: (counts.get(w, 0), w)), np.uint64), half, label)
+               for s, half, label in sets]
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
 
@@ -125,8 +125,8 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", shar
                     for d in np.unique(doc).tolist():
                         base[d].add(label)
                         labels[d].add(label)
-                for template, label in ordered:
-                    for d, held in _blocks_with(words, template, share):
+                for template, half, label in ordered:
+                    for d, held in _blocks_with(words, template, half, share):
                         labels[d].add(label)
                         score[d] = max(score[d], held)
                 none = count == 0

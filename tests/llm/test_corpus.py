@@ -96,6 +96,14 @@ def test_license_phrases_and_templates(make_docs):
     assert (rows[3].base_labels, rows[3].labels) == ("", "bsd") and rows[3].score >= 0.8
 
 
+def test_long_license_template_at_any_place(make_docs):
+    rng = np.random.default_rng(14)
+    template = _prose(rng, 100)
+    texts = [f"{_prose(rng, before)} {template} {_prose(rng, 150)}" for before in (0, 8, 50, 99, 131)]
+    rows = licenses.find_licenses(make_docs([*texts, _prose(rng, 300)]), templates={template: "own"}).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in rows} == {**{n: ("own", 1.0) for n in range(5)}, 5: ("", 0.0)}
+
+
 def test_toxicity_on_held_out_documents(spark, make_docs):
     rng = np.random.default_rng(6)
     toxic = rng.random(900) < 0.3
