@@ -31,9 +31,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate class: the one with the smallest id; repeated rows stay once."""
-    classes = near_duplicates(docs)
-    others = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    # An id may stand for several texts, of which only the near copies go.
+    keyed = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    others = near_duplicates(keyed, key="row_key").where("row_key != class_id").select("row_key").distinct()
+    return keyed.join(others, "row_key", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hirelens.llm.components import connected_components
 from hirelens.llm import html_text, licenses, ngram_join, passages, toxicity
 from hirelens.llm.exact_topk import exact_top_k
@@ -104,6 +105,14 @@ def test_long_license_template_at_any_place(make_docs):
     assert {r.doc_id: (r.labels, r.score) for r in rows} == {**{n: ("own", 1.0) for n in range(5)}, 5: ("", 0.0)}
 
 
+def test_near_copy_goes_without_other_texts_of_its_id(spark):
+    rng = np.random.default_rng(15)
+    text, other = _prose(rng, 100), _prose(rng, 100)
+    docs = spark.createDataFrame([(1, text), (2, text + " end"), (2, other), (2, other)], "doc_id bigint, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(1, text), (2, other)]
+
+
 def test_toxicity_on_held_out_documents(spark, make_docs):
     rng = np.random.default_rng(6)
     toxic = rng.random(900) < 0.3
