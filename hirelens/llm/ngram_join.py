@@ -1,10 +1,9 @@
-"""Near-duplicate documents by a MinHash LSH forest and exact verification.
+"""Near-duplicate documents by MinHash banding and exact verification.
 
-Each document's word shingles give a MinHash signature, cut into trees.  In
-each tree the signatures form a sorted prefix trie, and documents that meet in
-one of its nodes are candidates.  The longer the prefix, the fewer the
-candidates; it is shortened hash by hash until a pair at the similarity
-threshold meets in some tree with the target probability.
+Each document's word shingles give a MinHash signature, cut into bands of equal
+length, and documents that agree in a whole band are candidates.  The longer
+the bands, the fewer the candidates; their length is the greatest with which a
+pair at the similarity threshold meets in some band with the target probability.
 
 Documents with the same words are joined first and count as copies of one
 text, so a text with many copies is compared once.  Candidates are verified by
@@ -27,23 +26,23 @@ from hirelens.llm.components import connected_components
 from hirelens.llm.similar import SHINGLE_WORDS, verify_groups
 from hirelens.llm.staging import stage
 
-TREES, DEEPEST = 24, 10
+BANDS, LONGEST = 24, 10
 _SMALL_BATCH = 512 << 10  # text whose shingles stay in the processor's cache
 
 
-def prefix_length(threshold: float, recall: float, trees: int = TREES) -> int:
-    """Longest prefix with which a pair at the threshold meets in some tree often enough."""
-    length = DEEPEST
-    while length > 1 and 1 - (1 - threshold ** length) ** trees < recall:
+def band_length(threshold: float, recall: float, bands: int = BANDS) -> int:
+    """Longest band with which a pair at the threshold meets in some band often enough."""
+    length = LONGEST
+    while length > 1 and 1 - (1 - threshold ** length) ** bands < recall:
         length -= 1
     return length
 
 
-def trie_nodes(words, trees: int, length: int) -> np.ndarray:
-    """Per document with words, the trie node (a 64-bit number) it reaches in each tree."""
+def band_hashes(words, bands: int, length: int) -> np.ndarray:
+    """Per document with words, the hash (a 64-bit number) of each band."""
     rng = np.random.default_rng(11)
-    factors = rng.integers(0, 1 << 31, trees * length, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    shifts = rng.integers(0, 1 << 32, trees * length, dtype=np.uint32)
+    factors = rng.integers(0, 1 << 31, bands * length, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    shifts = rng.integers(0, 1 << 32, bands * length, dtype=np.uint32)
     counts = np.diff(words.first)
     sizes = np.where(counts < SHINGLE_WORDS, np.minimum(counts, 1), counts - SHINGLE_WORDS + 1)
     run = shingle_hashes(words.hashes, SHINGLE_WORDS)
@@ -51,13 +50,13 @@ def trie_nodes(words, trees: int, length: int) -> np.ndarray:
              for a, c, n in zip(words.first[:-1].tolist(), counts.tolist(), sizes.tolist()) if n]
     values = (np.concatenate(parts) >> np.uint64(32)).astype(np.uint32)
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    nodes = np.empty((len(starts), trees), np.uint64)
-    for tree in range(trees):
-        node = np.full(len(starts), tree + 1, np.uint64)
-        for level in range(tree * length, (tree + 1) * length):
+    nodes = np.empty((len(starts), bands), np.uint64)
+    for band in range(bands):
+        node = np.full(len(starts), band + 1, np.uint64)
+        for level in range(band * length, (band + 1) * length):
             least = np.minimum.reduceat(values * factors[level] + shifts[level], starts)
             node = mix(node * np.uint64(0x9E3779B97F4A7C15) + least)
-        nodes[:, tree] = node
+        nodes[:, band] = node
     return nodes.view(np.int64)
 
 
@@ -65,8 +64,8 @@ def _lower(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.fill_null(texts, ""))
 
 
-def text_signatures(docs: DataFrame, key: str, text: str, trees: int, length: int) -> DataFrame:
-    """(key, words, nodes): a digest of the text's words, and its trie nodes; both null without words."""
+def text_signatures(docs: DataFrame, key: str, text: str, bands: int, length: int) -> DataFrame:
+    """(key, words, nodes): a digest of the text's words, and the hashes of its bands; both null without words."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +77,8 @@ def text_signatures(docs: DataFrame, key: str, text: str, trees: int, length: in
                 digests = [hashlib.blake2b(data[a:b], digest_size=16).digest() if b > a else None
                            for a, b in zip(bounds[:-1], bounds[1:])]
                 some = np.diff(words.first) > 0
-                nodes = trie_nodes(words, trees, length).ravel() if some.any() else np.zeros(0, np.int64)
-                offsets = np.concatenate([[0], np.cumsum(some * trees)]).astype(np.int32)
+                nodes = band_hashes(words, bands, length).ravel() if some.any() else np.zeros(0, np.int64)
+                offsets = np.concatenate([[0], np.cumsum(some * bands)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array(digests, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(nodes))], ["key", "words", "nodes"])
@@ -101,14 +100,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
 
     Returns one row per row of ``docs``: the key, ``class_id``, ``links``.
     """
-    length = prefix_length(threshold, recall)
-    signed = stage(text_signatures(docs, key, text, TREES, length), "ngram_signatures")
+    length = band_length(threshold, recall)
+    signed = stage(text_signatures(docs, key, text, BANDS, length), "ngram_signatures")
     texts = stage(signed.where("words IS NOT NULL").groupBy("words").agg(
         F.min("key").alias("key"), F.count("*").alias("copies"), F.first("nodes").alias("nodes")), "ngram_texts")
-    reached = texts.select("words", F.explode("nodes").alias("trie_node"))
-    met = reached.groupBy("trie_node").agg(F.min("words").alias("b"), F.max("words").alias("most")) \
+    reached = texts.select("words", F.explode("nodes").alias("band_hash"))
+    met = reached.groupBy("band_hash").agg(F.min("words").alias("b"), F.max("words").alias("most")) \
         .where("b != most").drop("most")
-    candidates = connected_components(reached.join(met, "trie_node").select(F.col("words").alias("a"), "b"))
+    candidates = connected_components(reached.join(met, "band_hash").select(F.col("words").alias("a"), "b"))
     wanted = texts.select("words", "key", "copies").join(candidates.withColumnRenamed("node", "words"), "words")
     bodies = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = _matching(wanted.alias("w").join(bodies.alias("d"), F.expr("w.key <=> d.key"))
