@@ -13,6 +13,8 @@ from __future__ import annotations
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelens import schemas
 from hirelens.operators import incremental, kpis
@@ -65,6 +67,19 @@ def file_batches(rentals: DataFrame, merges: int = MERGES) -> list[DataFrame]:
             for first in range(0, len(names), size)]
 
 
+def rental_batches(rentals: DataFrame, work: str, merges: int = MERGES) -> list[DataFrame]:
+    """Batches of whole files, or with too few files, of rows: stored once below ``work``, equal ids together."""
+    files_ = len(rentals.inputFiles())
+    if not files_ or files_ >= merges:
+        return file_batches(rentals, merges)
+    path = f"{work}/batches"
+    rentals.withColumn("batch", F.pmod(F.xxhash64("rental_id"), F.lit(merges)).cast("int")) \
+        .write.partitionBy("batch").parquet(path)
+    schema = T.StructType([*rentals.schema, T.StructField("batch", T.IntegerType())])
+    stored = rentals.sparkSession.read.schema(schema).parquet(path)
+    return [stored.where(F.col("batch") == n).drop("batch") for n in range(merges)]
+
+
 def _stored_table(spark: SparkSession, base: str, table: str, run_date: str) -> DataFrame:
     return kpi_read_back(spark, base, table, run_date) \
         .select(*schemas.KPI_TABLES[table]["schema"].fieldNames())
@@ -72,24 +87,24 @@ def _stored_table(spark: SparkSession, base: str, table: str, run_date: str) ->
 
 def location_kpi_incremental_merge(spark: SparkSession, folder: str,
                                    run_date: str | None = None) -> DataFrame:
-    """Location performance after merging the folder's rental files batch by batch."""
+    """Location performance after merging the folder's rentals batch by batch."""
     run_date = check_run_date(run_date)
     apply_plan_settings(spark)
     work = new_work_dir(spark, "location_kpi_incremental_merge")
     t = RunInputs.from_folder(spark, folder)
     store = location_store(spark, f"{work}/state")
-    for batch_id, batch in enumerate(file_batches(t.rentals)):
+    for batch_id, batch in enumerate(rental_batches(t.rentals, work)):
         merge_location_batch(store, batch_id, batch, t.vehicles, t.locations, f"{work}/kpi", run_date)
     return _stored_table(spark, f"{work}/kpi", "location_performance", run_date)
 
 
 def user_summary_upsert(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
-    """The renter summary after merging the folder's rental files batch by batch."""
+    """The renter summary after merging the folder's rentals batch by batch."""
     run_date = check_run_date(run_date)
     apply_plan_settings(spark)
     work = new_work_dir(spark, "user_summary_upsert")
     t = RunInputs.from_folder(spark, folder)
     store = user_store(spark, f"{work}/state")
-    for batch_id, batch in enumerate(file_batches(t.rentals)):
+    for batch_id, batch in enumerate(rental_batches(t.rentals, work)):
         upsert_user_batch(store, batch_id, batch, t.valid_renters, f"{work}/kpi", run_date)
     return _stored_table(spark, f"{work}/kpi", "user_transaction_summary", run_date)

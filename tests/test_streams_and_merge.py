@@ -228,3 +228,12 @@ def test_empty_text_stays_apart_from_null_and_files_are_merged_in_batches(spark,
     batches = inc.file_batches(rentals)
     assert 1 < len(batches) <= inc.MERGES
     assert sum(b.count() for b in batches) == rentals.count()
+
+
+def test_single_file_is_merged_in_several_batches(spark, tmp_path):
+    rows = [(str(n % 50), str(n % 7)) for n in range(60)]
+    spark.createDataFrame(rows, "rental_id string, user_id string").coalesce(1).write.parquet(f"{tmp_path}/rentals")
+    rentals = spark.read.parquet(f"{tmp_path}/rentals")
+    batches = [[tuple(r) for r in b.collect()] for b in inc.rental_batches(rentals, f"{tmp_path}/work")]
+    assert len(batches) == inc.MERGES and all(batches)
+    assert sorted(r for b in batches for r in b) == sorted(rows)
