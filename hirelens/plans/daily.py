@@ -22,15 +22,18 @@ status 1 when any step fails.
 from __future__ import annotations
 
 import argparse
+import functools
 import sys
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import schemas
+from hirelens.functions.money import cents, cents_to_double
+from hirelens.operators import validity
 from hirelens.plans import jobs, reports
 from hirelens.session import build_session, check_run_date, apply_plan_settings
 from hirelens.sinks import catalog, files
@@ -93,6 +96,38 @@ def run_jobs(spark: SparkSession, inputs: InputPaths, layout: RunLayout, run_dat
     return [(r.dataset, r.row_count) for rows in results for r in rows]
 
 
+# Column whose sum is a KPI table's total revenue.
+REVENUE_COLUMNS = {
+    "location_performance": "total_revenue_at_location",
+    "vehicle_type_performance": "total_revenue_by_vehicle_type",
+    "user_transaction_summary": "total_spending",
+    "overall_transaction_statistics": "overall_total_revenue",
+    "top_users_by_spending": "total_spending",
+}
+
+
+def stored_totals(spark: SparkSession, layout: RunLayout, run_date: str) -> DataFrame:
+    """Rows and revenue of every dataset that both jobs stored for ``run_date``, read back.
+
+    One row per job and dataset; reject sets have no revenue.
+    """
+    def total(job: str, dataset: str, df: DataFrame, amount: Column) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("row_count"), amount.alias("amount")) \
+            .select(F.lit(job).alias("job"), F.lit(dataset).alias("dataset"), "row_count", "amount")
+
+    out = []
+    for job, tables in (("fleet", schemas.FLEET_TABLES), ("customer", schemas.CUSTOMER_TABLES)):
+        out += [total(job, table, jobs.kpi_read_back(spark, layout.kpis, table, run_date),
+                      cents_to_double(F.sum(cents(REVENUE_COLUMNS[table])))) for table in tables]
+    for rule in validity.ALL_RULES:
+        path = (files.dated_reject_path(layout.fleet_rejects, rule.reject_dataset, run_date) if rule.job == "fleet"
+                else files.latest_reject_path(layout.customer_rejects, rule.reject_dataset))
+        out.append(total(rule.job, f"rejected_{rule.reject_dataset}",
+                         files.read_csv(spark, path, schemas.DECLARED_SCHEMAS[rule.table]),
+                         F.lit(None).cast("double")))
+    return functools.reduce(DataFrame.unionByName, out)
+
+
 def export_previews(spark: SparkSession, database: str, export_base: str,
                     run_date: str) -> DataFrame:
     """Write both previews as headed CSV; rows read back per query."""

@@ -20,28 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# CSV settings that keep text exactly: no trimming, nulls as unquoted empty
-# fields, empty strings written quoted ("").
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from hirelens import csv_format
+
 # Reading our own files back: an unquoted empty field is null and a quoted
 # empty field is the empty string.  The null marker is set to a control
 # character that never occurs in the data, so "" is not turned into null.
 CSV_READ_OPTIONS = {
-    "header": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+    **csv_format.FORMAT,
+    **csv_format.RECORDS_SPAN_LINES,
     "nullValue": "\u0001",
-    "multiLine": "true",
     "mode": "PERMISSIVE",
 }
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**csv_format.FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -20,18 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelens import schemas
+from hirelens import csv_format, schemas
 
 
 @dataclass(frozen=True)
 class InputPaths:
-    """Where the four input tables live, and in which file format."""
+    """Where the input tables live, and in which file format."""
 
     rentals: str
     vehicles: str
     locations: str
     renters: str
     fmt: str = "parquet"
+    changes: str | None = None
 
     @classmethod
     def from_folder(cls, folder: str, fmt: str = "parquet") -> "InputPaths":
@@ -43,6 +44,7 @@ class InputPaths:
             locations=f"{folder}/{schemas.LOCATIONS}.{fmt}",
             renters=f"{folder}/{schemas.RENTERS}.{fmt}",
             fmt=fmt,
+            changes=f"{folder}/{schemas.CHANGES}.{fmt}",
         )
 
     def path_of(self, table: str) -> str:
@@ -51,16 +53,15 @@ class InputPaths:
             schemas.VEHICLES: self.vehicles,
             schemas.LOCATIONS: self.locations,
             schemas.RENTERS: self.renters,
+            schemas.CHANGES: self.changes,
         }[table]
 
 
 def _raw_reader(spark: SparkSession, fmt: str):
     reader = spark.read
     if fmt == "csv":
-        # Nulls are empty fields; text keeps its surrounding spaces.
-        reader = (reader.option("header", True)
-                  .option("ignoreLeadingWhiteSpace", False)
-                  .option("ignoreTrailingWhiteSpace", False))
+        # Nulls are empty fields.
+        reader = reader.options(**csv_format.FORMAT, **csv_format.RECORDS_SPAN_LINES)
     return reader
 
 
@@ -119,7 +120,3 @@ def read_table(spark: SparkSession, path: str | list[str], table: str, fmt: str
         else:
             cols.append(F.col(field.name))
     return raw.select(*cols)
-
-
-def read_inputs(spark: SparkSession, paths: InputPaths, tables=schemas.INPUT_TABLES) -> dict[str, DataFrame]:
-    return {t: read_table(spark, paths.path_of(t), t, paths.fmt) for t in tables}
