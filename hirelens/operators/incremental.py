@@ -40,6 +40,7 @@ class StateSpec:
     name: str
     keys: tuple[str, ...]
     merge: Callable[[], list[Column]]
+    schema: str
 
     def combine(self, df: DataFrame) -> DataFrame:
         return df.groupBy(*self.keys).agg(*self.merge())
@@ -51,8 +52,13 @@ def _sum_and_count() -> list[Column]:
 
 
 LOCATION_VEHICLE_STATE = StateSpec("location_vehicle", kpis.PICKUP_KEYS + ("vehicle_id",),
-                                   kpis.merged_partials)
-USER_STATE = StateSpec("user_totals", ("user_id",), _sum_and_count)
+                                   kpis.merged_partials,
+                                   "pickup_state string, pickup_city string, pickup_location bigint, "
+                                   "pickup_location_name string, vehicle_id string, amount_sum double, "
+                                   "n bigint, amount_min double, amount_max double, dur_sum bigint, "
+                                   "dur_n bigint")
+USER_STATE = StateSpec("user_totals", ("user_id",), _sum_and_count,
+                       "user_id string, amount_sum double, n bigint")
 
 
 # -- batch partials -----------------------------------------------------------
@@ -115,10 +121,11 @@ class MergeStore:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.spec.keys]), F.lit(self.buckets)) \
             .cast("int")
 
-    def current(self) -> DataFrame | None:
+    def current(self) -> DataFrame:
+        """The merged state; no rows before a batch brought any."""
         paths = sorted(self._latest().values())
         if not paths:
-            return None
+            return self.spark.createDataFrame([], self.spec.schema)
         return self.spark.read.parquet(*paths)
 
     def apply(self, batch_id: int, batch_state: DataFrame) -> bool:

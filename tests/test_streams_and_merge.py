@@ -237,3 +237,21 @@ def test_single_file_is_merged_in_several_batches(spark, tmp_path):
     batches = [[tuple(r) for r in b.collect()] for b in inc.rental_batches(rentals, f"{tmp_path}/work")]
     assert len(batches) == inc.MERGES and all(batches)
     assert sorted(r for b in batches for r in b) == sorted(rows)
+
+
+def test_merges_start_from_batches_without_usable_rentals(spark, golden, tmp_path):
+    vehicles, locations = golden[schemas.VEHICLES], golden[schemas.LOCATIONS]
+    renters = validity.valid_rows(golden[schemas.RENTERS], validity.CUSTOMER_RENTERS)
+    rentals = golden[schemas.RENTALS]
+    places, users = inc.location_store(spark, str(tmp_path / "l")), inc.user_store(spark, str(tmp_path / "u"))
+    for batch_id, batch in enumerate([rentals.limit(0), rentals.where("rental_id = 'R9'"), rentals]):
+        table = inc.merge_location_batch(places, batch_id, batch, vehicles, locations, str(tmp_path / "kpi"), RUN_DATE)
+        summary = inc.upsert_user_batch(users, batch_id, batch, renters, str(tmp_path / "kpi"), RUN_DATE)
+        assert (table.count(), summary.count()) == ((4, 2) if batch_id == 2 else (0, 0))
+
+
+def test_merge_queries_of_an_empty_rental_table(spark, golden, golden_folder, tmp_path):
+    for name, df in golden.items():
+        (df.limit(0) if name == schemas.RENTALS else df).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert inc.location_kpi_incremental_merge(spark, str(tmp_path), RUN_DATE).count() == 0
+    assert inc.user_summary_upsert(spark, str(tmp_path), RUN_DATE).count() == 0
