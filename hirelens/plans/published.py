@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import schemas
+from hirelens.operators import kpis, validity
 from hirelens.plans import daily, jobs, reports
 from hirelens.plans.daily import RunLayout, new_database_name
 from hirelens.plans.inputs import RunInputs
 from hirelens.session import check_run_date, new_work_dir, apply_plan_settings
 from hirelens.sinks import catalog, files
 from hirelens.sources.tables import InputPaths
+from hirelens.streaming.history import changed_rentals
 
 
 def _setup(spark: SparkSession, folder: str, purpose: str) -> tuple[InputPaths, RunLayout]:
@@ -224,3 +226,21 @@ def revenue_reconciliation(spark: SparkSession, folder: str,
         tables["user_transaction_summary"], tables["overall_transaction_statistics"],
         tables["top_users_by_spending"])
 
+
+def kpi_restatement_report(spark: SparkSession, folder: str, first_date: str | None = None,
+                           second_date: str | None = None) -> DataFrame:
+    """Publish location performance before and after the rental changes and compare both snapshots.
+
+    The dates default to yesterday and today in UTC.
+    """
+    second_date = check_run_date(second_date)
+    first_date = first_date or (dt.date.fromisoformat(second_date) - dt.timedelta(days=1)).isoformat()
+    _, layout = _setup(spark, folder, "kpi_restatement_report")
+    t = RunInputs.from_folder(spark, folder)
+    for run_date, rentals in ((first_date, t.rentals), (second_date, changed_rentals(spark, folder))):
+        table = kpis.location_performance(validity.valid_rows(rentals, validity.FLEET_RENTALS), t.vehicles,
+                                          t.locations, run_date)
+        files.write_date_partitioned(table, files.table_path(layout.kpis, "location_performance"), "execution_date",
+                                     run_date, ("pickup_state", "pickup_city"), keep_date_column=False)
+    return reports.location_restatement(*[
+        jobs.kpi_read_back(spark, layout.kpis, "location_performance", d) for d in (first_date, second_date)])

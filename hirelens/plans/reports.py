@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens import schemas
+from hirelens.functions.money import cents, cents_to_double
 from hirelens.session import check_run_date
 from hirelens.sinks import files
 from hirelens.sinks.paths import path_exists
@@ -194,3 +195,24 @@ def revenue_reconciliation(location: DataFrame, vehicle_type: DataFrame, summary
             == F.coalesce(F.col("overall_transactions"), F.lit(0)))).alias("customer_agrees"),
         (F.col("top_rows") == F.col("found_rows")).alias("top_subset"),
     )
+
+
+def location_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How far each location's figures moved between two snapshots of location performance.
+
+    Rows of both snapshots are stacked and summed per location, so null names
+    match and a location that only one snapshot holds counts as 0 in the other.
+    """
+    def side(df: DataFrame, name: str, other: str) -> DataFrame:
+        return df.select(*schemas.LOCATION_KEYS, cents("total_revenue_at_location").alias(f"revenue_{name}"),
+                         F.col("total_transactions_at_location").alias(f"transactions_{name}"),
+                         F.lit(0.0).alias(f"revenue_{other}"), F.lit(0).cast("bigint").alias(f"transactions_{other}"))
+
+    totals = (side(before, "before", "after").unionByName(side(after, "after", "before"))
+              .groupBy(*schemas.LOCATION_KEYS)
+              .agg(*[F.sum(f"{figure}_{name}").alias(f"{figure}_{name}")
+                     for figure in ("revenue", "transactions") for name in ("before", "after")]))
+    amounts = {"revenue_before": F.col("revenue_before"), "revenue_after": F.col("revenue_after"),
+               "revenue_change": F.col("revenue_after") - F.col("revenue_before")}
+    return totals.select(*schemas.LOCATION_KEYS, *[cents_to_double(amount).alias(name) for name, amount in amounts.items()],
+                         "transactions_before", "transactions_after")

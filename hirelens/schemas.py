@@ -14,6 +14,7 @@ VEHICLES = "fleet_vehicles"
 LOCATIONS = "rental_locations"
 RENTERS = "renters"
 INPUT_TABLES = (RENTALS, VEHICLES, LOCATIONS, RENTERS)
+CHANGES = "rental_changes"  # deliveries of new, corrected and cancelled rentals
 
 
 _TYPES = {
@@ -57,11 +58,16 @@ RENTER_SCHEMA = _schema(
     "phone_number STRING, driver_license_number STRING, driver_license_expiry STRING, "
     "creation_date STRING, is_active INT")
 
+CHANGE_SCHEMA = T.StructType(
+    _schema("change_no BIGINT, batch_id BIGINT, received_at STRING, change_type STRING").fields
+    + RENTAL_SCHEMA.fields)
+
 DECLARED_SCHEMAS: dict[str, T.StructType] = {
     RENTALS: RENTAL_SCHEMA,
     VEHICLES: VEHICLE_SCHEMA,
     LOCATIONS: LOCATION_SCHEMA,
     RENTERS: RENTER_SCHEMA,
+    CHANGES: CHANGE_SCHEMA,
 }
 
 # Which columns a row needs to be kept as valid, per job and input.  The two

@@ -45,14 +45,15 @@ from hirelens.sinks.paths import is_folder, path_exists
 
 @dataclass(frozen=True)
 class StreamSource:
-    """Where rental files arrive and how many files make one micro-batch."""
+    """Where a table's files arrive and how many of them make one micro-batch."""
 
     path: str
     glob: str | None = None
     max_files_per_trigger: int | None = None
+    table: str = schemas.RENTALS
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader, path = spark.readStream.schema(schemas.RENTAL_SCHEMA), self.path
+        reader, path = spark.readStream.schema(schemas.DECLARED_SCHEMAS[self.table]), self.path
         if self.glob and is_folder(spark, f"{path}/{self.glob}"):
             path = f"{path}/{self.glob}"  # a table of several files: its files arrive
         elif self.glob:
@@ -62,9 +63,9 @@ class StreamSource:
         return reader.parquet(path)
 
 
-def table_source(folder: str) -> StreamSource:
-    """The rental table of an input folder, read as a stream."""
-    return StreamSource(folder.rstrip("/"), glob=f"{schemas.RENTALS}.parquet")
+def table_source(folder: str, table: str = schemas.RENTALS) -> StreamSource:
+    """A table of an input folder, read as a stream."""
+    return StreamSource(folder.rstrip("/"), glob=f"{table}.parquet", table=table)
 
 
 def start_until_caught_up(stream_writer, checkpoint: str):
@@ -89,7 +90,9 @@ class UpdateLog:
     current values of the keys it changed.  Every micro-batch is written to
     ``<root>/batch_id=<id>``; writing is an overwrite of that one folder, so
     a micro-batch replayed after a failure rewrites the same rows.  The
-    current table is the newest row per key.
+    current table is the newest row per key: the one of the latest
+    micro-batch, or with the highest ``newest_by`` where the rows carry their
+    own order.
 
     :meth:`compact` folds everything up to the newest micro-batch into
     ``<root>/base/upto=<id>``; later reads take the newest base plus only the
@@ -98,11 +101,12 @@ class UpdateLog:
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...],
-                 schema: T.StructType):
+                 schema: T.StructType, newest_by: str = "batch_id"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self.newest_by = newest_by
 
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
@@ -155,7 +159,7 @@ class UpdateLog:
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+        newest = F.max_by(F.struct(*values), F.col(self.newest_by)).alias("_v")
         if self.keys:
             grouped = rows.groupBy(*self.keys).agg(newest)
         else:
@@ -173,6 +177,13 @@ class UpdateLog:
         self.latest().write.mode("overwrite").parquet(f"{self.root}/base/upto={upto}")
         return upto
 
+    def compact_when_long(self, compact_after: int) -> None:
+        """Compact once ``compact_after`` micro-batches have piled up since the last base."""
+        if path_exists(self.spark, self.root):
+            base, batches = self._listing()
+            if len([b for b in batches if base is None or b > base]) >= compact_after:
+                self.compact()
+
 
 COMPACT_AFTER_BATCHES = 20
 
@@ -206,10 +217,7 @@ def run_update_streams(spark: SparkSession,
     for query in running:
         query.awaitTermination()
     for log in logs:
-        if path_exists(spark, log.root):
-            base, batches = log._listing()
-            if len([b for b in batches if base is None or b > base]) >= compact_after:
-                log.compact()
+        log.compact_when_long(compact_after)
     return logs
 
 

@@ -8,12 +8,12 @@ from collections import Counter
 
 import duckdb
 
-from hirelens.schemas import INPUT_TABLES
+from hirelens.schemas import CHANGES, INPUT_TABLES
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in INPUT_TABLES:
+    for table in (*INPUT_TABLES, CHANGES):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return con
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 import pytest
 
 from hirelens.plans import incremental, published, queries, reference_sql
-from hirelens.streaming import streams
+from hirelens.streaming import history, streams
 from oracle import compare, duck_connection
 
 BATCH = [n for n in reference_sql.names() if hasattr(queries, n)]
 RUN_LEVEL = [n for n in reference_sql.names()
-             if not hasattr(queries, n) and any(hasattr(m, n) for m in (published, incremental, streams))]
+             if not hasattr(queries, n) and any(hasattr(m, n) for m in (published, incremental, streams, history))]
 
 
 def _query(name):
-    for module in (queries, published, incremental, streams):
+    for module in (queries, published, incremental, streams, history):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
