@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import approx, audits, enrich, kpis, validity
+from hirelens.operators import approx, audits, enrich, hires, kpis, renters, validity
 from hirelens.plans.inputs import RunInputs
 from hirelens.session import check_run_date, apply_plan_settings
 from hirelens.sources import checks
@@ -129,6 +129,34 @@ def top_users_by_spending(spark: SparkSession, folder: str, run_date: str | None
                                       check_run_date(run_date))
 
 
+# -- use of the fleet -------------------------------------------------------------------
+
+def vehicle_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of rentals that hold one vehicle at the same time: wrong vehicle ids or return times."""
+    return hires.double_bookings(_inputs(spark, folder).fleet_rentals)
+
+
+def vehicle_utilization_monthly(spark: SparkSession, folder: str, first_month: str = "2024-01",
+                                last_month: str = "2025-12") -> DataFrame:
+    """Share of each month that every registered vehicle was on hire."""
+    t = _inputs(spark, folder)
+    return hires.monthly_utilization(t.fleet_rentals, t.vehicles, first_month, last_month)
+
+
+# -- renters over time ------------------------------------------------------------------
+
+def renter_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Renters scored by how recently, how often and for how much they rent."""
+    t = _inputs(spark, folder)
+    return renters.value_scores(t.customer_rentals, t.valid_renters)
+
+
+def renter_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of renters who rent again, by month of first rental and months since."""
+    t = _inputs(spark, folder)
+    return renters.retention_cohorts(t.customer_rentals, t.valid_renters)
+
+
 # -- audits -------------------------------------------------------------------------
 
 def orphan_rental_audit(spark: SparkSession, folder: str) -> DataFrame:
