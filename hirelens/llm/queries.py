@@ -22,6 +22,7 @@ from hirelens.llm.packing import pack_documents
 from hirelens.llm.passages import repeated_passages
 from hirelens.llm.token_store import read_token_store, write_token_store
 from hirelens.llm.toxicity import learn_weights, score_toxicity
+from hirelens.llm.whitening import whiten
 from hirelens.session import new_work_dir
 
 TOXIC_SCORE = 0.7  # documents from this score on count as toxic
@@ -102,3 +103,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of the documents that stand in several of them."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's whitened coordinates on the eight strongest components."""
+    return whiten(_table(spark, folder, "embeddings"), components=8, scale=1024, shift=100000)
