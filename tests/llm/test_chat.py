@@ -57,7 +57,7 @@ def test_other_templates(spark):
     row = examples.select(template.turns(F.col("formatted")).alias("turns")).first()
     assert [tuple(t) for t in row.turns] == [("assistant", "a[end]<turn>b{of}")]
     with pytest.raises(ValueError):
-        Template("<s>", "</s>", "<e>")
+        Template("<|", "|>", "~~")
 
 
 def test_plan_has_no_python(spark):
