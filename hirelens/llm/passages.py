@@ -2,8 +2,11 @@
 
 Word runs find what is copied word for word, wherever it starts and across line
 breaks.  Of every ``RUN_WORDS`` words, at least one short sequence is chosen by
-its hash alone, so copies choose the same ones.  Where documents meet in one,
-the words on both sides are compared until they differ.
+its hash alone, so copies choose the same ones.  First only the hashes are
+counted, which leaves a compact filter of the sequences that several documents
+hold.  Their places are then shuffled with the words on both sides, and every
+run of ``RUN_WORDS`` words around a sequence that another document holds too is
+copied.
 
 Paragraphs find what is copied with small changes.  A text is cut into paragraphs at its line breaks and, since a copied passage
 may stand inside a line, also after sentences whose last two words hash to an
@@ -40,6 +43,8 @@ PASSAGE_WORDS = 30
 RUN_WORDS, SEED_WORDS = 20, 10  # copied runs of so many words are found, by sequences of so many
 REACH = RUN_WORDS - SEED_WORDS  # words compared on each side of a sequence
 BAND_VALUES = 3  # fewer let paragraphs meet that have little in common, and chains of them join up
+FILTER_BITS = 1 << 28  # size of the filter of repeated sequences
+BITMAP_BITS = 1 << 15  # bits of one bitmap of Spark's
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -188,66 +193,121 @@ def chosen_places(words) -> np.ndarray:
     return np.flatnonzero((hashes == _slide(least, REACH + 1, np.maximum)) & (hashes != most))
 
 
-def _copied_runs(rows: DataFrame) -> DataFrame:
-    """Word runs that an earlier document holds too (``removed``), and their first copies."""
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _is_set(bits: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+    at = sequences & np.uint64(FILTER_BITS - 1)
+    return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _repeated_sequences(rows: DataFrame) -> np.ndarray:
+    """Bits, by hash, of the chosen sequences that stand at several places.
+
+    Their number is fixed.  With so many repeated sequences that most bits are
+    set they let more places through, which costs shuffle but changes no result.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, stop in slices(batch.column("text"), 2 << 20):
-                part = batch.slice(begin, stop - begin)
-                words = find_words(*flatten(_lower(part.column("text"))))
+                words = find_words(*flatten(_lower(batch.column("text").slice(begin, stop - begin))))
                 at = chosen_places(words)
-                own = np.searchsorted(words.first, at, "right") - 1
-                beside = at[:, None] + np.append(np.arange(-REACH, 0), np.arange(SEED_WORDS, SEED_WORDS + REACH))
-                inside = (beside >= words.first[own][:, None]) & (beside < words.first[own + 1][:, None])
-                short = np.maximum(words.hashes.astype(np.uint16), 1)  # 0 stands for no word
-                around = np.where(inside, short[np.where(inside, beside, 0)], 0).astype(np.uint16) if len(at) \
-                    else np.zeros((0, 2 * REACH), np.uint16)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingle_hashes(words.hashes, SEED_WORDS)[at].view(np.int64)),
-                     part.column("key").take(pa.array(own)), part.column("document").take(pa.array(own)),
-                     pa.array((at - words.first[own]).astype(np.int32)),
-                     binary_array(around.ravel(), np.arange(len(at) + 1) * 2 * REACH)],
-                    ["seed", "key", "document", "place", "around"])
+                hashes, places = np.unique(shingle_hashes(words.hashes, SEED_WORDS)[at], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(places)], ["seed", "places"])
+
+    slot = F.col("seed").bitwiseAND(F.lit(FILTER_BITS - 1))
+    found = rows.mapInArrow(count, "seed bigint, places bigint").groupBy("seed").agg(F.sum("places").alias("places")) \
+        .where("places > 1").select(F.floor(slot / BITMAP_BITS).alias("bitmap"), (slot % BITMAP_BITS).alias("bit")) \
+        .groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bits = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in found.toLocalIterator():
+        bits[row.bitmap] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
+def _shared_windows(table: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Copied runs around equal sequences, sorted by document, and the rows that were first with some run.
+
+    A run of ``RUN_WORDS`` words around a sequence has one of ``REACH + 1``
+    alignments.  For each, places with equal words share a number; the first
+    document with it keeps its words, in others they are removed.
+    """
+    seed, document, place = (table[c].to_numpy() for c in ("seed", "document", "place"))
+    around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint16).reshape(-1, 2 * REACH)
+    rng = np.random.default_rng(17)
+    factors = rng.integers(1, 1 << 62, 2 * REACH).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+    none = np.zeros((len(seed), 1), np.uint64)
+    total = np.hstack([none, np.cumsum(mix(around * factors), axis=1, dtype=np.uint64)])
+    missing = np.hstack([none, np.cumsum(around == 0, axis=1, dtype=np.uint64)])
+    removed, kept = (np.full((2, len(seed)), -1) for _ in range(2))  # words before and after the sequence
+    origin, first_holder = np.arange(len(seed)), np.zeros(len(seed), bool)
+    for before in range(REACH + 1):
+        first, stop = REACH - before, 2 * REACH - before
+        inside = np.flatnonzero(missing[:, stop] == missing[:, first])
+        if not len(inside):
+            continue
+        numbers = mix(total[inside, stop] - total[inside, first] + seed[inside].view(np.uint64))
+        order = np.argsort(numbers, kind="stable")
+        at, numbers = inside[order], numbers[order]
+        starts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
+        sizes = np.diff(np.append(starts, len(at)))
+        earliest = np.repeat(at[starts], sizes)
+        first_holder[at[starts]] = True
+        shared = document[earliest] != np.repeat(document[at[starts + sizes - 1]], sizes)
+        own = document[at] == document[earliest]
+        for extent, chosen in ((removed, shared & ~own), (kept, shared & own)):
+            extent[0, at[chosen]] = before
+            extent[1, at[chosen]] = np.maximum(extent[1, at[chosen]], REACH - before)
+        origin[at[shared & ~own]] = earliest[shared & ~own]
+    gone, stays = np.flatnonzero(removed[0] >= 0), np.flatnonzero(kept[0] >= 0)
+    own = np.append(gone, stays)
+    before, after = np.hstack([removed[:, gone], kept[:, stays]])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(document[own]), table["key"].take(pa.array(own)).combine_chunks(),
+         pa.array(place[own].astype(np.int64) - before), pa.array(before + after + SEED_WORDS), pa.array(seed[own]),
+         table["key"].take(pa.array(np.append(origin[gone], stays))).combine_chunks(),
+         pa.array(np.arange(len(own)) < len(gone))],
+        ["document", "key", "first_word", "words", "class_id", "first_in", "removed"]), np.flatnonzero(first_holder)
+
+
+def _copied_runs(rows: DataFrame) -> DataFrame:
+    """Word runs that an earlier document holds too (``removed``), and their first copies.
+
+    The places of a sequence are read in order of their documents.  Of those
+    behind it, a task keeps the ones whose surroundings differ, so copies take
+    no memory.
+    """
+    repeated = rows.sparkSession.sparkContext.broadcast(_repeated_sequences(rows))
+    kind = rows.schema["key"].dataType.simpleString()
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (b.slice(begin, stop - begin) for b in batches for begin, stop in slices(b.column("text"), 2 << 20)):
+            words = find_words(*flatten(_lower(part.column("text"))))
+            at = chosen_places(words)
+            seeds = shingle_hashes(words.hashes, SEED_WORDS)[at]
+            some = _is_set(repeated.value, seeds)
+            at, seeds = at[some], seeds[some]
+            own = np.searchsorted(words.first, at, "right") - 1
+            beside = at[:, None] + np.append(np.arange(-REACH, 0), np.arange(SEED_WORDS, SEED_WORDS + REACH))
+            inside = (beside >= words.first[own][:, None]) & (beside < words.first[own + 1][:, None])
+            short = np.append(np.maximum(words.hashes.astype(np.uint16), 1), np.uint16(0))  # 0 stands for no word
+            around = short[np.where(inside, beside, len(short) - 1)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(seeds.view(np.int64)), part.column("key").take(pa.array(own)),
+                 part.column("document").take(pa.array(own)), pa.array((at - words.first[own]).astype(np.int32)),
+                 binary_array(around.ravel(), np.arange(len(at) + 1) * 2 * REACH)],
+                ["seed", "key", "document", "place", "around"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare each place with the first and the last two before it that hold the same sequence."""
-        waiting = None
+        waiting = None  # rows of the last sequence so far that later ones may equal
         for batch in batches:
             if not len(batch):
                 continue
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([waiting, table]).combine_chunks() if waiting is not None else table
-            seed, document, place = (table[c].to_numpy() for c in ("seed", "document", "place"))
-            around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint16).reshape(-1, 2 * REACH)
-            new = np.append(True, seed[1:] != seed[:-1])
-            first = np.flatnonzero(new)[np.cumsum(new) - 1]
-            rows_ = np.arange(len(seed))
-            copied, whole, found = np.zeros(len(seed), bool), np.zeros(len(seed), bool), []
-            for earlier in (first, rows_ - 1, rows_ - 2):
-                later = np.flatnonzero((earlier >= first) & (document[earlier] != document) & ~whole)
-                other = earlier[later]
-                same = (around[later] == around[other]) & (around[later] != 0)
-                before = np.logical_and.accumulate(same[:, REACH - 1::-1], 1).sum(1)
-                after = np.logical_and.accumulate(same[:, REACH:], 1).sum(1)
-                long = before + after >= REACH
-                copied[later[long]] = True
-                whole[later[before + after == 2 * REACH]] = True
-                found.append(np.stack([later, other, before, after])[:, long])
-            later, other, before, after = np.concatenate(found, 1)
-            stays = ~copied[other]
-            kept = np.unique(np.stack([other, before, after])[:, stays], axis=1)
-            own = np.append(later, kept[0])
-            before, after = np.append(before, kept[1]), np.append(after, kept[2])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(document[own]), table["key"].take(pa.array(own)).combine_chunks(),
-                 pa.array(place[own].astype(np.int64) - before), pa.array(before + after + SEED_WORDS), pa.array(seed[own]),
-                 table["key"].take(pa.array(np.append(other, kept[0]))).combine_chunks(),
-                 pa.array(np.arange(len(own)) < len(later))],
-                ["document", "key", "first_word", "words", "class_id", "first_in", "removed"])
-            waiting = table.take(pa.array(np.unique([first[-1], max(first[-1], len(seed) - 2), len(seed) - 1])))
+            found, first = _shared_windows(table)
+            yield found
+            seeds = table["seed"].to_numpy()
+            waiting = table.take(pa.array(first[seeds[first] == seeds[-1]]))
 
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(choose, f"seed bigint, key {kind}, document bigint, place int, around binary") \
+    return rows.mapInArrow(places, f"seed bigint, key {kind}, document bigint, place int, around binary") \
         .repartition("seed").sortWithinPartitions("seed", "key", "document", "place") \
         .mapInArrow(compare, f"document bigint, key {kind}, first_word bigint, words bigint, class_id bigint, "
                              f"first_in {kind}, removed boolean")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -165,3 +166,25 @@ def test_components_of_chains_and_stars(spark):
     links = spark.createDataFrame(chain + star + star[:5] + [(2000, 2000)], "a bigint, b bigint").repartition(7)
     roots = {r.node: r.root for r in connected_components(links).collect()}
     assert roots == {i: 0 for i in range(301)} | {i: 1000 for i in range(1000, 1300)} | {2000: 2000}
+
+
+@pytest.mark.parametrize("batch", [10000, 3])
+def test_copied_runs_equal_brute_force(spark, make_docs, batch):
+    """Runs of 20 words that two documents hold, around a phrase that all of them hold; also in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    rng = np.random.default_rng(16)
+    phrase = _prose(rng, 12).replace(".", "")
+    shared = [f"{_prose(rng, 25)} {phrase} {_prose(rng, 25)}".replace(".", "") for _ in range(6)]
+    texts = [f"{_prose(rng, 30 + n)} {shared[n % 6]} {_prose(rng, 30)}".replace(".", "") for n in range(18)]
+    texts += [f"{_prose(rng, 30)} {phrase} {_prose(rng, 30)}".replace(".", "") for _ in range(12)]
+    words = [t.split() for t in texts]
+    holders = {}
+    for n, own in enumerate(words):
+        for at in range(len(own) - 19):
+            holders.setdefault(tuple(own[at:at + 20]), []).append((n, at))
+    want = {(n, at + k) for places in holders.values() for n, at in places if n != places[0][0] for k in range(20)}
+    rows = make_docs(texts).selectExpr("doc_id AS key", "text", "xxhash64(doc_id, text) AS document")
+    found = passages._copied_runs(rows).where("removed").collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r.key, r.first_word + k) for r in found for k in range(r.words)} == want and len(want) > 600
+    assert all(r.first_in < r.key for r in found)
