@@ -4,7 +4,9 @@ A page is a row of words and tags.  Words score for the article and most tags
 score against it; one linear scan finds the contiguous region with the highest
 total.  Elements that are never article text (menus, adverts, forms, reader
 comments and the like, by element name, class, id or role) count as one tag
-each, and their words are left out wherever they stand.
+each, and their words are left out wherever they stand.  Within an article
+element every other tag costs next to nothing and link text counts as text, so
+an article may begin or end with a list, a table, a caption or a link.
 
 The scores are log-odds learned from labelled pages: pages whose markup names
 its one article element.  A small prior keeps every score defined when a table
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABELLED_PAGES = 2_000  # pages that the scores are learned from, at most
+INNER_TAG = -0.01  # score of a tag within an article element
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td
@@ -40,6 +43,9 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb
 consent contentinfo cookie cookies copyright disqus footer login menu modal nav navbar navigation newsletter notice
 notices pager pagination popup promo promotion related replies responses search share sharing sidebar signup social
 sponsor sponsored subscribe subscription toolbar widget""".split())
+# Elements that hold an article's own text: there, "market share" is no share button.
+TEXT_ELEMENTS = frozenset("""blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th
+thead tr ul""".split())
 # These introduce an article when they stand in it, and a site elsewhere.
 HEADER_WORDS = frozenset("header masthead".split())
 
@@ -77,6 +83,8 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if not attributes:
         return False
     words = {w.lower() for marks in _MARKS.findall(attributes) for w in _PARTS.findall(marks)}
+    if in_article and name in TEXT_ELEMENTS:
+        return bool(words) and words <= ASIDE_WORDS or bool(_HIDDEN.search(attributes))
     return bool(words & ASIDE_WORDS) or (not in_article and bool(words & HEADER_WORDS)) \
         or bool(_HIDDEN.search(attributes))
 
@@ -149,13 +157,20 @@ def read_page(html: str) -> Page:
     return page
 
 
+def score_of(item: Item, scores: dict[str, float]) -> float:
+    """What an item adds to its region."""
+    if not item.labelled:
+        return scores.get(item.kind, scores["other"]) * item.words
+    return scores["word"] * item.words if item.text else INNER_TAG
+
+
 def best_region(items: list[Item], scores: dict[str, float]) -> tuple[int, int]:
     """(first, stop) of the contiguous items with the highest total score; empty if none is above 0."""
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for place, item in enumerate(items):
         if total <= 0:
             total, start = 0.0, place
-        total += scores.get(item.kind, scores["other"]) * item.words
+        total += score_of(item, scores)
         if total > best:
             best, region = total, (start, place + 1)
     return region
@@ -179,7 +194,10 @@ def learn_scores(pages: DataFrame, html: str = "html", most: int = LABELLED_PAGE
     """Log-odds of each kind of item standing in an article, from at most ``most`` labelled pages."""
     column = F.col(html)
     labelled = pages.where(column.contains("<article") & column.contains("</article")) \
-        .select(column.alias("html")).orderBy(F.xxhash64("html")).limit(most)
+        .select(F.xxhash64(column).alias("hash"), column.alias("html"))
+    # Hashes choose the pages, so only the chosen ones leave their tasks, each once.
+    last = labelled.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    labelled = labelled.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[tuple[str, bool]] = Counter()

@@ -136,6 +136,36 @@ def test_main_text_of_pages(spark):
     assert texts == {1: "Head & line\nFirst paragraph of some words.\nSecond 1 < 2.", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("edge, text", [
+    ("<ul><li>Salt</li><li>Two eggs</li></ul>", "Salt\nTwo eggs"),
+    ("<table><tr><th>Year</th><td>2020</td></tr></table>", "Year\n2020"),
+    ("<figure><img src=a.png><figcaption>A harbour</figcaption></figure>", "A harbour"),
+    ("<p><a href=/more>Full report</a></p>", "Full report"),
+    ("<p class='market share'>Shares rose.</p>", "Shares rose."),
+    ("<div class=ad>Buy</div><p>End.</p>", "End."), ("<p class=ad>Buy</p><p>End.</p>", "End.")])
+def test_articles_keep_their_edges(spark, edge, text):
+    body = "<p>Some words of an article that goes on for a while.</p>"
+    rest = "Some words of an article that goes on for a while."
+    menu, foot = "<nav><ul><li><a href=/>Home</a></ul></nav><article>", "</article><footer>Foot</footer>"
+    plain = [(n, f"{menu}{body * 20}{foot}") for n in range(2, 30)]
+    pages = spark.createDataFrame([(0, menu + edge + body + foot), (1, menu + body + edge + foot), *plain],
+                                  "page_id int, html string")
+    texts = {r.page_id: r.text for r in html_text.extract_main_text(pages).collect()}
+    assert (texts[0], texts[1]) == (f"{text}\n{rest}", f"{rest}\n{text}")
+    assert texts[2] == "\n".join([rest] * 20)
+
+
+def test_best_region_equals_brute_force():
+    rng = np.random.default_rng(21)
+    scores = {"word": 0.5, "p": -0.7, "other": -1.3}
+    for _ in range(200):
+        items = [html_text.Item(str(rng.choice(["word", "p", "div"])), words=1) for _ in range(rng.integers(0, 15))]
+        totals = np.append(0, np.cumsum([scores.get(i.kind, scores["other"]) for i in items]))
+        first, stop = html_text.best_region(items, scores)
+        best = max(totals[b] - totals[a] for a in range(len(totals)) for b in range(a, len(totals)))
+        assert totals[stop] - totals[first] == pytest.approx(best)
+
+
 def test_vector_searches(spark):
     rng = np.random.default_rng(8)
     values = rng.normal(size=(600, 8)).round(3)
