@@ -36,7 +36,7 @@ from hirelens.llm.buffers import binary_array, find_words, flatten, mix, shingle
 from hirelens.llm.components import connected_components
 from hirelens.llm.ngram_join import _lower
 from hirelens.llm.similar import SHINGLE_WORDS, verify_groups
-from hirelens.llm.staging import stage
+from hirelens.llm.staging import stage, unused_name
 
 LEAST_WORDS = 6  # shorter paragraphs are not compared; they go with their neighbours
 PASSAGE_WORDS = 30
@@ -450,10 +450,9 @@ def remove_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", t
             return "".join([*parts, body[at:]])
         return texts.combine(spans, without)
 
-    names = docs.columns
-    marked = docs.withColumn("document key", F.xxhash64(F.col(key), F.coalesce(F.col(text), F.lit("")))) \
-        .join(spans.withColumnRenamed("document", "document key").withColumnRenamed("spans", "document spans"),
-              "document key", "left")
-    changed = marked.where("`document spans` IS NOT NULL").withColumn(text, cut(F.col(text), F.col("document spans")))
-    return marked.where("`document spans` IS NULL").select(*[F.col(f"`{n}`") for n in names]) \
-        .union(changed.select(*[F.col(f"`{n}`") for n in names]))
+    names = [F.col(f"`{n}`") for n in docs.columns]
+    key_name, spans_name = unused_name(docs, "document key"), unused_name(docs, "document spans")
+    marked = docs.withColumn(key_name, F.xxhash64(F.col(key), F.coalesce(F.col(text), F.lit("")))) \
+        .join(spans.withColumnsRenamed({"document": key_name, "spans": spans_name}), key_name, "left")
+    changed = marked.where(F.col(spans_name).isNotNull()).withColumn(text, cut(F.col(text), F.col(spans_name)))
+    return marked.where(F.col(spans_name).isNull()).select(*names).union(changed.select(*names))

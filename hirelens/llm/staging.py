@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared work folder."""
+"""Intermediate tables in the cluster's shared work folder, and names for added columns."""
 
 from __future__ import annotations
 
@@ -16,3 +16,11 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -218,3 +218,20 @@ def test_copied_runs_equal_brute_force(spark, make_docs, batch):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert {(r.key, r.first_word + k) for r in found for k in range(r.words)} == want and len(want) > 600
     assert all(r.first_in < r.key for r in found)
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path):
+    rng = np.random.default_rng(22)
+    passage = _prose(rng, 70)
+    texts = [_prose(rng, 60), None, "", f"{_prose(rng, 40)}\n{passage}", f"{_prose(rng, 40)}\n{passage}"]
+    names = ["row key", "Toxicity Score", "document key", "document spans", "class_id", "links"]
+    schema = "doc_id bigint, text string, n_chars bigint, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame([(n, t, len(t or ""), *[f"{c} {n}" for c in names]) for n, t in enumerate(texts)], schema)
+    spark.createDataFrame([(0, 0), (3, 0)], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for name, step in corpus_pipeline.STAGES[:-1]:
+        left = step(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns, name
+        rows = {r.doc_id: r for r in left.collect()}
+        assert len(rows) == 5 and all(tuple(r)[3:] == tuple(f"{c} {n}" for c in names) for n, r in rows.items()), name
+        assert left.where("text IS NULL").count() == 1
+    assert passage in rows[3].text and passage not in rows[4].text
