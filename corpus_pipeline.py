@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame.  ``docs`` has
 the columns of ``documents``, and so has the result of every stage but the
-last; the folder holds the other tables.  ``run`` writes each stage's result
+last; the folder holds the other tables.  Rows with null or empty text and
+repeated ids pass every stage, other columns stay whatever their names, and an
+empty table gives an empty result.  ``run`` writes each stage's result
 below the shared work folder and reads it back for the next one.
 """
 
@@ -10,31 +12,36 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.ngram_join import near_duplicates
 from hirelens.llm.packing import pack_documents
 from hirelens.llm.passages import remove_passages, repeated_passages
-from hirelens.llm.staging import stage
+from hirelens.llm.staging import stage, unused_name
 from hirelens.llm.toxicity import learn_weights, score_toxicity
 
 TOXIC_SCORE = 0.7
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity, learned from the labels, is below TOXIC_SCORE."""
     weights = learn_weights(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
-    return score_toxicity(docs, weights, into="toxicity score").where(F.col("toxicity score") < TOXIC_SCORE) \
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    score = unused_name(docs, "toxicity score")
+    return score_toxicity(docs, weights, into=score).where(F.col(score) < TOXIC_SCORE).select(*_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate class: the one with the smallest id; repeated rows stay once."""
     # An id may stand for several texts, of which only the near copies go.
-    keyed = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    others = near_duplicates(keyed, key="row_key").where("row_key != class_id").select("row_key").distinct()
-    return keyed.join(others, "row_key", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    key = unused_name(docs, "row key")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    others = near_duplicates(keyed, key=key).where(F.col(key) != F.col("class_id")).select(key).distinct()
+    return keyed.join(others, key, "left_anti").dropDuplicates(["doc_id", "text"]).select(*_columns(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
