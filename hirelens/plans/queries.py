@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import approx, audits, enrich, hires, kpis, renters, validity
+from hirelens.operators import (accounts, approx, audits, charges, demand, enrich, hires, kpis, registry, renters,
+                                revenue, stock, validity)
 from hirelens.plans.inputs import RunInputs
-from hirelens.session import check_run_date, apply_plan_settings
+from hirelens.session import apply_plan_settings, check_run_date, stage
 from hirelens.sources import checks
 from hirelens.sources.tables import InputPaths
 
@@ -129,6 +130,11 @@ def top_users_by_spending(spark: SparkSession, folder: str, run_date: str | None
                                       check_run_date(run_date))
 
 
+def monthly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue in total, by state and by location, with the change on the year before."""
+    return revenue.monthly_revenue(fleet_rental_facts(spark, folder))
+
+
 # -- use of the fleet -------------------------------------------------------------------
 
 def vehicle_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,6 +149,28 @@ def vehicle_utilization_monthly(spark: SparkSession, folder: str, first_month: s
     return hires.monthly_utilization(t.fleet_rentals, t.vehicles, first_month, last_month)
 
 
+def location_vehicle_stock_daily(spark: SparkSession, folder: str, first_day: str = "2024-01-01",
+                                 last_day: str = "2025-12-31") -> DataFrame:
+    """Vehicles standing at each location at the end of each day, to plan transfers."""
+    t = _inputs(spark, folder)
+    return stock.standing_vehicles(t.fleet_rentals, t.vehicles, t.locations, first_day, last_day)
+
+
+def location_demand_forecast(spark: SparkSession, folder: str, first_day: str = "2024-01-01",
+                             forecast_start: str = "2025-12-04") -> DataFrame:
+    """Rentals to expect at each location on each of the next 28 days, to plan vehicles and staff."""
+    t = _inputs(spark, folder)
+    daily = stage(demand.daily_rentals(t.rentals), "daily_rentals")
+    return demand.forecast_demand(daily, t.locations, first_day, forecast_start)
+
+
+def rental_vehicle_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rental with the vehicle type registered when it started, from a stored vehicle history."""
+    t = _inputs(spark, folder)
+    periods = stage(registry.vehicle_periods(t.vehicles), "vehicle_periods")
+    return registry.rentals_with_vehicle_record(t.fleet_rentals, periods)
+
+
 # -- renters over time ------------------------------------------------------------------
 
 def renter_value_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,6 +185,12 @@ def renter_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return renters.retention_cohorts(t.customer_rentals, t.valid_renters)
 
 
+def linked_renter_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts grouped by shared licence, email or phone number: duplicates and key customers."""
+    t = _inputs(spark, folder)
+    return accounts.linked_accounts(t.customer_rentals, t.valid_renters)
+
+
 # -- audits -------------------------------------------------------------------------
 
 def orphan_rental_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,6 +208,12 @@ def duplicate_rental_ids(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_rental_ids(_inputs(spark, folder).rentals)
 
 
+def unusual_rental_charges(spark: SparkSession, folder: str, factor: float = 1.5) -> DataFrame:
+    """Rentals charged far more or less than others of the same vehicle type and length."""
+    t = _inputs(spark, folder)
+    return charges.unusual_charges(t.fleet_rentals, t.vehicles, factor)
+
+
 def rental_anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = _inputs(spark, folder)
     return audits.rental_anomaly_counts(t.rentals, t.vehicles, t.locations, t.renters)
