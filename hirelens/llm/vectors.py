@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TILE_VECTORS, TILE_QUERIES = 1 << 15, 1 << 12
+MULTIPLIED_QUERIES = 256  # a matrix of their scores for a full tile takes 64 MB
 MERGED_LISTS = 32
 _EXACT = 2.0 ** 53
 MATCH_DDL = "query_id bigint, vec_id bigint, score {}, list bigint"
@@ -57,7 +58,7 @@ def matrices(column: pa.ChunkedArray) -> list[tuple[int, np.ndarray, np.ndarray]
 def best_of_tile(query_ids, queries, ids, vectors, count: int):
     """Per query the ``count`` best of the vectors by inner product, ties to smaller ids, not itself.
 
-    Returns (query row, id, score) arrays.  One matrix product ranks the tile;
+    Returns (query row, id, score) arrays.  Matrix products rank the tile;
     scores near the last place are then taken again pair by pair, so that
     equal vectors have equal scores wherever they stand.
     """
@@ -65,25 +66,24 @@ def best_of_tile(query_ids, queries, ids, vectors, count: int):
     ids, vectors = ids[order], vectors[order]
     whole = vectors.dtype.kind == "i"
     high = np.abs(queries.astype(float)).max(initial=0) * np.abs(vectors.astype(float)).max(initial=0)
-    if whole and high * queries.shape[1] >= _EXACT:  # beyond exact doubles: Python integers
-        queries, vectors = queries.astype(object), vectors.astype(object)
-        products = queries @ vectors.T
-        least = np.iinfo(np.int64)
-        products = np.clip(products, least.min, least.max).astype(np.int64)
-        slack = 0
-    else:
-        products = queries.astype(float) @ vectors.T.astype(float)
-        slack = 0 if whole else high * queries.shape[1] * 1e-14
+    beyond = whole and high * queries.shape[1] >= _EXACT  # exact doubles don't reach: Python integers
+    slack = 0 if whole else high * queries.shape[1] * 1e-14
+    columns = vectors.T.astype(object if beyond else float)
     own = np.searchsorted(ids, query_ids, "right") - np.searchsorted(ids, query_ids, "left")
     found = []
-    for row, scores in enumerate(products):
-        wanted = min(count + int(own[row]), len(ids))
-        last = np.partition(scores, len(ids) - wanted)[len(ids) - wanted]
-        near = np.flatnonzero(scores >= last - slack)
-        near = near[ids[near] != query_ids[row]]
-        exact = scores[near] if whole else (vectors[near] * queries[row]).sum(axis=1)
-        top = near[best := np.argsort(-exact, kind="stable")[:count]]
-        found.append((np.full(len(top), row), ids[top], exact[best]))
+    for begin in range(0, len(queries), MULTIPLIED_QUERIES):
+        products = queries[begin:begin + MULTIPLIED_QUERIES].astype(columns.dtype) @ columns
+        if beyond:
+            least = np.iinfo(np.int64)
+            products = np.clip(products, least.min, least.max).astype(np.int64)
+        for row, scores in enumerate(products, begin):
+            wanted = min(count + int(own[row]), len(ids))
+            last = np.partition(scores, len(ids) - wanted)[len(ids) - wanted]
+            near = np.flatnonzero(scores >= last - slack)
+            near = near[ids[near] != query_ids[row]]
+            exact = scores[near] if whole else (vectors[near] * queries[row]).sum(axis=1)
+            top = near[best := np.argsort(-exact, kind="stable")[:count]]
+            found.append((np.full(len(top), row), ids[top], exact[best]))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
