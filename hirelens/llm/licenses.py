@@ -9,7 +9,7 @@ only reach the share if it holds one of the template's first few words
 words are left after the first one met (positional filter).  What passes is
 counted exactly, so the filters lose nothing.
 
-Set phrases are found besides, as words that stand one after another.
+Set phrases and short templates are found besides, as words that stand one after another.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ TEMPLATES = {
     "you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl",
+    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc",
     "Licensed under CC BY 4.0": "cc",
 }
+SHORT_WORDS = 10  # templates of fewer words hold too little to go by a share: they have to stand word for word
 BLOCK_WORDS = 32  # at least; blocks start every half block, so every run of half their words lies in one
 
 
@@ -92,11 +94,13 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", shar
     ``first_word`` and ``last_word`` (their smallest and largest start, else
     null), ``base_labels``, ``labels`` (templates too; both distinct, sorted,
     joined by commas) and ``score``, the largest share of a template found, 1
-    with a phrase, 0 if none reaches ``share``.  Null reads as the empty text.
+    with a phrase or a short template, 0 if none reaches ``share``.  Null reads as the empty text.
     Only the key and text columns are read.
     """
-    sought = [(np.array(_words(p)), label) for p, label in phrases.items()]
-    sets = [(np.unique(_words(t)), max(BLOCK_WORDS // 2, len(_words(t))), label) for t, label in templates.items()]
+    sought = [(_words(p), label, True) for p, label in phrases.items()] \
+        + [(words, label, False) for t, label in templates.items() if len(words := _words(t)) < SHORT_WORDS]
+    sets = [(np.unique(_words(t)), max(BLOCK_WORDS // 2, len(_words(t))), label) for t, label in templates.items()
+            if len(_words(t)) >= SHORT_WORDS]
     counts = word_counts(docs, np.concatenate([s for s, _, _ in sets]), text) if sets else {}
     ordered = [(np.array(sorted(s.tolist(), key=lambda w: (counts.get(w, 0), w)), np.uint64), half, label)
                for s, half, label in sets]
@@ -111,20 +115,22 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", shar
                 count, score = np.zeros(size, np.int64), np.zeros(size)
                 first, last = np.full(size, np.iinfo(np.int64).max), np.full(size, -1)
                 base, labels = [set() for _ in range(size)], [set() for _ in range(size)]
-                for phrase, label in sought:
+                for phrase, label, is_base in sought:
                     at = np.flatnonzero(words.hashes[:max(0, len(words.hashes) - len(phrase) + 1)] == phrase[0])
                     for step in range(1, len(phrase)):
                         at = at[words.hashes[at + step] == phrase[step]]
                     doc = _documents(words, at)
                     inside = at + len(phrase) <= words.first[doc + 1]
                     at, doc = at[inside], doc[inside]
-                    np.add.at(count, doc, 1)
-                    np.minimum.at(first, doc, at - words.first[doc])
-                    np.maximum.at(last, doc, at - words.first[doc])
                     score[doc] = 1.0
                     for d in np.unique(doc).tolist():
-                        base[d].add(label)
                         labels[d].add(label)
+                        if is_base:
+                            base[d].add(label)
+                    if is_base:
+                        np.add.at(count, doc, 1)
+                        np.minimum.at(first, doc, at - words.first[doc])
+                        np.maximum.at(last, doc, at - words.first[doc])
                 for template, half, label in ordered:
                     for d, held in _blocks_with(words, template, half, share):
                         labels[d].add(label)
