@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from hirelens.llm.ngram_join import near_duplicates
 from hirelens.llm.packing import pack_documents
 from hirelens.llm.passages import remove_passages, repeated_passages
-from hirelens.llm.staging import stage, unused_name
+from hirelens.llm.columns import unused_name
+from hirelens.session import stage
 from hirelens.llm.toxicity import learn_weights, score_toxicity
 
 TOXIC_SCORE = 0.7

@@ -1,17 +1,20 @@
-"""Near-duplicate documents by MinHash banding and exact verification.
+"""Near-duplicate documents by a MinHash LSH forest and exact verification.
 
-Each document's word shingles give a MinHash signature, cut into bands of equal
-length, and documents that agree in a whole band are candidates.  The longer
-the bands, the fewer the candidates; their length is the greatest with which a
-pair at the similarity threshold meets in some band with the target probability.
+Each tree of the forest gives a text a label, a row of MinHash values of its
+word shingles.  The texts of a tree form a prefix trie: those whose labels
+begin alike stand below one node.  Texts first meet if a long prefix is equal in
+some tree, which few but similar ones share.  Those that meet are verified by
+their exact Jaccard similarity, and the similarities of the links found tell
+how many links of that kind the prefix lets meet.  While that share is below
+the target, the prefix is shortened by one value and more texts meet.
 
 Documents with the same words are joined first and count as copies of one
-text, so a text with many copies is compared once.  Candidates are verified by
-their exact Jaccard similarity.
+text, so a text with many copies is compared once.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -21,28 +24,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.buffers import find_words, flatten, mix, shingle_hashes, slices
-from hirelens.llm.components import connected_components
+from hirelens.llm.buffers import find_words, flatten, shingle_hashes, slices
+from hirelens.operators.components import connected_components
 from hirelens.llm.similar import SHINGLE_WORDS, verify_groups
-from hirelens.llm.staging import stage
+from hirelens.session import stage
 
-BANDS, LONGEST = 24, 10
+TREES, LABEL_VALUES = 24, 7
+VALUE_BYTES = 2  # the lower half of a MinHash value; equal halves of different values only add candidates
 _SMALL_BATCH = 512 << 10  # text whose shingles stay in the processor's cache
 
 
-def band_length(threshold: float, recall: float, bands: int = BANDS) -> int:
-    """Longest band with which a pair at the threshold meets in some band often enough."""
-    length = LONGEST
-    while length > 1 and 1 - (1 - threshold ** length) ** bands < recall:
-        length -= 1
-    return length
+def meeting_chance(similarity: np.ndarray, length: int, trees: int = TREES) -> np.ndarray:
+    """Probability that two texts share a prefix of ``length`` values in some tree."""
+    return 1 - (1 - similarity ** length) ** trees
 
 
-def band_hashes(words, bands: int, length: int) -> np.ndarray:
-    """Per document with words, the hash (a 64-bit number) of each band."""
+def tree_labels(words, trees: int, length: int) -> np.ndarray:
+    """Per document with words, the labels of all trees: ``trees * length`` MinHash values."""
     rng = np.random.default_rng(11)
-    factors = rng.integers(0, 1 << 31, bands * length, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    shifts = rng.integers(0, 1 << 32, bands * length, dtype=np.uint32)
+    factors = rng.integers(0, 1 << 31, trees * length, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    shifts = rng.integers(0, 1 << 32, trees * length, dtype=np.uint32)
     counts = np.diff(words.first)
     sizes = np.where(counts < SHINGLE_WORDS, np.minimum(counts, 1), counts - SHINGLE_WORDS + 1)
     run = shingle_hashes(words.hashes, SHINGLE_WORDS)
@@ -50,22 +51,16 @@ def band_hashes(words, bands: int, length: int) -> np.ndarray:
              for a, c, n in zip(words.first[:-1].tolist(), counts.tolist(), sizes.tolist()) if n]
     values = (np.concatenate(parts) >> np.uint64(32)).astype(np.uint32)
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    nodes = np.empty((len(starts), bands), np.uint64)
-    for band in range(bands):
-        node = np.full(len(starts), band + 1, np.uint64)
-        for level in range(band * length, (band + 1) * length):
-            least = np.minimum.reduceat(values * factors[level] + shifts[level], starts)
-            node = mix(node * np.uint64(0x9E3779B97F4A7C15) + least)
-        nodes[:, band] = node
-    return nodes.view(np.int64)
+    return np.stack([np.minimum.reduceat(values * factor + shift, starts).astype(np.uint16)
+                     for factor, shift in zip(factors, shifts)], axis=1)
 
 
 def _lower(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.fill_null(texts, ""))
 
 
-def text_signatures(docs: DataFrame, key: str, text: str, bands: int, length: int) -> DataFrame:
-    """(key, words, nodes): a digest of the text's words, and the hashes of its bands; both null without words."""
+def text_labels(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, words, labels): a digest of the text's words, and its labels in all trees; both null without words."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,14 +72,44 @@ def text_signatures(docs: DataFrame, key: str, text: str, bands: int, length: in
                 digests = [hashlib.blake2b(data[a:b], digest_size=16).digest() if b > a else None
                            for a, b in zip(bounds[:-1], bounds[1:])]
                 some = np.diff(words.first) > 0
-                nodes = band_hashes(words, bands, length).ravel() if some.any() else np.zeros(0, np.int64)
-                offsets = np.concatenate([[0], np.cumsum(some * bands)]).astype(np.int32)
+                labels = iter(tree_labels(words, TREES, LABEL_VALUES) if some.any() else ())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array(digests, pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(nodes))], ["key", "words", "nodes"])
+                     pa.array([next(labels).tobytes() if s else None for s in some], pa.binary())],
+                    ["key", "words", "labels"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"key {kind}, words binary, nodes array<bigint>")
+    return rows.mapInArrow(sign, f"key {kind}, words binary, labels binary")
+
+
+def texts_below_nodes(texts: DataFrame, length: int) -> DataFrame:
+    """Links (a, b) from each text to the first one below the same trie node, for prefixes of ``length`` values."""
+    label = F.substring("labels", F.col("tree") * LABEL_VALUES * VALUE_BYTES + 1, F.lit(length * VALUE_BYTES))
+    placed = texts.select("words", "labels", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")) \
+        .select("words", F.xxhash64("tree", label).alias("trie_node"))
+    first = placed.groupBy("trie_node").agg(F.min("words").alias("b"), F.max("words").alias("last")) \
+        .where("b != last").drop("last")
+    return placed.join(first, "trie_node").select(F.col("words").alias("a"), "b")
+
+
+def similar_texts(texts: DataFrame, bodies: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Verified links between texts, from the longest prefix whose estimated recall reaches the target.
+
+    Without any link there is nothing to estimate from.  The prefix then
+    shortens until texts at the threshold itself meet often enough, which is
+    also where it ends otherwise.
+    """
+    for length in range(LABEL_VALUES, 0, -1):
+        candidates = connected_components(texts_below_nodes(texts, length))
+        wanted = texts.select("words", "key", "copies").join(candidates.withColumnRenamed("node", "words"), "words")
+        found = _matching(wanted.alias("w").join(bodies.alias("d"), F.expr("w.key <=> d.key"))
+                          .select(F.col("root").alias("group"), F.col("words").alias("node"), "copies", "text"))
+        verified = stage(verify_groups(found, threshold, functools.partial(meeting_chance, length=length)),
+                         "ngram_links")
+        links, unmet = verified.agg(F.sum("links"), F.sum("unmet")).first()
+        if meeting_chance(threshold, length) >= recall or links and links >= recall * (links + unmet):
+            break
+    return verified
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8,
@@ -93,26 +118,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
 
     Two documents are linked if the Jaccard similarity of their five-word
     shingles is ``threshold`` or more; case and punctuation do not count.
-    Classes are the connected components of the links; ``class_id`` is the
-    smallest key among them and ``links`` counts a document's partners, copies
-    included.  Texts without words (null and empty ones too) are linked to
-    none.  Keys may be null or repeat: each row counts as a document.
+    ``recall`` is the share of links to find at least.  Classes are the
+    connected components of the links; ``class_id`` is the smallest key among
+    them and ``links`` counts a document's partners, copies included.  Texts
+    without words (null and empty ones too) are linked to none.  Keys may be
+    null or repeat: each row counts as a document.  An empty table gives none.
 
     Returns one row per row of ``docs``: the key, ``class_id``, ``links``.
     """
-    length = band_length(threshold, recall)
-    signed = stage(text_signatures(docs, key, text, BANDS, length), "ngram_signatures")
+    signed = stage(text_labels(docs, key, text), "ngram_labels")
     texts = stage(signed.where("words IS NOT NULL").groupBy("words").agg(
-        F.min("key").alias("key"), F.count("*").alias("copies"), F.first("nodes").alias("nodes")), "ngram_texts")
-    reached = texts.select("words", F.explode("nodes").alias("band_hash"))
-    met = reached.groupBy("band_hash").agg(F.min("words").alias("b"), F.max("words").alias("most")) \
-        .where("b != most").drop("most")
-    candidates = connected_components(reached.join(met, "band_hash").select(F.col("words").alias("a"), "b"))
-    wanted = texts.select("words", "key", "copies").join(candidates.withColumnRenamed("node", "words"), "words")
+        F.min("key").alias("key"), F.count("*").alias("copies"), F.first("labels").alias("labels")), "ngram_texts")
     bodies = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = _matching(wanted.alias("w").join(bodies.alias("d"), F.expr("w.key <=> d.key"))
-                      .select(F.col("root").alias("group"), F.col("words").alias("node"), "copies", "text"))
-    verified = stage(verify_groups(found, threshold), "ngram_links")
+    verified = similar_texts(texts, bodies, threshold, recall)
     roots = connected_components(verified.select(F.col("node").alias("a"), F.col("near").alias("b")))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     classes = texts.select("words", "key", "copies") \

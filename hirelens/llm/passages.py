@@ -33,10 +33,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.llm.buffers import binary_array, find_words, flatten, mix, shingle_hashes, slices
-from hirelens.llm.components import connected_components
+from hirelens.operators.components import connected_components
 from hirelens.llm.ngram_join import _lower
 from hirelens.llm.similar import SHINGLE_WORDS, verify_groups
-from hirelens.llm.staging import stage, unused_name
+from hirelens.llm.columns import unused_name
+from hirelens.session import stage
 
 LEAST_WORDS = 6  # shorter paragraphs are not compared; they go with their neighbours
 PASSAGE_WORDS = 30

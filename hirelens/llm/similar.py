@@ -8,7 +8,7 @@ never a line per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,11 +59,11 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def similar_pairs(sets: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Boolean matrix: which two sets have a Jaccard similarity of ``threshold`` or more."""
-    sizes = np.array([len(s) for s in sets], float)
+def similar_pairs(common: np.ndarray, threshold: float) -> np.ndarray:
+    """Boolean matrix from common counts: which two sets have a Jaccard similarity of ``threshold`` or more."""
+    sizes = np.diag(common)
     both = sizes[:, None] + sizes
-    similar = common_counts(sets) * (1 + threshold) >= threshold * both - 1e-6
+    similar = common * (1 + threshold) >= threshold * both - 1e-6
     similar &= both > 0
     np.fill_diagonal(similar, False)
     return similar
@@ -80,35 +80,44 @@ def smallest_connected(similar: np.ndarray, rank: np.ndarray) -> np.ndarray:
         rank = lower
 
 
-def _judge(rows: pa.Table, threshold: float) -> pa.RecordBatch:
+def _judge(rows: pa.Table, threshold: float, chance: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
     """Lines of one or more whole tiles; ``tile`` numbers them."""
     seen: set = set()
     keys = list(zip(rows["tile"].to_pylist(), rows["node"].to_pylist()))
     rows = rows.filter(pa.array([not (k in seen or seen.add(k)) for k in keys]))
     words = find_words(*flatten(rows["text"]))
     sets = [shingle_set(words.hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
-    similar = similar_pairs(sets, threshold)
+    common = common_counts(sets)
+    similar = similar_pairs(common, threshold)
     tile, own, two = (rows[c].to_numpy() for c in ("tile", "own", "two"))
     # In a tile of two blocks, pairs within one block belong to another tile.
     similar &= (tile[:, None] == tile) & (~two | (own[:, None] != own))
-    links = similar @ rows["copies"].to_numpy()
+    copies = rows["copies"].to_numpy()
+    links = similar @ copies
+    left, right = np.nonzero(similar)
+    shared = common[left, right]
+    met = chance(shared / (common[left, left] + common[right, right] - shared))
+    unmet = np.bincount(left, (1 / met - 1) * copies[right], minlength=len(copies))
     nodes, kind = rows["node"].to_pylist(), rows.schema.field("node").type
     order = sorted(range(len(nodes)), key=nodes.__getitem__)
     rank = np.empty(len(nodes), np.int64)
     rank[order] = np.arange(len(nodes))
     root = smallest_connected(similar, rank)
     return pa.RecordBatch.from_arrays(
-        [pa.array(nodes, kind), pa.array(links.astype(np.int64)), pa.array([nodes[order[r]] for r in root], kind)],
-        ["node", "links", "near"])
+        [pa.array(nodes, kind), pa.array(links.astype(np.int64)), pa.array([nodes[order[r]] for r in root], kind),
+         pa.array(unmet)], ["node", "links", "near", "unmet"])
 
 
-def verify_groups(items: DataFrame, threshold: float) -> DataFrame:
-    """Similar texts within each group: (node, links, near).
+def verify_groups(items: DataFrame, threshold: float,
+                  chance: Callable[[np.ndarray], np.ndarray] = np.ones_like) -> DataFrame:
+    """Similar texts within each group: (node, links, near, unmet).
 
     ``items`` has ``group``, ``node`` (which stands for one text; repeated rows
     count once), ``copies`` and ``text``.  A node has a line per tile: ``links``
     sums the copies of the similar texts there, and ``near`` is the smallest
-    node of its component in the tile.
+    node of its component in the tile.  ``chance`` is the probability with
+    which texts of a given similarity get into one group; ``unmet`` estimates
+    from it how many links like the found ones did not.
     """
     sizes = items.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
     tiles = items.join(sizes, "group") \
@@ -127,7 +136,7 @@ def verify_groups(items: DataFrame, threshold: float) -> DataFrame:
             for start, stop in zip(starts, [*starts[1:], len(keys)]):
                 if keys[start] != last:
                     if rows >= JUDGED_TEXTS:
-                        yield _judge(pa.concat_tables(waiting), threshold)
+                        yield _judge(pa.concat_tables(waiting), threshold, chance)
                         waiting, rows = [], 0
                     last, tile = keys[start], tile + 1
                 part = pa.Table.from_batches([batch.slice(start, stop - start)])
@@ -136,7 +145,7 @@ def verify_groups(items: DataFrame, threshold: float) -> DataFrame:
                                .append_column("two", pa.array(np.full(len(part), last[1] != last[2]))))
                 rows += len(part)
         if waiting:
-            yield _judge(pa.concat_tables(waiting), threshold)
+            yield _judge(pa.concat_tables(waiting), threshold, chance)
 
     kind = items.schema["node"].dataType.simpleString()
-    return tiles.mapInArrow(judge, f"node {kind}, links bigint, near {kind}")
+    return tiles.mapInArrow(judge, f"node {kind}, links bigint, near {kind}, unmet double")

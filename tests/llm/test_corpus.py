@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hirelens.llm.components import connected_components
+from hirelens.operators.components import connected_components
 from hirelens.llm import html_text, licenses, ngram_join, passages, toxicity
 from hirelens.llm.exact_topk import exact_top_k
 from hirelens.llm.learned_partitions import nearest_by_parts
@@ -37,6 +37,26 @@ def test_near_duplicates_equal_brute_force(make_docs):
     assert found[2].class_id == found[3].class_id == 2 and found[0].links == found[1].links == found[4].links == 0
 
 
+def test_prefixes_shorten_until_the_target_recall(make_docs, monkeypatch):
+    """Copies with one change of 300 meet at once; those near the threshold need a shorter prefix."""
+    lengths = []
+    below = ngram_join.texts_below_nodes
+    monkeypatch.setattr(ngram_join, "texts_below_nodes", lambda texts, length: lengths.append(length) or below(texts, length))
+    rng = np.random.default_rng(21)
+    for changes, wanted in ((1, [7]), (6, [7, 6])):
+        texts = []
+        for _ in range(30):
+            words = _prose(rng, 300).split()
+            texts.append(" ".join(words))
+            for at in range(20, 20 + 40 * changes, 40):
+                words[at] = "changed"
+            texts.append(" ".join(words))
+        lengths.clear()
+        found = ngram_join.near_duplicates(make_docs(texts)).collect()
+        assert all((r.class_id, r.links) == (r.doc_id // 2 * 2, 1) for r in found)
+        assert lengths == wanted
+
+
 def test_repeated_passage_is_cut_from_later_documents(make_docs):
     rng = np.random.default_rng(4)
     passage = _prose(rng, 120)
@@ -91,8 +111,10 @@ def test_repeated_heading_between_changed_paragraphs_is_cut(make_docs):
 def test_license_phrases_and_templates(make_docs):
     rows = licenses.find_licenses(make_docs([
         "Released under the MIT\nLicense.", "mit x license", None,
-        "Redistribution and use in source or binary forms, with or without modification, are permitted."])).collect()
+        "Redistribution and use in source or binary forms, with or without modification, are permitted.",
+        "Software version 4.0 by Acme, licensed under a commercial agreement", "Licensed under CC BY 4.0."])).collect()
     rows = {r.doc_id: r for r in rows}
+    assert (rows[4].labels, rows[4].score, rows[5].base_labels, rows[5].labels, rows[5].n_base) == ("", 0.0, "", "cc", 0)
     assert (rows[0].n_base, rows[0].first_word, rows[0].labels, rows[0].score) == (1, 3, "mit", 1.0)
     assert (rows[1].n_base, rows[1].first_word, rows[2].n_words) == (0, None, 0)
     assert (rows[3].base_labels, rows[3].labels) == ("", "bsd") and rows[3].score >= 0.8
