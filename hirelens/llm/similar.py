@@ -97,7 +97,8 @@ def _judge(rows: pa.Table, threshold: float, chance: Callable[[np.ndarray], np.n
     left, right = np.nonzero(similar)
     shared = common[left, right]
     met = chance(shared / (common[left, left] + common[right, right] - shared))
-    unmet = np.bincount(left, (1 / met - 1) * copies[right], minlength=len(copies))
+    unmet = np.zeros(len(copies))
+    np.add.at(unmet, left, (1 / met - 1) * copies[right])
     nodes, kind = rows["node"].to_pylist(), rows.schema.field("node").type
     order = sorted(range(len(nodes)), key=nodes.__getitem__)
     rank = np.empty(len(nodes), np.int64)

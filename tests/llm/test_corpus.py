@@ -57,6 +57,19 @@ def test_prefixes_shorten_until_the_target_recall(make_docs, monkeypatch):
         assert lengths == wanted
 
 
+def test_texts_that_meet_without_being_similar(make_docs):
+    """Texts with three quarters in common meet in the forest, but none is linked."""
+    rng = np.random.default_rng(22)
+    texts = []
+    for _ in range(3):
+        words = _prose(rng, 300).split()
+        texts.append(" ".join(words))
+        words[20:300:35] = ["changed"] * 8
+        texts.append(" ".join(words))
+    found = ngram_join.near_duplicates(make_docs(texts)).collect()
+    assert sorted((r.doc_id, r.class_id, r.links) for r in found) == [(n, n, 0) for n in range(6)]
+
+
 def test_repeated_passage_is_cut_from_later_documents(make_docs):
     rng = np.random.default_rng(4)
     passage = _prose(rng, 120)
