@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.llm.buffers import binary_array, flatten, slices, spread
-from hirelens.llm.encoder import encoder_for
+from hirelens.llm.encoder import ENCODED_BYTES, encoder_for
 
 # Matches of this pattern are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,7 +94,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(spec)
         for batch in batches:
-            for first, stop in slices(batch.column("text")):
+            for first, stop in slices(batch.column("text"), ENCODED_BYTES):
                 part = batch.slice(first, stop - first)
                 made = encoder.encode(part.column("text"))
                 columns = [part.column("row"), binary_array(made.ids, made.bounds)]

@@ -21,7 +21,8 @@ import pyarrow as pa
 
 from hirelens.llm.buffers import LOWER_ASCII, flatten, range_hashes, spread
 
-REMEMBERED = 1 << 21  # pieces a process keeps; it starts afresh beyond that
+REMEMBERED = 1 << 19  # pieces a process keeps; it starts afresh beyond that
+ENCODED_BYTES = 512 << 10  # text to encode at a time; an id takes many times the room of its text on the way
 _JOINED = 500
 
 _CODES = np.arange(256)

@@ -29,10 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.buffers import binary_array, slices
-from hirelens.llm.encoder import encoder_for, read_tokenizer
+from hirelens.llm.encoder import ENCODED_BYTES, encoder_for, read_tokenizer
 
 SENTENCE_CUT, WORD_CUT, INNER_CUT = 3, 24, 48
-STREAM_TOKENS = 1 << 20  # tokens whose windows are chosen together
+STREAM_TOKENS = 1 << 18  # tokens whose windows are chosen together
 _FAR = np.int64(1) << 40
 
 
@@ -175,7 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, length
                     pa.field(n, pa.binary() if n == "ids" else pa.int64())
                     for n in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset")]
                 stream = _Stream(length, TaskContext.get().partitionId() << 40, pa.schema(fields))
-            for first, stop in slices(batch.column("text")):
+            for first, stop in slices(batch.column("text"), ENCODED_BYTES):
                 part = batch.slice(first, stop - first)
                 stream.add(part.column("key"), encoder.encode(part.column("text"), end_id))
                 if stream.waiting >= STREAM_TOKENS:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.llm.buffers import binary_array, slices
-from hirelens.llm.encoder import encoder_for, read_tokenizer
+from hirelens.llm.encoder import ENCODED_BYTES, encoder_for, read_tokenizer
 
 RANK_BITS = 512
 SEGMENT_TOKENS = 1 << 20
@@ -99,7 +99,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         encoder, part, before, waiting = encoder_for(spec), TaskContext.get().partitionId(), 0, 0
         keys, lengths, ids = [], [], []
         for batch in batches:
-            for first, stop in slices(batch.column("text"), 2 << 20):
+            for first, stop in slices(batch.column("text"), ENCODED_BYTES):
                 made = encoder.encode(batch.column("text").slice(first, stop - first), end_id)
                 keys.append(batch.column("key").slice(first, stop - first))
                 lengths.append(np.diff(made.bounds))

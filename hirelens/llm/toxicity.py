@@ -88,7 +88,10 @@ def learn_weights(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         if not given:
             return
         # What fewer documents hold says nothing about others; most word pairs stand in one only.
-        common = np.bincount(np.concatenate(given), minlength=PLACES) >= LEAST_DOCUMENTS
+        holders = np.zeros(PLACES, np.int32)
+        for places in given:  # distinct within a document
+            holders[places] += 1
+        common = holders >= LEAST_DOCUMENTS
         used = np.flatnonzero(common)
         number = np.cumsum(common, dtype=np.int32) - 1
         given = [number[places[common[places]]] for places in given]
