@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.buffers import distinct, find_words, flatten, shingle_hashes
+from hirelens.session import stage
 
 SHINGLE_WORDS = 5
 BLOCK_TEXTS = 1024
@@ -120,12 +121,13 @@ def verify_groups(items: DataFrame, threshold: float,
     which texts of a given similarity get into one group; ``unmet`` estimates
     from it how many links like the found ones did not.
     """
+    items = stage(items.select("group", "node", F.col("copies").cast("bigint").alias("copies"), "text"), "similar_groups")
     sizes = items.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
     tiles = items.join(sizes, "group") \
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                "own", "node", F.col("copies").cast("bigint").alias("copies"), "text") \
+                "own", "node", "copies", "text") \
         .repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

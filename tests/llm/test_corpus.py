@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from hirelens.operators import components
 from hirelens.operators.components import connected_components
 from hirelens.llm import html_text, licenses, ngram_join, passages, toxicity
 from hirelens.llm.exact_topk import exact_top_k
@@ -233,6 +234,29 @@ def test_components_of_chains_and_stars(spark):
     assert roots == {i: 0 for i in range(301)} | {i: 1000 for i in range(1000, 1300)} | {2000: 2000}
 
 
+def test_components_need_few_jobs_and_no_second_look_at_the_links(spark):
+    """Spread over many partitions, links of a small graph are still read once and united in one task."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    links = spark.range(0, 300, 1, 40).selectExpr("id AS a", "id + 1 AS b").mapInArrow(counted, "a bigint, b bigint")
+    groups = connected_components(links)
+    assert groups.where("root = 0").count() == groups.count() == 301
+    assert read.value == 300
+
+
+def test_components_of_more_links_than_a_task_holds(spark, monkeypatch):
+    monkeypatch.setattr(components, "UNITED_LINKS", 10)
+    links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (200, 200)]
+    links = spark.createDataFrame(links, "a bigint, b bigint").repartition(7)
+    roots = {r.node: r.root for r in connected_components(links).collect()}
+    assert roots == {i: 0 for i in range(61)} | {100: 100, 101: 100, 200: 200}
+
+
 @pytest.mark.parametrize("batch", [10000, 3])
 def test_copied_runs_equal_brute_force(spark, make_docs, batch):
     """Runs of 20 words that two documents hold, around a phrase that all of them hold; also in small batches."""
