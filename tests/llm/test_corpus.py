@@ -257,9 +257,13 @@ def test_components_of_more_links_than_a_task_holds(spark, monkeypatch):
     assert roots == {i: 0 for i in range(61)} | {100: 100, 101: 100, 200: 200}
 
 
-@pytest.mark.parametrize("batch", [10000, 3])
-def test_copied_runs_equal_brute_force(spark, make_docs, batch):
-    """Runs of 20 words that two documents hold, around a phrase that all of them hold; also in small batches."""
+@pytest.mark.parametrize("batch, frequent", [(10000, 1 << 16), (3, 1 << 16), (10000, 5)])
+def test_copied_runs_equal_brute_force(spark, make_docs, monkeypatch, batch, frequent):
+    """Runs of 20 words that two documents hold, around a phrase that all of them hold.
+
+    Also in small batches, and with the phrase frequent enough to be spread over tasks.
+    """
+    monkeypatch.setattr(passages, "FREQUENT_PLACES", frequent)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
     rng = np.random.default_rng(16)
     phrase = _prose(rng, 12).replace(".", "")
