@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelens.plans import queries
+from hirelens.session import apply_plan_settings
 
 
 def _plan(df) -> str:
@@ -91,3 +93,14 @@ def test_rentals_are_aggregated_before_the_first_shuffle(spark, data_dir):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_tasks_get_small_shares_of_files_and_shuffles(spark, tmp_path):
+    """A shuffle of about 130 MB of text is read by several tasks, also where few would do."""
+    session = spark.newSession()
+    apply_plan_settings(session)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    rows = session.range(2_000_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows.repartition("id").write.parquet(f"{tmp_path}/rows")
+    assert len(list((tmp_path / "rows").glob("*.parquet"))) >= 4
