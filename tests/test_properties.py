@@ -66,6 +66,7 @@ def test_kpis_equal_sql_on_random_tables(spark, tmp_path_factory, rentals, vehic
         schemas.RENTERS: spark.createDataFrame(
             _widen(renters, ["user_id", "first_name", "last_name", "email", "creation_date",
                              "is_active"], schemas.RENTER_SCHEMA), schemas.RENTER_SCHEMA),
+        schemas.CHANGES: spark.createDataFrame([], schemas.CHANGE_SCHEMA),
     }
     for name, df in frames.items():
         df.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
