@@ -33,6 +33,20 @@ def usable_change():
     return F.coalesce(kind.isin("upsert", "cancel") & (F.col("rental_id") != ""), F.lit(False))
 
 
+def newest_changes(delivery: DataFrame) -> DataFrame:
+    """The usable change with the highest number of each rental.
+
+    A delivery is often one file that one task reads, and few rentals change
+    twice in it, so its rows are dealt to tasks before they are sorted.
+    """
+    values = [c for c in LOG_SCHEMA.fieldNames() if c != "rental_id"]
+    return (delivery.where(usable_change())
+            .withColumn("cancelled", F.lower(F.trim("change_type")) == "cancel")
+            .repartition("rental_id")
+            .groupBy("rental_id").agg(F.max_by(F.struct(*values), F.col("change_no")).alias("newest"))
+            .select("rental_id", "newest.*"))
+
+
 class RentalHistory:
     """Stored rentals together with the changes delivered since, below ``root``."""
 
@@ -44,18 +58,9 @@ class RentalHistory:
 
     def deliver(self, delivery: DataFrame, delivery_id: int) -> None:
         """Store one delivery: its newest change per rental, and its unusable rows as quarantine."""
-        delivery = delivery.persist()
-        try:
-            delivery.where(~usable_change()).write.mode("overwrite") \
-                .parquet(f"{self.root}/quarantine/delivery={delivery_id}")
-            values = [c for c in LOG_SCHEMA.fieldNames() if c != "rental_id"]
-            newest = (delivery.where(usable_change())
-                      .withColumn("cancelled", F.lower(F.trim("change_type")) == "cancel")
-                      .groupBy("rental_id").agg(F.max_by(F.struct(*values), F.col("change_no")).alias("newest"))
-                      .select("rental_id", "newest.*"))
-            self.changes.sink(newest, delivery_id)
-        finally:
-            delivery.unpersist()
+        delivery.where(~usable_change()).write.mode("overwrite") \
+            .parquet(f"{self.root}/quarantine/delivery={delivery_id}")
+        self.changes.sink(newest_changes(delivery), delivery_id)
 
     def current(self) -> DataFrame:
         """The history as of the last delivery; rows without an id always stay."""

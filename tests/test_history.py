@@ -73,3 +73,9 @@ def test_unchanged_and_missing_locations(spark):
     got = {(r.pickup_state, r.location_id): tuple(r)[4:] for r in reports.location_restatement(
         snapshot((None, 1, 10.1, 2), ("TX", 2, 5.0, 1)), snapshot((None, 1, 10.1, 2), ("", 1, 0.3, 1))).collect()}
     assert got == {(None, 1): (10.1, 10.1, 0.0, 2, 2), ("TX", 2): (5.0, 0.0, -5.0, 1, 0), ("", 1): (0.0, 0.3, 0.3, 0, 1)}
+
+
+def test_rows_of_a_delivery_are_dealt_to_tasks_before_they_are_sorted(spark):
+    plan = history.newest_changes(_changes(spark, CHANGES))._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.rindex("Exchange hashpartitioning(rental_id"):]
+    assert "Aggregate" not in below and "Sort" not in below
