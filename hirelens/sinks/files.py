@@ -66,12 +66,15 @@ def write_date_partitioned(df: DataFrame, root: str, date_column: str, run_date:
     Folder names cannot tell empty text from null (both land in Spark's
     default null partition), so the files also hold those columns as
     ``stored_<column>``.  Rows are first hash-partitioned by the columns so
-    each leaf folder gets one file instead of one per task.
+    each leaf folder gets one file instead of one per task.  The number of
+    tasks is given, since small rows in many folders would else be merged
+    into one task that opens every folder.
     """
     target = f"{root.rstrip('/')}/{date_column}={run_date}"
     data = df if keep_date_column else df.drop(date_column)
     data = data.withColumns({stored_name(c): F.col(c) for c in partition_cols})
-    writer_df = data.repartition(*partition_cols) if partition_cols else data
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    writer_df = data.repartition(tasks, *partition_cols) if partition_cols else data
     # Static mode also removes leaf folders that the new result lacks.
     writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_cols:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from hirelens import schemas
@@ -120,3 +122,11 @@ def test_csv_amounts_keep_their_cents(spark, tmp_path):
     path = tmp_path / "rentals.csv"
     path.write_text("rental_id,total_amount\nR1,200000.01\n")  # made up for this test
     assert read_table(spark, str(path), schemas.RENTALS, "csv").select(cents("total_amount")).first()[0] == 20000001
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, tmp_path):
+    """Made-up places: little data, but every place is a folder of its own."""
+    rows = spark.range(40).selectExpr("concat('S', id % 4) AS state", "concat('C', id) AS city", "id AS amount")
+    target = files.write_date_partitioned(rows, str(tmp_path), "execution_date", "2024-01-01", ("state", "city"), True)
+    written = [p.name.split("-")[1] for p in Path(target).rglob("part-*.parquet")]
+    assert len(written) == 40 and len(set(written)) > 1
