@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.operators import kpis, validity
-from hirelens.session import build_session, check_run_date, apply_plan_settings
+from hirelens.operators.joins import input_bytes
+from hirelens.session import apply_plan_settings, build_session, check_run_date, spread_shuffles
 from hirelens.sinks import files
 from hirelens.sinks.paths import path_exists
 from hirelens.sources.checks import check_job_inputs
@@ -102,6 +103,7 @@ def fleet_kpi_job(spark: SparkSession, inputs: FleetInputs, output_base: str, re
     check_job_inputs(spark, "fleet", paths, inputs.fmt)
 
     rentals = read_table(spark, inputs.rentals, schemas.RENTALS, inputs.fmt)
+    spread_shuffles(spark, input_bytes(rentals))
     vehicles = read_table(spark, inputs.vehicles, schemas.VEHICLES, inputs.fmt)
     locations = read_table(spark, inputs.locations, schemas.LOCATIONS, inputs.fmt)
 
@@ -132,20 +134,20 @@ def write_fleet_rejects(rentals: DataFrame, vehicles: DataFrame, locations: Data
 def publish_fleet_kpis(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame,
                        output_base: str, run_date: str) -> None:
     """Write both fleet KPI tables for the run date, replacing only that date."""
-    # Both tables come from the same narrow partials; keep them across the
+    # Both tables come from the same few totals; keep them across the
     # two writes (recomputed from lineage if an executor is lost).
-    partials = kpis.fleet_partials(validity.valid_rows(rentals, validity.FLEET_RENTALS),
-                                   vehicles, locations).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = kpis.fleet_totals(validity.valid_rows(rentals, validity.FLEET_RENTALS),
+                               vehicles, locations).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for table, frame in (
-                ("location_performance", kpis.location_performance_from(partials, run_date)),
-                ("vehicle_type_performance", kpis.vehicle_type_performance_from(partials, run_date))):
+                ("location_performance", kpis.location_performance_of(totals, run_date)),
+                ("vehicle_type_performance", kpis.vehicle_type_performance_from(totals, run_date))):
             spec = schemas.KPI_TABLES[table]
             files.write_date_partitioned(frame, files.table_path(output_base, table),
                                          "execution_date", run_date, spec["partitions"][1:],
                                          keep_date_column=False)
     finally:
-        partials.unpersist()
+        totals.unpersist()
 
 
 # ---------------------------------------------------------------------------
@@ -160,6 +162,7 @@ def customer_kpi_job(spark: SparkSession, inputs: CustomerInputs, output_base: s
     check_job_inputs(spark, "customer", paths, inputs.fmt)
 
     rentals = read_table(spark, inputs.rentals, schemas.RENTALS, inputs.fmt)
+    spread_shuffles(spark, input_bytes(rentals))
     renters = read_table(spark, inputs.renters, schemas.RENTERS, inputs.fmt)
 
     reject_paths = write_customer_rejects(renters, rentals, reject_base)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens import session
+from hirelens.operators import kpis
 from hirelens.plans import queries
 from hirelens.session import apply_plan_settings
 
@@ -104,3 +106,27 @@ def test_tasks_get_small_shares_of_files_and_shuffles(spark, tmp_path):
     rows = session.range(2_000_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
     rows.repartition("id").write.parquet(f"{tmp_path}/rows")
     assert len(list((tmp_path / "rows").glob("*.parquet"))) >= 4
+
+
+def test_shuffles_over_large_tables_have_small_shares(spark, data_dir, monkeypatch):
+    """A task's share doesn't grow with the table when few shuffle partitions are set."""
+    monkeypatch.setattr(session, "SHUFFLE_SHARE_BYTES", 1000)
+    folder = data_dir / "sf0.001"
+    try:
+        queries.location_performance(spark, str(folder))
+        shares = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    assert shares == (folder / "rental_txns.parquet").stat().st_size // 1000
+
+
+def test_vehicles_are_counted_once_beside_repeated_rows(spark, golden):
+    """Made-up repeats: a vehicle with two types and a location listed twice."""
+    vehicles = golden["fleet_vehicles"].unionByName(
+        golden["fleet_vehicles"].where("vehicle_id = 'V1'").withColumn("vehicle_type", F.lit("van")))
+    places = golden["rental_locations"].unionByName(golden["rental_locations"].where("location_id = 1"))
+    rentals = golden["rental_txns"].where("pickup_location IS NOT NULL AND vehicle_id IS NOT NULL")
+    expected = kpis.location_performance_from(kpis.fleet_partials(rentals, vehicles, places), "2024-01-01")
+    result = kpis.location_performance(rentals, vehicles, places, "2024-01-01")
+    assert sorted(map(repr, result.collect())) == sorted(map(repr, expected.collect()))
+    assert "count(distinct" not in result._jdf.queryExecution().optimizedPlan().toString()
