@@ -283,6 +283,42 @@ def test_copied_runs_equal_brute_force(spark, make_docs, monkeypatch, batch, fre
     assert all(r.first_in < r.key for r in found)
 
 
+@pytest.mark.parametrize("frequent", [1 << 16, 5])
+def test_words_said_over_and_over_are_few_rows(spark, make_docs, monkeypatch, frequent):
+    """Texts with a few words hundreds of times in a row lose the copied ones, by rows that do not grow with them."""
+    monkeypatch.setattr(passages, "FREQUENT_PLACES", frequent)
+    rng = np.random.default_rng(23)
+    for size in (1, 2, 7, 13):
+        said = _prose(rng, size).replace(".", "")
+        counts = {}
+        for times in (60, 600):
+            texts = [f"{_prose(rng, 30)} {' '.join([said] * times)} {_prose(rng, 30)}" for _ in range(4)]
+            rows = make_docs(texts).selectExpr("doc_id AS key", "text", "xxhash64(doc_id, text) AS document")
+            found = passages._copied_runs(rows).collect()
+            covered = {(r.key, r.first_word + k) for r in found if r.removed for k in range(r.words)}
+            assert covered == {(n, 30 + k) for n in (1, 2, 3) for k in range(size * times)}
+            counts[times] = len(found)
+        assert counts[600] <= 1.5 * counts[60]
+
+
+def test_copied_runs_do_not_depend_on_batches(spark, make_docs):
+    """Repeats within the first document are found, and each place is given once, however rows are batched."""
+    rng = np.random.default_rng(24)
+    phrase, around = _prose(rng, 12).replace(".", ""), [_prose(rng, 15).replace(".", "") for _ in range(8)]
+    texts = [" ".join(f"{phrase} {around[n % 8]} {_prose(rng, 40)}" for n in range(4))]
+    texts[0] += "".join(f" {_prose(rng, 40)} {phrase} {around[0]}" for _ in range(6))
+    texts += [f"{_prose(rng, 30)} {around[n % 8]} {phrase} {around[(n + n // 8) % 8]} {_prose(rng, 30)}" for n in range(40)]
+    rows = make_docs(texts).selectExpr("doc_id AS key", "text", "xxhash64(doc_id, text) AS document").coalesce(1)
+    words, removed = [], []
+    for batch in (10000, 3):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+        found = passages._copied_runs(rows).collect()
+        words.append({(r.key, r.removed, r.first_word + k) for r in found for k in range(r.words)})
+        removed.append(sorted((r.key, r.first_word, r.words, r.class_id) for r in found if r.removed))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert words[0] == words[1] and removed[0] == removed[1]
+
+
 def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path):
     rng = np.random.default_rng(22)
     passage = _prose(rng, 70)
